@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickgem.session import use_utc
+from clickgem.session import run_folder, use_utc
 from clickgem.sources.landed import read_landed_events, read_landed_inferred
 from clickgem.sources.raw_events import restore_raw_events
-from clickgem.sources.tables import read_table
+from clickgem.sources.tables import materialize, read_table
 from clickgem.schemas import LOCATION_FIELDS, PRODUCT_FIELDS
 from clickgem.streaming.landing import loaded_lines, table_lines
 
@@ -23,8 +23,13 @@ def raw_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loaded(spark: SparkSession, root: str) -> DataFrame:
-    """Every line the landing loader appends, decided from the complete notice log."""
-    return loaded_lines(table(spark, root, "file_arrivals"), table(spark, root, "landing_lines"))
+    """Every line the landing loader appends, decided from the complete notice log.
+
+    The lines are stored as a table (the raw tables of the warehouse) and read back,
+    so checks on landed lines only ever see lines that were loaded.
+    """
+    lines = loaded_lines(table(spark, root, "file_arrivals"), table(spark, root, "landing_lines"))
+    return materialize(lines, f"{run_folder(spark, 'raw_tables')}/loaded_lines")
 
 
 def landed_summary(spark: SparkSession, root: str) -> DataFrame:
