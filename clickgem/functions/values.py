@@ -17,6 +17,15 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
+def with_parsed(df, text: str = "doc", out: str = "_v"):
+    """Add ``out``, the VARIANT parse of column ``text``, evaluated exactly once per row.
+
+    The parse sits in a ``Generate`` node, so filters and projections over the variant
+    are not rewritten into copies of the parse when the optimizer pushes them down.
+    """
+    return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(out))
+
+
 def field(v: Column, name: str) -> Column:
     """Top-level value ``name`` of a variant object; SQL NULL when the key is absent."""
     return F.try_variant_get(v, f"$['{name}']", "variant")
@@ -33,8 +42,8 @@ def as_array(v: Column) -> Column:
 
 
 def kind(v: Column) -> Column:
-    """The variant's type class: VOID, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN, ARRAY, OBJECT."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+    """The variant's type class: VOID, STRING, BIGINT, DECIMAL, DOUBLE, FLOAT, BOOLEAN, ARRAY, OBJECT."""
+    return F.substring_index(F.substring_index(F.schema_of_variant(v), "<", 1), "(", 1)
 
 
 def type_name(v: Column) -> Column:
@@ -86,19 +95,16 @@ def python_float_text(d: Column) -> Column:
 def to_text(v: Column) -> Column:
     """Render a variant value as export text; SQL NULL only when the key is absent."""
     k = kind(v)
-    dec = F.variant_get(v, "$", "string")
+    plain = F.variant_get(v, "$", "string")
+    whole_decimal = (k == "DECIMAL") & ~plain.contains(".")
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(k.isin("STRING", "BIGINT"), plain)
         .when(k == "VOID", "")
-        .when(k == "STRING", F.variant_get(v, "$", "string"))
-        .when(k == "BOOLEAN",
-              F.when(F.variant_get(v, "$", "boolean"), "True").otherwise("False"))
-        .when(k == "BIGINT", F.variant_get(v, "$", "string"))
-        .when(k == "DECIMAL",
-              F.when(dec.contains("."),
-                     python_float_text(F.variant_get(v, "$", "double")))
-              .otherwise(F.concat(dec, F.lit(".0"))))
-        .when(k.isin("DOUBLE", "FLOAT"), python_float_text(F.variant_get(v, "$", "double")))
+        .when(k == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), "True").otherwise("False"))
+        .when(k.isin("DECIMAL", "DOUBLE", "FLOAT"),
+              F.when(whole_decimal, F.concat(plain, F.lit(".0")))
+              .otherwise(python_float_text(F.variant_get(v, "$", "double"))))
         .otherwise(F.to_json(v))
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickgem.functions.options import labelled_items
-from clickgem.functions.values import field, parse, to_text, type_name
+from clickgem.functions.values import field, parse, to_text, type_name, with_parsed
 
 
 def count_documents(raw: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ def field_profile(raw: DataFrame) -> DataFrame:
     are collected, so the per-key state stays a handful of strings.
     """
     entries = raw.select(F.explode(F.try_variant_get(parse(F.col("doc")), "$", "map<string,variant>")).alias("field", "value"))
+    entries = entries.select("field", F.explode(F.array("value")).alias("value"))
     typed = entries.select("field", type_name(F.col("value")).alias("type"))
     return (
         typed.groupBy("field")
@@ -45,10 +46,11 @@ def field_profile(raw: DataFrame) -> DataFrame:
 
 def time_range(raw: DataFrame) -> DataFrame:
     """Earliest and latest numeric ``time_stamp`` as UTC timestamps."""
-    ts = field(parse(F.col("doc")), "time_stamp")
+    ts = F.col("_ts")
     secs = F.try_variant_get(ts, "$", "double")
     numeric = F.when(type_name(ts).isin("int", "double"), secs)
-    return raw.select(numeric.alias("t")).agg(
+    stamps = with_parsed(raw.select("doc")).select(field(F.col("_v"), "time_stamp").alias("_ts"))
+    return stamps.select(numeric.alias("t")).agg(
         F.timestamp_seconds(F.min("t")).alias("min_time"),
         F.timestamp_seconds(F.max("t")).alias("max_time"),
     )
@@ -64,10 +66,10 @@ def event_distribution(raw: DataFrame) -> DataFrame:
 
 def option_shape_distribution(raw: DataFrame) -> DataFrame:
     """Documents per JSON shape of ``option``; ``missing`` when the key is absent."""
-    opt = field(parse(F.col("doc")), "option")
-    shape = F.coalesce(type_name(opt), F.lit("missing"))
+    opts = with_parsed(raw.select("doc")).select(field(F.col("_v"), "option").alias("_opt"))
+    shape = F.coalesce(type_name(F.col("_opt")), F.lit("missing"))
     return (
-        raw.select(shape.alias("shape")).groupBy("shape").agg(F.count(F.lit(1)).alias("doc_count"))
+        opts.select(shape.alias("shape")).groupBy("shape").agg(F.count(F.lit(1)).alias("doc_count"))
         .orderBy(F.desc("doc_count"), "shape")
     )
 
@@ -79,8 +81,8 @@ def option_label_distribution(raw: DataFrame) -> DataFrame:
     label, or that are not objects) form the null group. Labels made from object keys
     are not counted.
     """
-    opt = field(parse(F.col("doc")), "option")
-    items = raw.select(F.explode(labelled_items(opt)).alias("item"))
+    opts = with_parsed(raw.select("doc")).select(field(F.col("_v"), "option").alias("_opt"))
+    items = opts.select(F.explode(labelled_items(F.col("_opt"))).alias("item"))
     label = field(F.col("item"), "option_label")
     label_text = F.when(F.is_variant_null(label), F.lit(None).cast("string")).otherwise(to_text(label))
     return (

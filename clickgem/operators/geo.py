@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickgem.functions.ipv4 import ipv4_number
-from clickgem.functions.values import field, parse, to_text
+from clickgem.functions.values import field, to_text, with_parsed
 from clickgem.sources.tables import broadcast_if_small
 
 LOCATION_ATTRS = ("country_code", "country_name", "region", "city")
@@ -25,9 +25,10 @@ def unique_ips(raw: DataFrame) -> DataFrame:
 
     A non-string ip appears as its compact JSON text.
     """
-    ip = field(parse(F.col("doc")), "ip")
+    ips = with_parsed(raw.select("doc")).select(field(F.col("_v"), "ip").alias("_ip"))
+    ip = F.col("_ip")
     text = F.when(F.is_variant_null(ip), F.lit(None).cast("string")).otherwise(to_text(ip))
-    return raw.select(text.alias("ip")).distinct()
+    return ips.select(text.alias("ip")).distinct()
 
 
 def valid_ips(ips: DataFrame) -> DataFrame:

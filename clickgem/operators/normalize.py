@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickgem.functions.options import OPTION_TYPE, options
-from clickgem.functions.values import as_array, field, kind, object_id, parse, to_text
+from clickgem.functions.values import as_array, field, kind, object_id, to_text, with_parsed
 from clickgem.schemas import CART_LINE_FIELDS, CART_TYPE, SUMMARY_TEXT_FIELDS
 
 # Keys that are not rendered as plain top-level scalars.
@@ -19,7 +19,7 @@ STRUCTURED_KEYS = ("_id", "option", "cart_products")
 
 
 def _with_variant(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("_v", parse(F.col("doc")))
+    return with_parsed(raw, "doc", "_v")
 
 
 def option_entries(v: Column, doc: Column) -> Column:

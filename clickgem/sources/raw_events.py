@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgem.functions.values import field, kind, object_id, parse
+from clickgem.functions.values import field, kind, object_id, with_parsed
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,8 +32,8 @@ def _reject_reason(v: Column, doc: Column) -> Column:
 
 def classify_docs(docs: DataFrame) -> DataFrame:
     """Parse each doc once and add ``v`` (variant) and ``reject_reason`` (NULL when readable)."""
-    v = parse(F.col("doc"))
-    return docs.select("doc", v.alias("v")).withColumn("reject_reason", _reject_reason(F.col("v"), F.col("doc")))
+    parsed = with_parsed(docs.select("doc"), "doc", "v")
+    return parsed.withColumn("reject_reason", _reject_reason(F.col("v"), F.col("doc")))
 
 
 def keyed_events(parsed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickgem.functions.values import with_parsed
 from clickgem.operators.normalize import summary_columns
 from clickgem.sources.raw_events import classify_docs, keyed_events
 
@@ -22,8 +23,7 @@ def start_normalize_stream(docs: DataFrame, root: str, trigger_available_now: bo
     parsed = classify_docs(docs)
     bad = parsed.filter(F.col("reject_reason").isNotNull()).select("doc", "reject_reason")
     good = keyed_events(parsed).dropDuplicates(["event_id"])
-    summary = good.withColumn("_v", F.try_parse_json(F.col("doc"))).select(
-        *summary_columns(F.col("_v"), F.col("doc")))
+    summary = with_parsed(good, "doc", "_v").select(*summary_columns(F.col("_v"), F.col("doc")))
 
     def start(df: DataFrame, name: str):
         w = (df.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoints/{name}")
