@@ -52,32 +52,23 @@ def options(v: Column, text: Callable[[], Column]) -> Column:
     """Entries of one option value.
 
     ``v`` is the option as a variant (SQL NULL when absent); ``text`` builds the same
-    value's JSON text and is only evaluated for objects and for arrays holding
-    unlabelled objects.
+    value's JSON text. The text is only evaluated in the branches that need key
+    order: for an object, and for an array item that is an object without a label.
     """
     k = kind(v)
-    items = as_array(v)
-
-    def item_entries(with_text: bool) -> Column:
-        item_texts = F.from_json(text(), "array<string>") if with_text else None
-
-        def per_item(item: Column, i: Column) -> Column:
-            is_obj = kind(item) == "OBJECT"
-            unlabelled = (
-                _key_entries(item, F.element_at(item_texts, i + 1)) if with_text
-                else F.array().cast(OPTION_TYPE))
-            return (
-                F.when(is_obj & _has_label(item), F.array(_labelled_entry(item)))
-                .when(is_obj, unlabelled)
-                .otherwise(F.array(_entry(to_text_or_empty(item), F.lit(""), F.lit(""), F.lit(""))))
-            )
 
-        return F.flatten(F.transform(items, per_item))
+    def per_item(item: Column, i: Column) -> Column:
+        is_obj = kind(item) == "OBJECT"
+        item_text = F.element_at(F.from_json(text(), "array<string>"), i + 1)
+        return (
+            F.when(is_obj & _has_label(item), F.array(_labelled_entry(item)))
+            .when(is_obj, _key_entries(item, item_text))
+            .otherwise(F.array(_entry(to_text_or_empty(item), F.lit(""), F.lit(""), F.lit(""))))
+        )
 
-    needs_text = F.exists(items, lambda item: (kind(item) == "OBJECT") & ~_has_label(item))
     return (
         F.when(k == "OBJECT", _key_entries(v, text()))
-        .when(k == "ARRAY", F.when(needs_text, item_entries(True)).otherwise(item_entries(False)))
+        .when(k == "ARRAY", F.flatten(F.transform(as_array(v), per_item)))
         .otherwise(F.array().cast(OPTION_TYPE))
         .cast(OPTION_TYPE)
     )

@@ -7,6 +7,8 @@ hot path and no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +29,10 @@ def option_entries(v: Column, doc: Column) -> Column:
     return options(field(v, "option"), lambda: F.get_json_object(doc, "$.option"))
 
 
-def _cart_line(line: Column, line_text: Column | None) -> Column:
-    opt = field(line, "option")
-    text = (lambda: F.get_json_object(line_text, "$.option")) if line_text is not None else (lambda: F.lit(None).cast("string"))
+def _cart_line(line: Column, line_text: Callable[[], Column]) -> Column:
     return F.struct(
         *[to_text(field(line, n)).alias(n) for n in CART_LINE_FIELDS],
-        options(opt, text).alias("option"),
+        options(field(line, "option"), lambda: F.get_json_object(line_text(), "$.option")).alias("option"),
     )
 
 
@@ -40,29 +40,20 @@ def cart_lines(v: Column, doc: Column) -> Column:
     """The document's cart as an array of text lines, each with normalised options.
 
     Absent or null -> []; an object -> a one-line cart; an array -> one line per
-    object element, in order. Non-object elements carry no line.
+    object element, in order. Non-object elements carry no line. The cart's JSON
+    text is only read for line options whose key order is needed.
     """
     cart = field(v, "cart_products")
     k = kind(cart)
-    items = as_array(cart)
-    line_texts = F.from_json(F.get_json_object(doc, "$.cart_products"), "array<string>")
-
-    def needs_text(line: Column) -> Column:
-        opt = field(line, "option")
-        ok = kind(opt)
-        return (ok == "OBJECT") | ((ok == "ARRAY") & F.exists(
-            as_array(opt), lambda i: (kind(i) == "OBJECT") & field(i, "option_label").isNull()))
-
-    def from_array(with_text: bool) -> Column:
-        lines = F.transform(items, lambda line, i: F.when(
-            kind(line) == "OBJECT",
-            _cart_line(line, F.element_at(line_texts, i + 1) if with_text else None)))
-        return F.filter(lines, lambda line: line.isNotNull())
-
-    single_text = F.get_json_object(doc, "$.cart_products")
+    cart_text = F.get_json_object(doc, "$.cart_products")
+
+    def line_of_array(line: Column, i: Column) -> Column:
+        text = lambda: F.element_at(F.from_json(cart_text, "array<string>"), i + 1)
+        return F.when(kind(line) == "OBJECT", _cart_line(line, text))
+
     return (
-        F.when(k == "OBJECT", F.array(_cart_line(cart, single_text)))
-        .when(k == "ARRAY", F.when(F.exists(items, needs_text), from_array(True)).otherwise(from_array(False)))
+        F.when(k == "OBJECT", F.array(_cart_line(cart, lambda: cart_text)))
+        .when(k == "ARRAY", F.filter(F.transform(as_array(cart), line_of_array), lambda line: line.isNotNull()))
         .otherwise(F.array().cast(CART_TYPE))
         .cast(CART_TYPE)
     )
