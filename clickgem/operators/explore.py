@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickgem.functions.options import labelled_items
 from clickgem.functions.values import field, parse, to_text, type_name, with_parsed
+from clickgem.sources.raw_events import RESTORED_EVENTS_SQL
 
 
 def count_documents(raw: DataFrame) -> DataFrame:
@@ -90,3 +91,41 @@ def option_label_distribution(raw: DataFrame) -> DataFrame:
         .groupBy("option_label").agg(F.count(F.lit(1)).alias("label_count"))
         .orderBy(F.desc("label_count"), F.asc_nulls_last("option_label"))
     )
+
+
+# DuckDB reference statements over the event_docs table.
+JSON_TYPE_NAME_SQL = """CASE json_type({v})
+    WHEN 'OBJECT' THEN CASE WHEN json_type({v}, '$."$oid"') IS NOT NULL THEN 'objectId' ELSE 'object' END
+    WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string' WHEN 'UBIGINT' THEN 'int' WHEN 'BIGINT' THEN 'int'
+    WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'bool' WHEN 'NULL' THEN 'null' END"""
+
+COUNT_DOCUMENTS_SQL = f"""WITH {RESTORED_EVENTS_SQL}
+SELECT count(*) AS n FROM raw_events"""
+
+EVENT_DISTRIBUTION_SQL = f"""WITH {RESTORED_EVENTS_SQL}
+SELECT collection, count(*) AS event_count FROM raw_events GROUP BY collection ORDER BY event_count DESC"""
+
+TIME_RANGE_SQL = f"""WITH {RESTORED_EVENTS_SQL},
+numeric AS (
+    SELECT CAST(json_extract(doc, '$.time_stamp') AS DOUBLE) AS t FROM raw_events
+    WHERE json_type(doc, '$.time_stamp') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+)
+SELECT CAST(to_timestamp(min(t)) AS TIMESTAMP) AS min_time, CAST(to_timestamp(max(t)) AS TIMESTAMP) AS max_time
+FROM numeric"""
+
+OPTION_SHAPE_DISTRIBUTION_SQL = f"""WITH {RESTORED_EVENTS_SQL},
+shapes AS (
+    SELECT coalesce({JSON_TYPE_NAME_SQL.format(v="json_extract(doc, '$.option')")}, 'missing') AS shape
+    FROM raw_events
+)
+SELECT shape, count(*) AS doc_count FROM shapes GROUP BY shape ORDER BY doc_count DESC"""
+
+FIELD_PROFILE_SQL = f"""WITH {RESTORED_EVENTS_SQL},
+entries AS (SELECT doc, unnest(json_keys(doc)) AS field FROM raw_events),
+typed AS (
+    SELECT field, {JSON_TYPE_NAME_SQL.format(v="json_extract(doc, '$.\"' || field || '\"')")} AS type FROM entries
+)
+SELECT field, list_sort(list_distinct(list(type))) AS types,
+       CAST(count(*) FILTER (WHERE type <> 'null') AS BIGINT) AS not_null_count,
+       CAST(count(*) FILTER (WHERE type = 'null') AS BIGINT) AS null_count
+FROM typed GROUP BY field ORDER BY field"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickgem.functions.ipv4 import ipv4_number
 from clickgem.functions.values import field, to_text, with_parsed
+from clickgem.sources.raw_events import RESTORED_EVENTS_SQL
 from clickgem.sources.tables import broadcast_if_small
 
 LOCATION_ATTRS = ("country_code", "country_name", "region", "city")
@@ -91,3 +92,40 @@ def upsert_ip_locations(stored: DataFrame, batch: DataFrame) -> DataFrame:
     cols = ["ip", *LOCATION_ATTRS]
     untouched = stored.select(*cols).join(batch.select("ip").distinct(), "ip", "left_anti")
     return batch.select(*cols).unionByName(untouched)
+
+
+# DuckDB reference statements over event_docs and ip_ranges.
+UNIQUE_IPS_SQL_CTE = f"""{RESTORED_EVENTS_SQL},
+unique_ips AS (
+    SELECT DISTINCT CASE WHEN json_type(doc, '$.ip') = 'VARCHAR' THEN json_extract_string(doc, '$.ip')
+                         WHEN json_type(doc, '$.ip') IS NULL OR json_type(doc, '$.ip') = 'NULL' THEN NULL
+                         ELSE CAST(json_extract(doc, '$.ip') AS VARCHAR) END AS ip
+    FROM raw_events
+),
+quads AS (
+    SELECT ip, CASE WHEN regexp_full_match(ip,
+        '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])([.](25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){{3}}')
+        THEN CAST(split_part(ip, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(ip, '.', 2) AS BIGINT) * 65536
+           + CAST(split_part(ip, '.', 3) AS BIGINT) * 256 + CAST(split_part(ip, '.', 4) AS BIGINT) END AS n
+    FROM unique_ips WHERE ip IS NOT NULL AND ip NOT IN ('', '-')
+)"""
+
+EXTRACT_UNIQUE_IPS_SQL = f"""WITH {UNIQUE_IPS_SQL_CTE}
+SELECT ip FROM unique_ips"""
+
+VALID_IPS_SQL = f"""WITH {UNIQUE_IPS_SQL_CTE}
+SELECT ip FROM quads"""
+
+GEOLOCATE_IPS_SQL = f"""WITH {UNIQUE_IPS_SQL_CTE}
+SELECT q.ip,
+       CASE WHEN q.n IS NOT NULL THEN coalesce(r.country_code, '-') END AS country_code,
+       CASE WHEN q.n IS NOT NULL THEN coalesce(r.country_name, '-') END AS country_name,
+       CASE WHEN q.n IS NOT NULL THEN coalesce(r.region, '-') END AS region,
+       CASE WHEN q.n IS NOT NULL THEN coalesce(r.city, '-') END AS city
+FROM quads q LEFT JOIN ip_ranges r ON q.n BETWEEN r.ip_from AND r.ip_to"""
+
+GEOLOCATE_UNIQUE_IPS_SQL = f"""WITH {UNIQUE_IPS_SQL_CTE}
+SELECT q.ip, coalesce(r.country_code, '-') AS country_code, coalesce(r.country_name, '-') AS country_name,
+       coalesce(r.region, '-') AS region, coalesce(r.city, '-') AS city
+FROM quads q LEFT JOIN ip_ranges r ON q.n BETWEEN r.ip_from AND r.ip_to
+WHERE q.n IS NOT NULL"""

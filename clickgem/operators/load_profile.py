@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickgem.streaming.landing import LOADED_LINES_SQL
+
 NULL_PROFILE_FIELDS = (("null_id", "_id"), ("null_store_id", "store_id"), ("null_ip", "ip"),
                        ("null_collection", "collection"), ("null_time_stamp", "time_stamp"),
                        ("null_product_id", "product_id"))
@@ -89,3 +91,42 @@ def reconcile_counts(source: DataFrame, loaded: DataFrame) -> DataFrame:
     diff = F.col("row_count") - src
     return j.select("table_name", src.alias("source_count"), F.col("row_count").alias("loaded_count"),
                     diff.alias("difference"), (diff == 0).alias("matches"))
+
+
+# DuckDB reference statements over file_arrivals and landing_lines.
+SUMMARY_FIELDS_SQL = f"""{LOADED_LINES_SQL},
+summary AS (
+    SELECT json_extract_string(line, '$._id') AS _id, json_extract_string(line, '$.store_id') AS store_id,
+           json_extract_string(line, '$.ip') AS ip, json_extract_string(line, '$.collection') AS collection,
+           json_extract_string(line, '$.time_stamp') AS time_stamp,
+           json_extract_string(line, '$.product_id') AS product_id,
+           json_extract_string(line, '$.device_id') AS device_id
+    FROM summary_lines
+)"""
+
+ROW_COUNTS_SQL = f"""WITH {LOADED_LINES_SQL},
+names AS (SELECT unnest(['summary', 'ip_locations', 'product_details']) AS table_name)
+SELECT n.table_name, CAST(count(l.line_no) AS BIGINT) AS row_count
+FROM names n LEFT JOIN loaded l ON l.table_name = n.table_name GROUP BY n.table_name"""
+
+LOADED_EVENT_DISTRIBUTION_SQL = f"""WITH {SUMMARY_FIELDS_SQL}
+SELECT collection, count(*) AS event_count FROM summary GROUP BY collection ORDER BY event_count DESC"""
+
+NULL_PROFILE_SQL = f"""WITH {SUMMARY_FIELDS_SQL}
+SELECT count(*) FILTER (WHERE _id IS NULL) AS null_id, count(*) FILTER (WHERE store_id IS NULL) AS null_store_id,
+       count(*) FILTER (WHERE ip IS NULL) AS null_ip, count(*) FILTER (WHERE collection IS NULL) AS null_collection,
+       count(*) FILTER (WHERE time_stamp IS NULL) AS null_time_stamp,
+       count(*) FILTER (WHERE product_id IS NULL) AS null_product_id
+FROM summary"""
+
+DISTINCT_PROFILE_SQL = f"""WITH {SUMMARY_FIELDS_SQL}
+SELECT count(DISTINCT store_id) AS distinct_stores, count(DISTINCT collection) AS distinct_collections,
+       count(DISTINCT ip) AS distinct_ips, count(DISTINCT device_id) AS distinct_devices
+FROM summary"""
+
+LOCATION_PROFILE_SQL = f"""WITH {LOADED_LINES_SQL},
+locations AS (SELECT json_extract_string(line, '$.ip') AS ip,
+                     json_extract_string(line, '$.country_code') AS country_code FROM location_lines)
+SELECT count(*) AS total_rows, count(DISTINCT ip) AS distinct_ips, count(DISTINCT country_code) AS distinct_countries,
+       count(*) FILTER (WHERE country_code IS NULL) AS null_country
+FROM locations"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickgem.functions.calendar import date_attributes, epoch_text_date
 from clickgem.functions.keys import surrogate_key
+from clickgem.operators.staging import CART_LINES_SQL
 from clickgem.sources.tables import broadcast_if_small
 
 FACT_COLUMNS = ("event_id", "order_id", "product_id", "store_id", "is_paypal", "price_usd",
@@ -144,3 +145,81 @@ def write_fact_partitioned(fact: DataFrame, path: str) -> None:
      .sortWithinPartitions("event_date", "customer_key", "product_key")
      .write.mode("overwrite").partitionBy("event_date").parquet(path))
 
+
+# DuckDB reference statements over file_arrivals, landing_lines and exchange_rates.
+NULL_KEY_SQL = "'_dbt_utils_surrogate_key_null_'"
+DATE_ATTRIBUTES_SQL = """CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key, d AS full_date, CAST(year(d) AS BIGINT) AS year,
+       CAST(quarter(d) AS BIGINT) AS quarter, CAST(month(d) AS BIGINT) AS month, monthname(d) AS month_name,
+       CAST(strftime(d, '%U') AS BIGINT) AS week_of_year, CAST(day(d) AS BIGINT) AS day_of_month,
+       CAST(dayofweek(d) + 1 AS BIGINT) AS day_of_week, dayname(d) AS day_name"""
+EVENT_DATE_SQL = """CASE WHEN regexp_full_match(time_stamp, '-?[0-9]+')
+    THEN CAST(to_timestamp(CAST(time_stamp AS BIGINT)) AS DATE) END"""
+
+STAR_SQL = f"""{CART_LINES_SQL},
+stg_events AS (
+    SELECT json_extract_string(line, '$._id') AS event_id, json_extract_string(line, '$.store_id') AS store_id,
+           json_extract_string(line, '$.user_id_db') AS customer_id, json_extract_string(line, '$.device_id') AS device_id,
+           json_extract_string(line, '$.order_id') AS order_id, json_extract_string(line, '$.collection') AS collection,
+           json_extract_string(line, '$.ip') AS ip_address, json_extract_string(line, '$.resolution') AS resolution,
+           json_extract_string(line, '$.user_agent') AS user_agent, json_extract_string(line, '$.time_stamp') AS time_stamp,
+           json_extract_string(line, '$.email_address') AS email_address,
+           json_extract_string(line, '$.is_paypal') AS is_paypal
+    FROM summary_lines
+),
+dim_customers AS (
+    SELECT md5(concat_ws('-', coalesce(customer_id, {NULL_KEY_SQL}), coalesce(email_address, {NULL_KEY_SQL}))) AS customer_key,
+           customer_id, email_address, min(time_stamp) AS first_seen_at, max(time_stamp) AS last_seen_at
+    FROM stg_events GROUP BY customer_id, email_address
+),
+dim_devices AS (
+    SELECT md5(concat_ws('-', coalesce(device_id, {NULL_KEY_SQL}), coalesce(user_agent, {NULL_KEY_SQL}),
+                         coalesce(resolution, {NULL_KEY_SQL}))) AS device_key, device_id, user_agent, resolution
+    FROM (SELECT DISTINCT device_id, user_agent, resolution FROM stg_events)
+),
+dim_locations AS (
+    SELECT md5(coalesce(ip_address, {NULL_KEY_SQL})) AS location_key, *
+    FROM (SELECT DISTINCT json_extract_string(line, '$.ip') AS ip_address,
+                 json_extract_string(line, '$.country_code') AS country_code,
+                 json_extract_string(line, '$.country_name') AS country_name,
+                 json_extract_string(line, '$.region') AS region_name, json_extract_string(line, '$.city') AS city_name
+          FROM location_lines)
+),
+event_dates AS (SELECT DISTINCT {EVENT_DATE_SQL} AS d FROM stg_events),
+dim_date AS (SELECT {DATE_ATTRIBUTES_SQL} FROM event_dates WHERE d IS NOT NULL),
+dim_products AS (
+    SELECT md5(concat_ws('-', coalesce(CAST(product_id AS VARCHAR), {NULL_KEY_SQL}), coalesce(product_name, {NULL_KEY_SQL})))
+               AS product_key, product_id
+    FROM (SELECT TRY_CAST(json_extract_string(line, '$.product_id') AS BIGINT) AS product_id,
+                 json_extract_string(line, '$.product_name') AS product_name FROM product_lines)
+),
+fact_sales_order AS (
+    SELECT c.event_id, c.order_id, l.product_id, c.store_id, c.is_paypal, l.price_usd, l.amount,
+           dd.date_key, cu.customer_key, p.product_key, lo.location_key
+    FROM (SELECT *, {EVENT_DATE_SQL} AS d FROM stg_events WHERE collection = 'checkout_success') c
+    LEFT JOIN cart_prices_usd l ON c.event_id = l.event_id
+    LEFT JOIN dim_customers cu ON c.customer_id = cu.customer_id
+    LEFT JOIN dim_date dd ON c.d = dd.full_date
+    LEFT JOIN dim_locations lo ON c.ip_address = lo.ip_address
+    LEFT JOIN dim_products p
+        ON p.product_id = CASE WHEN regexp_full_match(l.product_id, '-?[0-9]+') THEN TRY_CAST(l.product_id AS BIGINT) END
+)"""
+
+DIM_CUSTOMERS_SQL = f"""WITH {STAR_SQL}
+SELECT * FROM dim_customers"""
+
+DIM_DEVICES_SQL = f"""WITH {STAR_SQL}
+SELECT * FROM dim_devices"""
+
+DIM_LOCATIONS_SQL = f"""WITH {STAR_SQL}
+SELECT * FROM dim_locations"""
+
+DIM_DATE_SQL = f"""WITH {STAR_SQL}
+SELECT * FROM dim_date"""
+
+DATE_SPINE_SQL = f"""WITH {STAR_SQL},
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d
+         FROM event_dates WHERE d IS NOT NULL)
+SELECT {DATE_ATTRIBUTES_SQL} FROM days"""
+
+FACT_SALES_ORDER_SQL = f"""WITH {STAR_SQL}
+SELECT * FROM fact_sales_order"""

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickgem.operators.marts import EVENT_DATE_SQL, STAR_SQL
+
 
 def key_checks(df: DataFrame, model: str, column: str) -> DataFrame:
     """Two rows for one key column: 'unique' (distinct non-null values on more than
@@ -71,3 +73,20 @@ def daily_event_counts(staged: DataFrame) -> DataFrame:
     secs = F.when(ts.rlike(r"^-?[0-9]+\z"), ts.try_cast("bigint"))
     return staged.select(F.to_date(F.timestamp_seconds(secs)).alias("event_date"), "collection").groupBy(
         "event_date", "collection").agg(F.count(F.lit(1)).alias("event_count"))
+
+
+# DuckDB reference statements over file_arrivals, landing_lines and exchange_rates.
+DAILY_EVENT_COUNTS_SQL = f"""WITH {STAR_SQL}
+SELECT {EVENT_DATE_SQL} AS event_date, collection, count(*) AS event_count FROM stg_events GROUP BY ALL"""
+
+DAILY_SALES_BY_COUNTRY_SQL = f"""WITH {STAR_SQL}
+SELECT f.date_key, l.country_code, count(DISTINCT f.order_id) AS orders, count(*) AS fact_lines,
+       sum(f.price_usd) AS revenue_usd
+FROM fact_sales_order f LEFT JOIN dim_locations l ON f.location_key = l.location_key
+GROUP BY f.date_key, l.country_code"""
+
+PRODUCT_SALES_RANKING_SQL = f"""WITH {STAR_SQL},
+per AS (SELECT product_id, coalesce(sum(price_usd), 0.0) AS revenue_usd, count(*) AS fact_lines
+        FROM fact_sales_order WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY revenue_usd DESC, product_id) AS INTEGER) AS rank, product_id, revenue_usd, fact_lines
+FROM per ORDER BY revenue_usd DESC, product_id LIMIT 10"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickgem.functions.prices import parse_price
 from clickgem.sources.tables import broadcast_if_small
+from clickgem.streaming.landing import LOADED_LINES_SQL
 
 STG_EVENT_COLUMNS = (
     ("_id", "event_id"), ("store_id", None), ("user_id_db", "customer_id"), ("device_id", None),
@@ -91,3 +92,43 @@ def cart_prices_usd(priced: DataFrame, rates: DataFrame) -> DataFrame:
     return joined.select(
         "event_id", "store_id", "order_id", "product_id", "amount",
         (F.col("price_numeric") * F.coalesce(F.col("rate_to_usd"), F.lit(1.0))).alias("price_usd"))
+
+
+# DuckDB reference statements over file_arrivals, landing_lines and exchange_rates.
+CART_LINES_SQL = f"""{LOADED_LINES_SQL},
+events AS (
+    SELECT json_extract_string(line, '$._id') AS event_id, json_extract_string(line, '$.store_id') AS store_id,
+           json_extract_string(line, '$.order_id') AS order_id, json_extract_string(line, '$.collection') AS collection,
+           json_extract(CASE WHEN json_valid(line) THEN line END, '$.cart_products[*]') AS lines
+    FROM summary_lines
+),
+stg_cart_products AS (
+    SELECT DISTINCT event_id, store_id, order_id,
+           json_extract_string(l, '$.product_id') AS product_id, json_extract_string(l, '$.amount') AS amount,
+           json_extract_string(l, '$.price') AS price, json_extract_string(l, '$.currency') AS currency
+    FROM (SELECT event_id, store_id, order_id, unnest(lines) AS l FROM events WHERE len(lines) > 0)
+),
+parse_prices AS (
+    SELECT *, CASE
+        WHEN regexp_full_match(price, '[0-9]{{1,3}}(,[0-9]{{3}})*[.][0-9]{{2}}') THEN TRY_CAST(replace(price, ',', '') AS DOUBLE)
+        WHEN regexp_full_match(price, '[0-9]{{1,3}}([.][0-9]{{3}})*,[0-9]{{2}}')
+            THEN TRY_CAST(replace(replace(price, '.', ''), ',', '.') AS DOUBLE)
+        WHEN regexp_full_match(price, '[0-9]+[.][0-9]{{2}}') THEN TRY_CAST(price AS DOUBLE)
+        WHEN regexp_full_match(price, '[0-9]+,[0-9]{{2}}') THEN TRY_CAST(replace(price, ',', '.') AS DOUBLE)
+        ELSE TRY_CAST(NULLIF(regexp_replace(price, '[^0-9.]', '', 'g'), '') AS DOUBLE) END AS price_numeric
+    FROM stg_cart_products
+),
+cart_prices_usd AS (
+    SELECT p.event_id, p.store_id, p.order_id, p.product_id, p.amount,
+           p.price_numeric * coalesce(r.rate_to_usd, 1.0) AS price_usd
+    FROM parse_prices p LEFT JOIN exchange_rates r ON p.currency = r.currency
+)"""
+
+STG_CART_PRODUCTS_SQL = f"""WITH {CART_LINES_SQL}
+SELECT * FROM stg_cart_products"""
+
+PARSE_PRICES_SQL = f"""WITH {CART_LINES_SQL}
+SELECT * FROM parse_prices"""
+
+CART_PRICES_USD_SQL = f"""WITH {CART_LINES_SQL}
+SELECT * FROM cart_prices_usd"""

@@ -7,6 +7,40 @@ views under their names, and the test suite compares each job with its statement
 
 from __future__ import annotations
 
+from clickgem.operators import crawl, explore, geo, load_profile, marts, reports, staging
+from clickgem.streaming import landing
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    return {
+        "count_documents": explore.COUNT_DOCUMENTS_SQL,
+        "event_distribution": explore.EVENT_DISTRIBUTION_SQL,
+        "time_range": explore.TIME_RANGE_SQL,
+        "option_shape_distribution": explore.OPTION_SHAPE_DISTRIBUTION_SQL,
+        "field_profile": explore.FIELD_PROFILE_SQL,
+        "extract_unique_ips": geo.EXTRACT_UNIQUE_IPS_SQL,
+        "valid_ips": geo.VALID_IPS_SQL,
+        "geolocate_ips": geo.GEOLOCATE_IPS_SQL,
+        "geolocate_unique_ips": geo.GEOLOCATE_UNIQUE_IPS_SQL,
+        "extract_product_urls": crawl.EXTRACT_PRODUCT_URLS_SQL,
+        "route_landing_files": landing.ROUTE_LANDING_FILES_SQL,
+        "load_once": landing.LOAD_ONCE_SQL,
+        "load_landing_files": landing.LOAD_LANDING_FILES_SQL,
+        "row_counts": load_profile.ROW_COUNTS_SQL,
+        "loaded_event_distribution": load_profile.LOADED_EVENT_DISTRIBUTION_SQL,
+        "null_profile": load_profile.NULL_PROFILE_SQL,
+        "distinct_profile": load_profile.DISTINCT_PROFILE_SQL,
+        "location_profile": load_profile.LOCATION_PROFILE_SQL,
+        "stg_cart_products": staging.STG_CART_PRODUCTS_SQL,
+        "parse_prices": staging.PARSE_PRICES_SQL,
+        "cart_prices_usd": staging.CART_PRICES_USD_SQL,
+        "dim_customers": marts.DIM_CUSTOMERS_SQL,
+        "dim_devices": marts.DIM_DEVICES_SQL,
+        "dim_locations": marts.DIM_LOCATIONS_SQL,
+        "dim_date": marts.DIM_DATE_SQL,
+        "date_spine": marts.DATE_SPINE_SQL,
+        "fact_sales_order": marts.FACT_SALES_ORDER_SQL,
+        "daily_event_counts": reports.DAILY_EVENT_COUNTS_SQL,
+        "daily_sales_by_country": reports.DAILY_SALES_BY_COUNTRY_SQL,
+        "product_sales_ranking": reports.PRODUCT_SALES_RANKING_SQL,
+    }

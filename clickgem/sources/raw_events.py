@@ -82,3 +82,23 @@ def restore_counts(docs: DataFrame) -> DataFrame:
         F.count_if(~F.col("readable")).alias("quarantined"),
         (F.count_if("readable") - F.count_distinct("event_id")).alias("repeats"),
     )
+
+
+# DuckDB statement of the restore, as a reusable CTE named raw_events over event_docs.
+RESTORED_EVENTS_SQL = """
+readable AS (
+    SELECT doc,
+           coalesce(json_extract_string(doc, '$._id."$oid"'), json_extract_string(doc, '$._id')) AS event_id
+    FROM event_docs
+    WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc, '$._id') IS NOT NULL
+),
+kept AS (SELECT event_id, min(doc) AS doc FROM readable GROUP BY event_id),
+raw_events AS (
+    SELECT event_id,
+           CASE WHEN json_type(doc, '$.time_stamp') IN ('UBIGINT', 'BIGINT')
+                THEN CAST(json_extract(doc, '$.time_stamp') AS BIGINT) END AS time_stamp,
+           CASE WHEN json_type(doc, '$.collection') = 'VARCHAR'
+                THEN json_extract_string(doc, '$.collection') END AS collection,
+           doc
+    FROM kept
+)"""

@@ -206,3 +206,40 @@ def running_event_counts(loaded_root: str, spark: SparkSession, root: str) -> Da
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(out)
+
+
+# DuckDB statement of the loaded lines, as reusable CTEs over file_arrivals and landing_lines:
+# loaded (table_name, file_name, line_no, line), summary_lines, location_lines, product_lines.
+ROUTE_TABLE_SQL = """CASE
+    WHEN starts_with(file_name, 'shopdata/processed/summary/') AND ends_with(file_name, '.jsonl') THEN 'summary'
+    WHEN starts_with(file_name, 'shopdata/processed/ip_locations/') AND ends_with(file_name, '.jsonl') THEN 'ip_locations'
+    WHEN starts_with(file_name, 'shopdata/processed/product_details/') AND ends_with(file_name, '.jsonl') THEN 'product_details'
+    END"""
+
+LOADED_LINES_SQL = f"""routed AS (SELECT *, {ROUTE_TABLE_SQL} AS table_name FROM file_arrivals),
+firsts AS (
+    SELECT file_name, table_name, first(generation ORDER BY arrived_at, generation) AS generation,
+           count(*) AS notices
+    FROM routed WHERE table_name IS NOT NULL GROUP BY file_name, table_name
+),
+loaded AS (
+    SELECT f.table_name, l.file_name, l.line_no, l.line
+    FROM landing_lines l JOIN firsts f ON l.file_name = f.file_name AND l.generation = f.generation
+),
+summary_lines AS (SELECT CASE WHEN json_valid(line) THEN line END AS line FROM loaded WHERE table_name = 'summary'),
+location_lines AS (SELECT CASE WHEN json_valid(line) THEN line END AS line FROM loaded WHERE table_name = 'ip_locations'),
+product_lines AS (SELECT CASE WHEN json_valid(line) THEN line END AS line FROM loaded WHERE table_name = 'product_details')"""
+
+ROUTE_LANDING_FILES_SQL = f"""SELECT bucket, file_name, {ROUTE_TABLE_SQL} AS table_name,
+       CASE {ROUTE_TABLE_SQL} WHEN 'summary' THEN 'fixed' WHEN 'ip_locations' THEN 'inferred'
+            WHEN 'product_details' THEN 'inferred' END AS schema_mode,
+       count(*) AS notices
+FROM file_arrivals GROUP BY bucket, file_name"""
+
+LOAD_ONCE_SQL = f"""WITH {LOADED_LINES_SQL}
+SELECT f.file_name, f.table_name, f.generation, f.notices,
+       (SELECT count(*) FROM landing_lines l WHERE l.file_name = f.file_name AND l.generation = f.generation) AS lines_loaded
+FROM firsts f"""
+
+LOAD_LANDING_FILES_SQL = f"""WITH {LOADED_LINES_SQL}
+SELECT table_name, file_name, line_no, line FROM loaded"""
