@@ -7,14 +7,21 @@ combining, so the hot event type (a quarter of all rows) costs one partial row p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickgem.functions.options import labelled_items
-from clickgem.functions.values import field, parse, to_text, type_name, with_parsed
+from clickgem.functions.values import field, to_text, type_name, with_parsed
 from clickgem.sources.raw_events import RESTORED_EVENTS_SQL
 
 
+def _project(raw: DataFrame, columns: Callable[[Column, Column], list[Column]]) -> DataFrame:
+    """Apply a per-document projection to a stored raw table (event_id, ..., doc)."""
+    return with_parsed(raw.select("event_id", "doc")).select("event_id", *columns(F.col("_v"), F.col("doc")))
+
+
 def count_documents(raw: DataFrame) -> DataFrame:
     """One row ``n``: the number of raw documents."""
     return raw.agg(F.count(F.lit(1)).alias("n"))
@@ -25,15 +32,17 @@ def sample_document(raw: DataFrame) -> DataFrame:
     return raw.select("event_id", "doc").orderBy("event_id").limit(1)
 
 
-def field_profile(raw: DataFrame) -> DataFrame:
-    """Per top-level key: the JSON type names seen, and present non-null / null counts.
+def field_entries(v: Column, doc: Column) -> list[Column]:
+    """Per document: its top-level keys with the JSON type name of each value."""
+    return [F.transform(F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")),
+                        lambda e: F.struct(e["key"].alias("field"), type_name(e["value"]).alias("type"))
+                        ).alias("entries")]
 
-    Keys are exploded from each document's object; only type names (never values)
-    are collected, so the per-key state stays a handful of strings.
-    """
-    entries = raw.select(F.explode(F.try_variant_get(parse(F.col("doc")), "$", "map<string,variant>")).alias("field", "value"))
-    entries = entries.select("field", F.explode(F.array("value")).alias("value"))
-    typed = entries.select("field", type_name(F.col("value")).alias("type"))
+
+def field_profile_of(entries: DataFrame) -> DataFrame:
+    """Per key: the type names seen, and present non-null / null counts (only type names
+    are collected, never values, so the per-key state stays a handful of strings)."""
+    typed = entries.select(F.inline("entries"))
     return (
         typed.groupBy("field")
         .agg(
@@ -45,16 +54,25 @@ def field_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def field_profile(raw: DataFrame) -> DataFrame:
+    """Per top-level key: the JSON type names seen, and present non-null / null counts."""
+    return field_profile_of(_project(raw, field_entries))
+
+
+def time_stamp_seconds(v: Column, doc: Column) -> list[Column]:
+    """Per document: ``time_stamp`` as seconds when it is a JSON number."""
+    ts = field(v, "time_stamp")
+    return [F.when(type_name(ts).isin("int", "double"), F.try_variant_get(ts, "$", "double")).alias("t")]
+
+
+def time_range_of(stamps: DataFrame) -> DataFrame:
+    return stamps.agg(F.timestamp_seconds(F.min("t")).alias("min_time"),
+                      F.timestamp_seconds(F.max("t")).alias("max_time"))
+
+
 def time_range(raw: DataFrame) -> DataFrame:
     """Earliest and latest numeric ``time_stamp`` as UTC timestamps."""
-    ts = F.col("_ts")
-    secs = F.try_variant_get(ts, "$", "double")
-    numeric = F.when(type_name(ts).isin("int", "double"), secs)
-    stamps = with_parsed(raw.select("doc")).select(field(F.col("_v"), "time_stamp").alias("_ts"))
-    return stamps.select(numeric.alias("t")).agg(
-        F.timestamp_seconds(F.min("t")).alias("min_time"),
-        F.timestamp_seconds(F.max("t")).alias("max_time"),
-    )
+    return time_range_of(_project(raw, time_stamp_seconds))
 
 
 def event_distribution(raw: DataFrame) -> DataFrame:
@@ -65,13 +83,38 @@ def event_distribution(raw: DataFrame) -> DataFrame:
     )
 
 
+def option_shape(v: Column, doc: Column) -> list[Column]:
+    """Per document: the JSON type name of ``option``, ``missing`` when absent."""
+    return [F.coalesce(type_name(field(v, "option")), F.lit("missing")).alias("shape")]
+
+
+def option_shape_distribution_of(shapes: DataFrame) -> DataFrame:
+    return (shapes.groupBy("shape").agg(F.count(F.lit(1)).alias("doc_count"))
+            .orderBy(F.desc("doc_count"), "shape"))
+
+
 def option_shape_distribution(raw: DataFrame) -> DataFrame:
     """Documents per JSON shape of ``option``; ``missing`` when the key is absent."""
-    opts = with_parsed(raw.select("doc")).select(field(F.col("_v"), "option").alias("_opt"))
-    shape = F.coalesce(type_name(F.col("_opt")), F.lit("missing"))
+    return option_shape_distribution_of(_project(raw, option_shape))
+
+
+def option_labels(v: Column, doc: Column) -> list[Column]:
+    """Per document: the labels of the items the raw exploration counts (NULL for items
+    without a label, with a null label, or that are not objects)."""
+    items = labelled_items(field(v, "option"))
+
+    def label(item: Column) -> Column:
+        lab = field(item, "option_label")
+        return F.when(F.is_variant_null(lab), F.lit(None).cast("string")).otherwise(to_text(lab))
+
+    return [F.transform(items, label).alias("labels")]
+
+
+def option_label_distribution_of(labels: DataFrame) -> DataFrame:
     return (
-        opts.select(shape.alias("shape")).groupBy("shape").agg(F.count(F.lit(1)).alias("doc_count"))
-        .orderBy(F.desc("doc_count"), "shape")
+        labels.select(F.explode("labels").alias("option_label"))
+        .groupBy("option_label").agg(F.count(F.lit(1)).alias("label_count"))
+        .orderBy(F.desc("label_count"), F.asc_nulls_last("option_label"))
     )
 
 
@@ -82,15 +125,7 @@ def option_label_distribution(raw: DataFrame) -> DataFrame:
     label, or that are not objects) form the null group. Labels made from object keys
     are not counted.
     """
-    opts = with_parsed(raw.select("doc")).select(field(F.col("_v"), "option").alias("_opt"))
-    items = opts.select(F.explode(labelled_items(F.col("_opt"))).alias("item"))
-    label = field(F.col("item"), "option_label")
-    label_text = F.when(F.is_variant_null(label), F.lit(None).cast("string")).otherwise(to_text(label))
-    return (
-        items.select(label_text.alias("option_label"))
-        .groupBy("option_label").agg(F.count(F.lit(1)).alias("label_count"))
-        .orderBy(F.desc("label_count"), F.asc_nulls_last("option_label"))
-    )
+    return option_label_distribution_of(_project(raw, option_labels))
 
 
 # DuckDB reference statements over the event_docs table.

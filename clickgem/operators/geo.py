@@ -9,7 +9,7 @@ the events. Ranges do not overlap, so at most one range matches an address.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickgem.functions.ipv4 import ipv4_number
@@ -21,15 +21,21 @@ LOCATION_ATTRS = ("country_code", "country_name", "region", "city")
 BUCKET_BITS = 16
 
 
-def unique_ips(raw: DataFrame) -> DataFrame:
-    """Distinct raw ``ip`` values as exact text; documents lacking a non-null ip give one NULL row.
+def ip_text(v: Column, doc: Column) -> list[Column]:
+    """Per document: its ``ip`` as exact text; NULL when absent or null; other JSON as text."""
+    ip = field(v, "ip")
+    return [F.when(F.is_variant_null(ip), F.lit(None).cast("string")).otherwise(to_text(ip)).alias("ip")]
 
-    A non-string ip appears as its compact JSON text.
-    """
-    ips = with_parsed(raw.select("doc")).select(field(F.col("_v"), "ip").alias("_ip"))
-    ip = F.col("_ip")
-    text = F.when(F.is_variant_null(ip), F.lit(None).cast("string")).otherwise(to_text(ip))
-    return ips.select(text.alias("ip")).distinct()
+
+def unique_ips_of(ips: DataFrame) -> DataFrame:
+    """Distinct ``ip`` values (hash aggregation with map-side partial distinct)."""
+    return ips.select("ip").distinct()
+
+
+def unique_ips(raw: DataFrame) -> DataFrame:
+    """Distinct raw ``ip`` values as exact text; documents lacking a non-null ip give one NULL row."""
+    parsed = with_parsed(raw.select("doc"))
+    return unique_ips_of(parsed.select(*ip_text(F.col("_v"), F.col("doc"))))
 
 
 def valid_ips(ips: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from clickgem.operators import explore, geo, normalize
 from clickgem.operators import crawl as crawl_ops
 from clickgem.plans.inputs import raw_events, table
 from clickgem.session import run_folder
-from clickgem.sources.raw_events import restore_counts
+from clickgem.sources.raw_events import collection_column, restore_counts, restore_projected
 from clickgem.sources.raw_events import restore_raw_events as restore
 from clickgem.sources.tables import replace_table
 
@@ -44,32 +44,38 @@ def sample_document(spark: SparkSession, root: str) -> DataFrame:
     return explore.sample_document(raw_events(spark, root))
 
 
+def _projected(spark: SparkSession, root: str, project) -> DataFrame:
+    """Restored events reduced to the columns a job needs; documents never shuffle."""
+    return restore_projected(table(spark, root, "event_docs"), project)
+
+
 def count_documents(spark: SparkSession, root: str) -> DataFrame:
-    return explore.count_documents(raw_events(spark, root))
+    return explore.count_documents(_projected(spark, root, lambda v, doc: []))
 
 
 def field_profile(spark: SparkSession, root: str) -> DataFrame:
-    return explore.field_profile(raw_events(spark, root))
+    return explore.field_profile_of(_projected(spark, root, explore.field_entries))
 
 
 def time_range(spark: SparkSession, root: str) -> DataFrame:
-    return explore.time_range(raw_events(spark, root))
+    return explore.time_range_of(_projected(spark, root, explore.time_stamp_seconds))
 
 
 def event_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return explore.event_distribution(raw_events(spark, root))
+    return explore.event_distribution(
+        _projected(spark, root, lambda v, doc: [collection_column(v).alias("collection")]))
 
 
 def option_shape_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return explore.option_shape_distribution(raw_events(spark, root))
+    return explore.option_shape_distribution_of(_projected(spark, root, explore.option_shape))
 
 
 def option_label_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return explore.option_label_distribution(raw_events(spark, root))
+    return explore.option_label_distribution_of(_projected(spark, root, explore.option_labels))
 
 
 def unique_ips(spark: SparkSession, root: str) -> DataFrame:
-    return geo.unique_ips(raw_events(spark, root))
+    return geo.unique_ips_of(_projected(spark, root, geo.ip_text))
 
 
 def extract_unique_ips(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +107,7 @@ def geolocate_unique_ips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_references(spark: SparkSession, root: str) -> DataFrame:
-    return crawl_ops.product_references(raw_events(spark, root))
+    return crawl_ops.product_references_of(_projected(spark, root, crawl_ops.reference_columns))
 
 
 def product_urls(spark: SparkSession, root: str) -> DataFrame:

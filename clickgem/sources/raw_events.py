@@ -8,6 +8,7 @@ sharing an id keep one row per id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,16 +40,19 @@ def classify_docs(docs: DataFrame) -> DataFrame:
 def keyed_events(parsed: DataFrame) -> DataFrame:
     """Readable documents with their event id, integer time stamp and string collection."""
     v = F.col("v")
-    ts = field(v, "time_stamp")
-    coll = field(v, "collection")
     return parsed.filter(F.col("reject_reason").isNull()).select(
         object_id(field(v, "_id")).alias("event_id"),
-        F.when(kind(ts) == "BIGINT", F.variant_get(ts, "$", "bigint")).alias("time_stamp"),
-        F.when(kind(coll) == "STRING", F.variant_get(coll, "$", "string")).alias("collection"),
+        time_stamp_column(v).alias("time_stamp"),
+        collection_column(v).alias("collection"),
         F.col("doc"),
     )
 
 
+def kept_rank(doc: Column) -> Column:
+    """Among documents sharing an event id, the one with the smallest MD5 digest is kept."""
+    return F.unhex(F.md5(doc))
+
+
 @dataclass
 class Restored:
     """The raw event table and the quarantined lines of one restore."""
@@ -60,14 +64,50 @@ class Restored:
 def restore_raw_events(docs: DataFrame) -> Restored:
     """One row per distinct event id; unreadable lines go to quarantine.
 
-    The dedupe is one shuffle on ``event_id``; ids are near-unique, so no key is hot.
+    Verbatim repeats collapse; documents that share an id but differ keep the one
+    with the smallest digest, so reruns agree. The dedupe is one shuffle on
+    ``event_id``; ids are near-unique, so no key is hot.
     """
     parsed = classify_docs(docs)
-    events = keyed_events(parsed).dropDuplicates(["event_id"])
+    keyed = keyed_events(parsed).withColumn("_rank", kept_rank(F.col("doc")))
+    kept = F.min_by(F.struct("time_stamp", "collection", "doc"), F.col("_rank")).alias("d")
+    events = keyed.groupBy("event_id").agg(kept).select("event_id", "d.time_stamp", "d.collection", "d.doc")
     quarantine = parsed.filter(F.col("reject_reason").isNotNull()).select("doc", "reject_reason")
     return Restored(events=events, quarantine=quarantine)
 
 
+def restore_projected(docs: DataFrame, project: Callable[[Column, Column], list[Column]]) -> DataFrame:
+    """Restored events reduced to ``event_id`` and the columns ``project(v, doc)`` returns.
+
+    The projections are computed from each parsed document before the dedupe
+    shuffle, so only the event id, a 16-byte digest and the projected values move
+    through it, never whole documents. The kept document per id follows the same
+    rule as :func:`restore_raw_events`, so the result equals projecting the
+    restored table.
+    """
+    parsed = classify_docs(docs).filter(F.col("reject_reason").isNull())
+    v, doc = F.col("v"), F.col("doc")
+    rows = parsed.select(object_id(field(v, "_id")).alias("event_id"), kept_rank(doc).alias("_rank"),
+                         *project(v, doc))
+    names = [c for c in rows.columns if c not in ("event_id", "_rank")]
+    if not names:
+        return rows.select("event_id").distinct()
+    kept = F.min_by(F.struct(*names), F.col("_rank")).alias("_p")
+    return rows.groupBy("event_id").agg(kept).select("event_id", *[F.col(f"_p.{n}").alias(n) for n in names])
+
+
+def time_stamp_column(v: Column) -> Column:
+    """``time_stamp`` when it is a JSON integer, else NULL."""
+    ts = field(v, "time_stamp")
+    return F.when(kind(ts) == "BIGINT", F.variant_get(ts, "$", "bigint"))
+
+
+def collection_column(v: Column) -> Column:
+    """``collection`` when it is a JSON string, else NULL."""
+    coll = field(v, "collection")
+    return F.when(kind(coll) == "STRING", F.variant_get(coll, "$", "string"))
+
+
 def restore_counts(docs: DataFrame) -> DataFrame:
     """One row: input lines, restored rows, quarantined lines and dropped repeats.
 
@@ -92,7 +132,7 @@ readable AS (
     FROM event_docs
     WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc, '$._id') IS NOT NULL
 ),
-kept AS (SELECT event_id, min(doc) AS doc FROM readable GROUP BY event_id),
+kept AS (SELECT event_id, arg_min(doc, md5(doc)) AS doc FROM readable GROUP BY event_id),
 raw_events AS (
     SELECT event_id,
            CASE WHEN json_type(doc, '$.time_stamp') IN ('UBIGINT', 'BIGINT')

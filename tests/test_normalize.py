@@ -150,3 +150,29 @@ def test_normalize_has_no_python_udf(spark):
     plan = normalize.normalize_events(raw)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_projected_restore_keeps_the_same_document(spark):
+    from clickgem.sources.raw_events import collection_column, restore_projected
+
+    # Made-up documents: two differing documents share id "d", and "r" repeats verbatim.
+    docs = ['{"_id": "d", "collection": "a", "ip": "1"}', '{"_id": "d", "collection": "b", "ip": "2"}',
+            '{"_id": "r", "collection": "c"}', '{"_id": "r", "collection": "c"}', 'broken']
+    df = spark.createDataFrame([(d,) for d in docs], "doc string")
+    full = {r.event_id: r.collection for r in restore_raw_events(df).events.collect()}
+    projected = {r.event_id: r.collection for r in restore_projected(
+        df, lambda v, doc: [collection_column(v).alias("collection")]).collect()}
+    assert projected == full
+    assert set(full) == {"d", "r"}
+
+
+def test_projected_restore_shuffles_no_documents(spark):
+    from clickgem.sources.raw_events import collection_column, restore_projected
+
+    df = spark.createDataFrame([('{"_id": "x", "collection": "a"}',)], "doc string")
+    out = restore_projected(df, lambda v, doc: [collection_column(v).alias("collection")])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    exchange_lines = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchange_lines and all("doc" not in line for line in exchange_lines)
+    partial = [line for line in plan.splitlines() if "partial_min_by" in line]
+    assert partial and all("doc#" not in line.split("functions=")[1] for line in partial)
