@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickgem.session import run_folder, use_utc
@@ -29,16 +31,39 @@ def loaded(spark: SparkSession, root: str) -> DataFrame:
     so checks on landed lines only ever see lines that were loaded.
     """
     lines = loaded_lines(table(spark, root, "file_arrivals"), table(spark, root, "landing_lines"))
-    return materialize(lines, f"{run_folder(spark, 'raw_tables')}/loaded_lines")
+    return materialize(lines, f"{run_folder(spark, 'raw_tables')}/loaded_lines", ["table_name"])
+
+
+class Landed:
+    """The three landed raw tables over one stored copy of the loaded lines.
+
+    Each table is parsed on first use; the product and location tables infer
+    their column types with one aggregate pass each.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.lines = loaded(spark, root)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return read_landed_events(table_lines(self.lines, "summary"))
+
+    @cached_property
+    def locations(self) -> DataFrame:
+        return read_landed_inferred(table_lines(self.lines, "ip_locations"), LOCATION_FIELDS)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return read_landed_inferred(table_lines(self.lines, "product_details"), PRODUCT_FIELDS)
 
 
 def landed_summary(spark: SparkSession, root: str) -> DataFrame:
-    return read_landed_events(table_lines(loaded(spark, root), "summary"))
+    return Landed(spark, root).summary
 
 
 def landed_locations(spark: SparkSession, root: str) -> DataFrame:
-    return read_landed_inferred(table_lines(loaded(spark, root), "ip_locations"), LOCATION_FIELDS)
+    return Landed(spark, root).locations
 
 
 def landed_products(spark: SparkSession, root: str) -> DataFrame:
-    return read_landed_inferred(table_lines(loaded(spark, root), "product_details"), PRODUCT_FIELDS)
+    return Landed(spark, root).products

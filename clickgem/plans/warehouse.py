@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickgem.operators import marts, reports, staging
 from clickgem.plans.ingest import ip_locations
-from clickgem.plans.inputs import landed_locations, landed_products, landed_summary, table
+from clickgem.plans.inputs import Landed, landed_locations, landed_products, landed_summary, table
 from clickgem.session import run_folder
 from clickgem.sources.tables import materialize, replace_table
 
@@ -90,14 +90,20 @@ def dim_products_unique(spark: SparkSession, root: str) -> DataFrame:
     return marts.dim_products_unique(dim_products(spark, root))
 
 
-def build_fact(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Stage once, build the dimensions the fact needs, and store the fact under ``out``."""
-    staged = materialize(stg_events(spark, root), f"{out}/stg_events")
+def build_fact(spark: SparkSession, root: str, out: str, landed: Landed | None = None) -> DataFrame:
+    """Stage once, build the dimensions the fact needs, and store the fact under ``out``.
+
+    The staged events are stored partitioned by event type, so the fact's checkout
+    filter reads one folder.
+    """
+    landed = landed or Landed(spark, root)
+    staged = materialize(staging.stg_events(landed.summary), f"{out}/stg_events", ["collection"])
     cart_usd = staging.cart_prices_usd(staging.parse_prices(staging.stg_cart_products(
         staged.filter(F.col("collection") == "checkout_success"))), table(spark, root, "exchange_rates"))
     fact = marts.fact_sales_order(
         staged, cart_usd, marts.dim_customers(staged), marts.dim_date(staged),
-        dim_locations(spark, root), dim_products(spark, root))
+        marts.dim_locations(staging.stg_locations(landed.locations)),
+        marts.dim_products(staging.stg_products(landed.products)))
     replace_table(fact, f"{out}/fact_sales_order")
     return spark.read.parquet(f"{out}/fact_sales_order")
 
@@ -117,14 +123,15 @@ def fact_sales_partitioned(spark: SparkSession, root: str) -> DataFrame:
 
 def star_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "star_quality_checks")
-    staged = materialize(stg_events(spark, root), f"{out}/stg_events")
+    landed = Landed(spark, root)
+    staged = materialize(staging.stg_events(landed.summary), f"{out}/stg_events")
     return reports.star_quality_checks([
         ("stg_events", "event_id", staged),
         ("dim_customers", "customer_key", marts.dim_customers(staged)),
         ("dim_devices", "device_key", marts.dim_devices(staged)),
-        ("dim_locations", "location_key", dim_locations(spark, root)),
+        ("dim_locations", "location_key", marts.dim_locations(staging.stg_locations(landed.locations))),
         ("dim_options", "option_key", marts.dim_options(staging.stg_options(staged))),
-        ("dim_products", "product_key", dim_products(spark, root)),
+        ("dim_products", "product_key", marts.dim_products(staging.stg_products(landed.products))),
     ])
 
 
@@ -141,7 +148,9 @@ def source_freshness(spark: SparkSession, root: str, warn_hours: float = 24.0,
 
 def daily_sales_by_country(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "daily_sales_by_country")
-    return reports.daily_sales_by_country(build_fact(spark, root, out), dim_locations(spark, root))
+    landed = Landed(spark, root)
+    locations = marts.dim_locations(staging.stg_locations(landed.locations))
+    return reports.daily_sales_by_country(build_fact(spark, root, out, landed), locations)
 
 
 def product_sales_ranking(spark: SparkSession, root: str) -> DataFrame:

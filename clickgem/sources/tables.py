@@ -31,10 +31,14 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a table and read it back, cutting the lineage at a stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a table and read it back, cutting the lineage at a stored table.
+
+    With ``partition_by`` the table is stored in one folder per value, so filters on
+    those columns prune whole folders; columns come back in their original order.
+    """
+    replace_table(df, path, partition_by)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
