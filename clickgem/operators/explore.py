@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from clickgem.functions.options import labelled_items
 from clickgem.functions.values import field, to_text, type_name, with_parsed
-from clickgem.sources.raw_events import RESTORED_EVENTS_SQL
+from clickgem.functions.values import object_id
+from clickgem.sources.raw_events import RESTORED_EVENTS_SQL, classify_docs, kept_rank
 
 
 def _project(raw: DataFrame, columns: Callable[[Column, Column], list[Column]]) -> DataFrame:
@@ -32,6 +33,18 @@ def sample_document(raw: DataFrame) -> DataFrame:
     return raw.select("event_id", "doc").orderBy("event_id").limit(1)
 
 
+def sample_document_of(docs: DataFrame) -> DataFrame:
+    """The restored document with the lowest event id, straight from the dump.
+
+    Among readable lines, the lowest (event id, digest) is exactly the document the
+    restore keeps for the lowest id; ``orderBy().limit(1)`` plans a top-1 per task.
+    """
+    parsed = classify_docs(docs).filter(F.col("reject_reason").isNull())
+    keyed = parsed.select(object_id(field(F.col("v"), "_id")).alias("event_id"),
+                          kept_rank(F.col("doc")).alias("_rank"), "doc")
+    return keyed.orderBy("event_id", "_rank").limit(1).select("event_id", "doc")
+
+
 def field_entries(v: Column, doc: Column) -> list[Column]:
     """Per document: its top-level keys with the JSON type name of each value."""
     return [F.transform(F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")),

@@ -78,14 +78,24 @@ def normalize_events(raw: DataFrame) -> DataFrame:
     return parsed.select(*summary_columns(F.col("_v"), F.col("doc")))
 
 
+def rendered_values(v: Column, doc: Column) -> list[Column]:
+    """Per document: its top-level keys (except _id, option, cart_products) with their
+    values rendered as export text."""
+    entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
+    kept = F.filter(entries, lambda e: ~e["key"].isin(*STRUCTURED_KEYS))
+    return [F.transform(kept, lambda e: F.struct(e["key"].alias("field"), to_text(e["value"]).alias("value"))
+                        ).alias("values")]
+
+
+def stringify_values_of(rendered: DataFrame) -> DataFrame:
+    return rendered.select("event_id", F.inline("values"))
+
+
 def stringify_values(raw: DataFrame) -> DataFrame:
     """One row per document and present top-level key (except _id, option, cart_products),
     with the value rendered as export text."""
     parsed = _with_variant(raw)
-    exploded = parsed.select(
-        "event_id", F.explode(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")).alias("field", "_value"))
-    return exploded.filter(~F.col("field").isin(*STRUCTURED_KEYS)).select(
-        "event_id", "field", to_text(F.col("_value")).alias("value"))
+    return stringify_values_of(parsed.select("event_id", *rendered_values(F.col("_v"), F.col("doc"))))
 
 
 def normalize_options(raw: DataFrame) -> DataFrame:

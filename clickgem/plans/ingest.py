@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickgem.operators import explore, geo, normalize
 from clickgem.operators import crawl as crawl_ops
 from clickgem.plans.inputs import raw_events, table
+from clickgem.schemas import SUMMARY_COLUMNS
 from clickgem.session import run_folder
 from clickgem.sources.raw_events import collection_column, restore_counts, restore_projected
 from clickgem.sources.raw_events import restore_raw_events as restore
@@ -25,23 +26,26 @@ def restore_raw_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_events(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.normalize_events(raw_events(spark, root))
+    """Summary records of the restored events, normalised during the restore's single parse."""
+    projected = _projected(spark, root, normalize.summary_columns)
+    return projected.select(*SUMMARY_COLUMNS)
 
 
 def stringify_values(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.stringify_values(raw_events(spark, root))
+    return normalize.stringify_values_of(_projected(spark, root, normalize.rendered_values))
 
 
 def normalize_options(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.normalize_options(raw_events(spark, root))
+    return _projected(spark, root, lambda v, doc: [normalize.option_entries(v, doc).alias("option")])
 
 
 def normalize_cart(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.normalize_cart(raw_events(spark, root))
+    return _projected(spark, root, lambda v, doc: [normalize.cart_lines(v, doc).alias("cart_products")])
 
 
 def sample_document(spark: SparkSession, root: str) -> DataFrame:
-    return explore.sample_document(raw_events(spark, root))
+    """The restored document with the lowest event id, found as a top-1 without a dedupe shuffle."""
+    return explore.sample_document_of(table(spark, root, "event_docs"))
 
 
 def _projected(spark: SparkSession, root: str, project) -> DataFrame:
