@@ -15,6 +15,19 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the session has cores over all cores.
+
+    A small file with one row group reads as one task; for CPU-heavy parsing that
+    leaves the other cores idle. Large inputs already have more splits than cores
+    and are returned untouched, so this never adds a shuffle of big data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a Parquet table, creating it on first use."""
     w = df.write.mode("append")
