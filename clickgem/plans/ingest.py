@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickgem.operators import explore, geo, normalize
 from clickgem.operators import crawl as crawl_ops
@@ -86,7 +87,9 @@ def extract_unique_ips(spark: SparkSession, root: str) -> DataFrame:
     """Replace the ``unique_ips`` work table and return it."""
     out = run_folder(spark, "extract_unique_ips")
     replace_table(unique_ips(spark, root), f"{out}/unique_ips")
-    return spark.read.parquet(f"{out}/unique_ips")
+    stored = spark.read.parquet(f"{out}/unique_ips")
+    replace_table(row_count_report(stored, "unique_ips"), f"{out}/report")
+    return stored
 
 
 def valid_ips(spark: SparkSession, root: str) -> DataFrame:
@@ -122,13 +125,20 @@ def extract_product_urls(spark: SparkSession, root: str) -> DataFrame:
     """Replace the ``product_urls`` work table that feeds the crawler and return it."""
     out = run_folder(spark, "extract_product_urls")
     replace_table(product_urls(spark, root), f"{out}/product_urls")
-    return spark.read.parquet(f"{out}/product_urls")
+    stored = spark.read.parquet(f"{out}/product_urls")
+    replace_table(row_count_report(stored, "product_urls"), f"{out}/report")
+    return stored
 
 
 def candidate_urls(spark: SparkSession, root: str) -> DataFrame:
     return crawl_ops.candidate_urls(product_urls(spark, root))
 
 
+def row_count_report(df: DataFrame, name: str) -> DataFrame:
+    """One row: the table name and its row count, stored beside a replaced work table."""
+    return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+
+
 def _write(df: DataFrame, path: str) -> str:
     replace_table(df, path)
     return path

@@ -17,9 +17,9 @@ def stg_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_stg_events(spark: SparkSession, root: str) -> DataFrame:
-    """Staged events stored as a table (the shared scan of every mart)."""
+    """Staged events stored as a table partitioned by event type (the shared scan of the marts)."""
     out = run_folder(spark, "stg_events")
-    return materialize(stg_events(spark, root), f"{out}/stg_events")
+    return materialize(stg_events(spark, root), f"{out}/stg_events", ["collection"])
 
 
 def stg_events_typed(spark: SparkSession, root: str) -> DataFrame:
