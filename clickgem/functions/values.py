@@ -92,6 +92,16 @@ def python_float_text(d: Column) -> Column:
     )
 
 
+def _rare(render, value: Column) -> Column:
+    """Evaluate ``render(value)`` through a one-element ``transform``.
+
+    The lambda body is interpreted instead of compiled, which keeps the generated
+    code of wide projections small; it is used only for values that are rarely of
+    that type, so the per-row cost stays low.
+    """
+    return F.element_at(F.transform(F.array(value), render), 1)
+
+
 def to_text(v: Column) -> Column:
     """Render a variant value as export text; SQL NULL only when the key is absent."""
     k = kind(v)
@@ -104,7 +114,7 @@ def to_text(v: Column) -> Column:
         .when(k == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), "True").otherwise("False"))
         .when(k.isin("DECIMAL", "DOUBLE", "FLOAT"),
               F.when(whole_decimal, F.concat(plain, F.lit(".0")))
-              .otherwise(python_float_text(F.variant_get(v, "$", "double"))))
+              .otherwise(_rare(python_float_text, F.variant_get(v, "$", "double"))))
         .otherwise(F.to_json(v))
     )
 
