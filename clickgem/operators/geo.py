@@ -43,11 +43,6 @@ def valid_ips(ips: DataFrame) -> DataFrame:
     return ips.filter(F.col("ip").isNotNull() & ~F.col("ip").isin("", "-"))
 
 
-def rejected_ips(ips: DataFrame) -> DataFrame:
-    """Rows of ``ips`` that the lookup rejects: blank, placeholder or not a dotted quad."""
-    return ips.filter(~F.coalesce(ipv4_number(F.col("ip")).isNotNull(), F.lit(False)) | F.col("ip").isin("", "-"))
-
-
 def range_buckets(ranges: DataFrame) -> DataFrame:
     """Each range once per /16 block it covers, keyed by ``bucket``."""
     return ranges.select(

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgem.functions.options import OPTION_TYPE, options
+from clickgem.functions.options import options
 from clickgem.functions.values import as_array, field, kind, object_id, to_text, with_parsed
 from clickgem.schemas import CART_LINE_FIELDS, CART_TYPE, SUMMARY_TEXT_FIELDS
 
@@ -108,9 +108,3 @@ def normalize_cart(raw: DataFrame) -> DataFrame:
     """``event_id`` and the normalised cart lines of every document."""
     parsed = _with_variant(raw)
     return parsed.select("event_id", cart_lines(F.col("_v"), F.col("doc")).alias("cart_products"))
-
-
-__all__ = [
-    "OPTION_TYPE", "cart_lines", "normalize_cart", "normalize_events", "normalize_options",
-    "option_entries", "stringify_values", "summary_columns",
-]

@@ -1,8 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
-
 from clickgem.operators import normalize
 from clickgem.sources.raw_events import restore_counts, restore_raw_events
 from tests import model
@@ -149,7 +147,6 @@ def test_normalize_has_no_python_udf(spark):
     raw = _raw(spark, ['{"_id": "e1"}'])
     plan = normalize.normalize_events(raw)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
 
 
 def test_projected_restore_keeps_the_same_document(spark):
