@@ -90,14 +90,16 @@ def dim_products_unique(spark: SparkSession, root: str) -> DataFrame:
     return marts.dim_products_unique(dim_products(spark, root))
 
 
-def build_fact(spark: SparkSession, root: str, out: str, landed: Landed | None = None) -> DataFrame:
+def build_fact(spark: SparkSession, root: str, out: str, landed: Landed | None = None,
+               staged: DataFrame | None = None) -> DataFrame:
     """Stage once, build the dimensions the fact needs, and store the fact under ``out``.
 
     The staged events are stored partitioned by event type, so the fact's checkout
     filter reads one folder.
     """
     landed = landed or Landed(spark, root)
-    staged = materialize(staging.stg_events(landed.summary), f"{out}/stg_events", ["collection"])
+    if staged is None:
+        staged = materialize(staging.stg_events(landed.summary), f"{out}/stg_events", ["collection"])
     cart_usd = staging.cart_prices_usd(staging.parse_prices(staging.stg_cart_products(
         staged.filter(F.col("collection") == "checkout_success"))), table(spark, root, "exchange_rates"))
     fact = marts.fact_sales_order(
@@ -175,3 +177,49 @@ def upsert_ip_locations(spark: SparkSession, root: str) -> DataFrame:
     batch = materialize(ip_locations(spark, root), f"{out}/batch")
     replace_table(merge(stored, batch), f"{out}/ip_locations/v2")
     return spark.read.parquet(f"{out}/ip_locations/v2")
+
+
+# Models stored as tables; the other staging models are exposed as views over them.
+PUBLISHED_TABLES = ("stg_events", "dim_customers", "dim_date", "dim_devices", "dim_locations",
+                    "dim_options", "dim_products", "fact_sales_order")
+PUBLISHED_VIEWS = ("stg_locations", "stg_products", "stg_cart_products", "stg_options")
+
+
+def publish_star_to(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Store staged events and the marts as tables under ``out`` and register the other
+    staging models as temporary views; returns (model, kind, row_count) per model."""
+    landed = Landed(spark, root)
+    staged = materialize(staging.stg_events(landed.summary), f"{out}/stg_events", ["collection"])
+    locations = staging.stg_locations(landed.locations)
+    products = staging.stg_products(landed.products)
+    options = staging.stg_options(staged)
+    views = {"stg_locations": locations, "stg_products": products,
+             "stg_cart_products": staging.stg_cart_products(staged), "stg_options": options}
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    fact = build_fact(spark, root, out, landed, staged)
+    tables = {
+        "stg_events": staged,
+        "dim_customers": marts.dim_customers(staged),
+        "dim_date": marts.dim_date(staged),
+        "dim_devices": marts.dim_devices(staged),
+        "dim_locations": marts.dim_locations(locations),
+        "dim_options": marts.dim_options(options),
+        "dim_products": marts.dim_products(products),
+    }
+    stored = {"fact_sales_order": fact}
+    for name, df in tables.items():
+        stored[name] = df if name == "stg_events" else materialize(df, f"{out}/{name}")
+    counts = [stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("model"), F.lit("table").alias("kind"), "row_count") for name in PUBLISHED_TABLES]
+    counts += [spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("model"), F.lit("view").alias("kind"), "row_count") for name in PUBLISHED_VIEWS]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+def publish_star(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the star schema into a fresh run folder."""
+    return publish_star_to(spark, root, run_folder(spark, "publish_star"))

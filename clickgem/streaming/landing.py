@@ -243,3 +243,37 @@ FROM firsts f"""
 
 LOAD_LANDING_FILES_SQL = f"""WITH {LOADED_LINES_SQL}
 SELECT table_name, file_name, line_no, line FROM loaded"""
+
+
+def bucket_stream(spark: SparkSession, bucket_root: str) -> DataFrame:
+    """One file stream over a landing folder laid out like the bucket, routed by path.
+
+    Reads the ``*.jsonl`` objects under ``<bucket_root>/shopdata/processed/*/`` as lines
+    (``table_name, file_name, line``), where ``file_name`` is the object path from
+    ``shopdata/`` on and ``table_name`` comes from :func:`route_table`; objects of
+    other prefixes or suffixes are dropped. Spark's file source records every file it
+    has read in the query checkpoint, so a file is loaded once and a rewritten path
+    is not read again. The glob path lets a route folder appear later.
+    """
+    root = bucket_root.rstrip("/")
+    lines = (spark.readStream.format("text").option("pathGlobFilter", "*.jsonl")
+             .load(f"{root}/{LANDING_PREFIX}*/"))
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"(shopdata/.*)$", 1)
+    routed = lines.select(route_table(name).alias("table_name"), name.alias("file_name"),
+                          F.col("value").alias("line"))
+    return routed.filter(F.col("table_name").isNotNull())
+
+
+def load_bucket_once(stream: DataFrame, out_root: str) -> str:
+    """Append the routed lines to the raw tables through Spark's file sink.
+
+    The output is partitioned by ``table_name``; the sink's commit log and the
+    source's file log, both in the checkpoint, make every file land exactly once
+    across restarts. Returns the output folder.
+    """
+    root = out_root.rstrip("/")
+    q = (stream.writeStream.format("parquet").partitionBy("table_name")
+         .option("path", f"{root}/tables").option("checkpointLocation", f"{root}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return f"{root}/tables"
