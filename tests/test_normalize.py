@@ -173,3 +173,14 @@ def test_projected_restore_shuffles_no_documents(spark):
     assert exchange_lines and all("doc" not in line for line in exchange_lines)
     partial = [line for line in plan.splitlines() if "partial_min_by" in line]
     assert partial and all("doc#" not in line.split("functions=")[1] for line in partial)
+
+
+def test_jsonl_dump_reader(spark, tmp_path):
+    from clickgem.sources.raw_events import read_raw_lines
+
+    # A made-up two-line dump with one repeat and one broken line.
+    path = tmp_path / "dump.jsonl"
+    path.write_text('{"_id": {"$oid": "a"}, "collection": "x"}\n{"_id": {"$oid": "a"}, "collection": "x"}\n{oops\n')
+    restored = restore_raw_events(read_raw_lines(spark, str(path)))
+    assert [r.event_id for r in restored.events.collect()] == ["a"]
+    assert restored.quarantine.count() == 1
