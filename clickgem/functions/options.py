@@ -9,77 +9,69 @@ missing parts written as ``''``:
   four fields (other keys dropped); for another object one entry per key as above;
   for anything else one entry whose label is the item as text.
 
-Values are rendered with :func:`clickgem.functions.values.to_text`. The variant sorts
-object keys, so key order is read from the JSON text, and only on rows that need it.
+Values are rendered with :func:`clickgem.functions.values.sql_text`. The variant sorts
+object keys, so key order is read from the JSON text, and only in the branches that
+need it. Builders take and return Spark SQL expression text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickgem.functions.values import as_array, as_map, field, kind, to_text_or_empty
+from clickgem.functions.values import fresh, sql_field, sql_is_object, sql_kind, sql_text0
 
 OPTION_FIELDS = ("option_label", "option_id", "value_label", "value_id")
 OPTION_TYPE = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in OPTION_FIELDS]))
+OPTION_DDL = "array<struct<option_label:string,option_id:string,value_label:string,value_id:string>>"
+EMPTY = "''"
 
 
-def _entry(label: Column, option_id: Column, value_label: Column, value_id: Column) -> Column:
-    return F.struct(label.alias("option_label"), option_id.alias("option_id"),
-                    value_label.alias("value_label"), value_id.alias("value_id"))
+def _entry(label: str, option_id: str, value_label: str, value_id: str) -> str:
+    return (f"named_struct('option_label', {label}, 'option_id', {option_id}, "
+            f"'value_label', {value_label}, 'value_id', {value_id})")
 
 
-def _key_entries(obj: Column, obj_text: Column) -> Column:
+def _key_entries(obj: str, obj_text: str) -> str:
     """One entry per key of an object, in the key order of its JSON text."""
-    values = as_map(obj)
-    return F.transform(
-        F.json_object_keys(obj_text),
-        lambda k: _entry(k, F.lit(""), to_text_or_empty(F.try_element_at(values, k)), F.lit("")))
-
-
-def _has_label(item: Column) -> Column:
-    return field(item, "option_label").isNotNull()
+    k = fresh("k")
+    values = f"try_variant_get({obj}, '$', 'map<string,variant>')"
+    return (f"transform(json_object_keys({obj_text}), {k} -> "
+            f"{_entry(k, EMPTY, sql_text0(f'try_element_at({values}, {k})'), EMPTY)})")
 
 
-def _labelled_entry(item: Column) -> Column:
-    return _entry(*(to_text_or_empty(field(item, n)) for n in OPTION_FIELDS))
+def _has_label(item: str) -> str:
+    return f"({sql_field(item, 'option_label')} IS NOT NULL)"
 
 
-def options(v: Column, text: Callable[[], Column]) -> Column:
+def sql_options(v: str, text: str) -> str:
     """Entries of one option value.
 
-    ``v`` is the option as a variant (SQL NULL when absent); ``text`` builds the same
-    value's JSON text. The text is only evaluated in the branches that need key
-    order: for an object, and for an array item that is an object without a label.
+    ``v`` is the option as a variant (SQL NULL when absent) and ``text`` the same
+    value's JSON text; the text is only evaluated for objects and for array items
+    that are objects without a label.
     """
-    k = kind(v)
-
-    def per_item(item: Column, i: Column) -> Column:
-        is_obj = kind(item) == "OBJECT"
-        item_text = F.element_at(F.from_json(text(), "array<string>"), i + 1)
-        return (
-            F.when(is_obj & _has_label(item), F.array(_labelled_entry(item)))
-            .when(is_obj, _key_entries(item, item_text))
-            .otherwise(F.array(_entry(to_text_or_empty(item), F.lit(""), F.lit(""), F.lit(""))))
-        )
-
+    item, i = fresh("it"), fresh("i")
+    labelled = _entry(*(sql_text0(sql_field(item, n)) for n in OPTION_FIELDS))
+    item_text = f"element_at(from_json({text}, 'array<string>'), {i} + 1)"
+    per_item = (
+        f"CASE WHEN {sql_is_object(item)} AND {_has_label(item)} THEN array({labelled}) "
+        f"WHEN {sql_is_object(item)} THEN {_key_entries(item, item_text)} "
+        f"ELSE array({_entry(sql_text0(item), EMPTY, EMPTY, EMPTY)}) END")
+    k = sql_kind(v)
     return (
-        F.when(k == "OBJECT", _key_entries(v, text()))
-        .when(k == "ARRAY", F.flatten(F.transform(as_array(v), per_item)))
-        .otherwise(F.array().cast(OPTION_TYPE))
-        .cast(OPTION_TYPE)
+        f"CAST(CASE WHEN {k} = 'OBJECT' THEN {_key_entries(v, text)} "
+        f"WHEN {k} = 'ARRAY' THEN flatten(transform(try_variant_get({v}, '$', 'array<variant>'), ({item}, {i}) -> {per_item})) "
+        f"ELSE CAST(array() AS {OPTION_DDL}) END AS {OPTION_DDL})"
     )
 
 
-def labelled_items(v: Column) -> Column:
+def sql_labelled_items(v: str) -> str:
     """Items the raw label exploration counts: an object with ``option_label`` counts as
     one item; an array counts all its items when at least one is such an object."""
-    k = kind(v)
-    items = as_array(v)
+    k = sql_kind(v)
+    it = fresh("it")
     return (
-        F.when((k == "OBJECT") & _has_label(v), F.array(v))
-        .when((k == "ARRAY") & F.exists(items, lambda i: (kind(i) == "OBJECT") & _has_label(i)), items)
+        f"CASE WHEN {k} = 'OBJECT' AND {_has_label(v)} THEN array({v}) "
+        f"WHEN {k} = 'ARRAY' AND exists(try_variant_get({v}, '$', 'array<variant>'), "
+        f"{it} -> {sql_is_object(it)} AND {_has_label(it)}) THEN try_variant_get({v}, '$', 'array<variant>') END"
     )

@@ -4,20 +4,44 @@ The export renders every scalar the way Python's ``str`` does after ``json.loads
 JSON null becomes ``''``, booleans ``'True'`` / ``'False'``, integers their digits,
 other numbers the shortest round-trip decimal with ``'.0'`` on whole values, strings
 unchanged, and containers their compact JSON text. An absent key stays SQL NULL.
+
+The renderers are built as Spark SQL expression text (``sql_*`` functions take and
+return SQL) and turned into Columns with ``F.expr``: a wide projection is then parsed
+once inside the JVM instead of being assembled from thousands of Column objects.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_names = itertools.count()
+# Path of the hex text inside an object id.
+OID_PATH = "$['$oid']"
+
+
+def fresh(prefix: str = "x") -> str:
+    """A lambda variable name that no other part of an expression uses."""
+    return f"_{prefix}{next(_names)}"
+
+
+def quote(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
 
 def parse(text: Column | str) -> Column:
     """Parse JSON text into a VARIANT, NULL when it is not valid JSON."""
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
-def with_parsed(df, text: str = "doc", out: str = "_v"):
+def with_parsed(df: DataFrame, text: str = "doc", out: str = "_v") -> DataFrame:
     """Add ``out``, the VARIANT parse of column ``text``, evaluated exactly once per row.
 
     The parse sits in a ``Generate`` node, so filters and projections over the variant
@@ -26,104 +50,92 @@ def with_parsed(df, text: str = "doc", out: str = "_v"):
     return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(out))
 
 
-def field(v: Column, name: str) -> Column:
-    """Top-level value ``name`` of a variant object; SQL NULL when the key is absent."""
-    return F.try_variant_get(v, f"$['{name}']", "variant")
+def sql_field(v: str, name: str) -> str:
+    """Top-level value ``name`` of variant ``v``; SQL NULL when the key is absent."""
+    return f"try_variant_get({v}, {quote('$[' + quote(name) + ']')})"
 
 
-def as_map(v: Column) -> Column:
-    """A variant object as ``map<string, variant>``; NULL for anything else."""
-    return F.try_variant_get(v, "$", "map<string,variant>")
+def sql_kind(x: str) -> str:
+    """Type class of a variant: VOID, STRING, BIGINT, DECIMAL, DOUBLE, FLOAT, BOOLEAN, ARRAY, OBJECT."""
+    return f"substring_index(substring_index(schema_of_variant({x}), '<', 1), '(', 1)"
 
 
-def as_array(v: Column) -> Column:
-    """A variant array as ``array<variant>``; NULL for anything else."""
-    return F.try_variant_get(v, "$", "array<variant>")
+def sql_is_object(x: str) -> str:
+    return f"({sql_kind(x)} = 'OBJECT')"
 
 
-def kind(v: Column) -> Column:
-    """The variant's type class: VOID, STRING, BIGINT, DECIMAL, DOUBLE, FLOAT, BOOLEAN, ARRAY, OBJECT."""
-    return F.substring_index(F.substring_index(F.schema_of_variant(v), "<", 1), "(", 1)
+def sql_python_float_text(d: str) -> str:
+    """Python's ``repr`` of double ``d``: fixed notation with at least one fractional
+    digit for 1e-4 <= |d| < 1e16, else ``<mantissa>e<sign><two or more digits>``."""
+    java = f"cast({d} AS string)"
+    exp = f"cast(regexp_extract({java}, 'E(-?[0-9]+)$', 1) AS int)"
+    fixed = (f"regexp_replace(regexp_replace(cast(cast({d} AS decimal(38,20)) AS string), '0+$', ''), "
+             f"'[.]$', '.0')")
+    sci = (f"concat(regexp_replace(regexp_extract({java}, '^(-?[0-9.]+)E', 1), '[.]0$', ''), 'e', "
+           f"CASE WHEN {exp} < 0 THEN '-' ELSE '+' END, lpad(cast(abs({exp}) AS string), 2, '0'))")
+    return (f"CASE WHEN {d} IS NULL THEN NULL WHEN {d} = 0 THEN '0.0' "
+            f"WHEN abs({d}) >= 1e-4 AND abs({d}) < 1e16 THEN {fixed} ELSE {sci} END")
 
 
-def type_name(v: Column) -> Column:
-    """JSON type name used by the raw profiles.
+def sql_text(x: str) -> str:
+    """Export text of variant ``x``; SQL NULL only when the value is absent.
 
-    An object holding ``$oid`` is ``objectId``; an integer literal ``int``; a number
-    with a fraction or exponent ``double`` (the variant keeps these as DECIMAL or
-    DOUBLE); ``bool``, ``string``, ``array``, ``object``, ``null``. NULL when absent.
+    The float branch is evaluated through a one-element ``transform``: its body is
+    interpreted rather than compiled, which keeps generated code small, and numbers
+    that need it are rare.
     """
-    k = kind(v)
+    k = sql_kind(x)
+    plain = f"variant_get({x}, '$', 'string')"
+    d = fresh("d")
+    as_float = f"element_at(transform(array(variant_get({x}, '$', 'double')), {d} -> {sql_python_float_text(d)}), 1)"
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(k == "VOID", "null")
-        .when(k == "STRING", "string")
-        .when(k == "BIGINT", "int")
-        .when(k.isin("DECIMAL", "DOUBLE", "FLOAT"), "double")
-        .when(k == "BOOLEAN", "bool")
-        .when(k == "ARRAY", "array")
-        .when(k == "OBJECT",
-              F.when(F.try_variant_get(v, "$['$oid']", "variant").isNotNull(), "objectId")
-              .otherwise("object"))
-        .otherwise(F.lower(k))
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS string) "
+        f"WHEN {k} IN ('STRING', 'BIGINT') THEN {plain} "
+        f"WHEN {k} = 'VOID' THEN '' "
+        f"WHEN {k} = 'BOOLEAN' THEN CASE WHEN variant_get({x}, '$', 'boolean') THEN 'True' ELSE 'False' END "
+        f"WHEN {k} = 'DECIMAL' AND NOT contains({plain}, '.') THEN concat({plain}, '.0') "
+        f"WHEN {k} IN ('DECIMAL', 'DOUBLE', 'FLOAT') THEN {as_float} "
+        f"ELSE to_json({x}) END"
     )
 
 
-def python_float_text(d: Column) -> Column:
-    """Python's ``repr`` of a double, built from Spark expressions.
+def sql_text0(x: str) -> str:
+    """Like :func:`sql_text`, with an absent value written as ``''``."""
+    return f"coalesce({sql_text(x)}, '')"
 
-    Fixed notation with at least one fractional digit for 1e-4 <= |d| < 1e16,
-    otherwise ``<mantissa>e<sign><two or more digits>``.
-    """
-    a = F.abs(d)
-    fixed = F.regexp_replace(
-        F.regexp_replace(d.cast("decimal(38,20)").cast("string"), r"0+$", ""),
-        r"\.$", ".0")
-    java = d.cast("string")  # Java notation, e.g. 1.5E-5 or 1.0E16
-    mant = F.regexp_replace(F.regexp_extract(java, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
-    exp = F.regexp_extract(java, r"E(-?[0-9]+)$", 1).cast("int")
-    sci = F.concat(mant, F.lit("e"), F.when(exp < 0, "-").otherwise("+"),
-                   F.lpad(F.abs(exp).cast("string"), 2, "0"))
+
+def sql_type_name(x: str) -> str:
+    """JSON type name used by the raw profiles: objectId, object, array, string, int,
+    double, bool or null; NULL when the value is absent."""
+    k = sql_kind(x)
     return (
-        F.when(d.isNull(), F.lit(None).cast("string"))
-        .when(d == 0, F.lit("0.0"))
-        .when((a >= 1e-4) & (a < 1e16), fixed)
-        .otherwise(sci)
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS string) WHEN {k} = 'VOID' THEN 'null' "
+        f"WHEN {k} = 'STRING' THEN 'string' WHEN {k} = 'BIGINT' THEN 'int' "
+        f"WHEN {k} IN ('DECIMAL', 'DOUBLE', 'FLOAT') THEN 'double' WHEN {k} = 'BOOLEAN' THEN 'bool' "
+        f"WHEN {k} = 'ARRAY' THEN 'array' "
+        f"WHEN {k} = 'OBJECT' THEN CASE WHEN try_variant_get({x}, {quote(OID_PATH)}) IS NOT NULL "
+        f"THEN 'objectId' ELSE 'object' END ELSE lower({k}) END"
     )
 
 
-def _rare(render, value: Column) -> Column:
-    """Evaluate ``render(value)`` through a one-element ``transform``.
+def sql_object_id(x: str) -> str:
+    """Text of a document id: the ``$oid`` of an object id, else the value as text."""
+    return f"coalesce(try_variant_get({x}, {quote(OID_PATH)}, 'string'), {sql_text(x)})"
 
-    The lambda body is interpreted instead of compiled, which keeps the generated
-    code of wide projections small; it is used only for values that are rarely of
-    that type, so the per-row cost stays low.
-    """
-    return F.element_at(F.transform(F.array(value), render), 1)
 
+# Column forms over named columns.
 
-def to_text(v: Column) -> Column:
-    """Render a variant value as export text; SQL NULL only when the key is absent."""
-    k = kind(v)
-    plain = F.variant_get(v, "$", "string")
-    whole_decimal = (k == "DECIMAL") & ~plain.contains(".")
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(k.isin("STRING", "BIGINT"), plain)
-        .when(k == "VOID", "")
-        .when(k == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), "True").otherwise("False"))
-        .when(k.isin("DECIMAL", "DOUBLE", "FLOAT"),
-              F.when(whole_decimal, F.concat(plain, F.lit(".0")))
-              .otherwise(_rare(python_float_text, F.variant_get(v, "$", "double"))))
-        .otherwise(F.to_json(v))
-    )
+def field(v: str, name: str) -> Column:
+    return F.expr(sql_field(ident(v), name))
 
 
-def to_text_or_empty(v: Column) -> Column:
-    """Like :func:`to_text`, with an absent value written as ``''``."""
-    return F.coalesce(to_text(v), F.lit(""))
+def kind(v: str) -> Column:
+    return F.expr(sql_kind(ident(v)))
 
 
-def object_id(v: Column) -> Column:
-    """Text of a document id: the ``$oid`` of an object id, else the value as text."""
-    return F.coalesce(F.try_variant_get(v, "$['$oid']", "string"), to_text(v))
+def to_text(v: str) -> Column:
+    return F.expr(sql_text(ident(v)))
+
+
+def type_name(v: str) -> Column:
+    return F.expr(sql_type_name(ident(v)))

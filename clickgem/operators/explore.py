@@ -12,15 +12,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgem.functions.options import labelled_items
-from clickgem.functions.values import field, to_text, type_name, with_parsed
-from clickgem.functions.values import object_id
-from clickgem.sources.raw_events import RESTORED_EVENTS_SQL, classify_docs, kept_rank
+from clickgem.functions.options import sql_labelled_items
+from clickgem.functions.values import fresh, ident, sql_field, sql_text, sql_type_name, with_parsed
+from clickgem.sources.raw_events import RESTORED_EVENTS_SQL, classify_docs, event_id_column, kept_rank
 
 
-def _project(raw: DataFrame, columns: Callable[[Column, Column], list[Column]]) -> DataFrame:
+def _project(raw: DataFrame, columns: Callable[[str, str], list[Column]]) -> DataFrame:
     """Apply a per-document projection to a stored raw table (event_id, ..., doc)."""
-    return with_parsed(raw.select("event_id", "doc")).select("event_id", *columns(F.col("_v"), F.col("doc")))
+    return with_parsed(raw.select("event_id", "doc")).select("event_id", *columns("_v", "doc"))
 
 
 def count_documents(raw: DataFrame) -> DataFrame:
@@ -40,16 +39,16 @@ def sample_document_of(docs: DataFrame) -> DataFrame:
     restore keeps for the lowest id; ``orderBy().limit(1)`` plans a top-1 per task.
     """
     parsed = classify_docs(docs).filter(F.col("reject_reason").isNull())
-    keyed = parsed.select(object_id(field(F.col("v"), "_id")).alias("event_id"),
-                          kept_rank(F.col("doc")).alias("_rank"), "doc")
+    keyed = parsed.select(event_id_column("v").alias("event_id"), kept_rank(F.col("doc")).alias("_rank"), "doc")
     return keyed.orderBy("event_id", "_rank").limit(1).select("event_id", "doc")
 
 
-def field_entries(v: Column, doc: Column) -> list[Column]:
+def field_entries(v: str, doc: str) -> list[Column]:
     """Per document: its top-level keys with the JSON type name of each value."""
-    return [F.transform(F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")),
-                        lambda e: F.struct(e["key"].alias("field"), type_name(e["value"]).alias("type"))
-                        ).alias("entries")]
+    e = fresh("e")
+    entries = f"map_entries(try_variant_get({ident(v)}, '$', 'map<string,variant>'))"
+    return [F.expr(f"transform({entries}, {e} -> named_struct('field', {e}.key, 'type', "
+                   f"{sql_type_name(e + '.value')}))").alias("entries")]
 
 
 def field_profile_of(entries: DataFrame) -> DataFrame:
@@ -72,10 +71,11 @@ def field_profile(raw: DataFrame) -> DataFrame:
     return field_profile_of(_project(raw, field_entries))
 
 
-def time_stamp_seconds(v: Column, doc: Column) -> list[Column]:
+def time_stamp_seconds(v: str, doc: str) -> list[Column]:
     """Per document: ``time_stamp`` as seconds when it is a JSON number."""
-    ts = field(v, "time_stamp")
-    return [F.when(type_name(ts).isin("int", "double"), F.try_variant_get(ts, "$", "double")).alias("t")]
+    ts = sql_field(ident(v), "time_stamp")
+    return [F.expr(f"CASE WHEN {sql_type_name(ts)} IN ('int', 'double') "
+                   f"THEN try_variant_get({ts}, '$', 'double') END").alias("t")]
 
 
 def time_range_of(stamps: DataFrame) -> DataFrame:
@@ -96,9 +96,9 @@ def event_distribution(raw: DataFrame) -> DataFrame:
     )
 
 
-def option_shape(v: Column, doc: Column) -> list[Column]:
+def option_shape(v: str, doc: str) -> list[Column]:
     """Per document: the JSON type name of ``option``, ``missing`` when absent."""
-    return [F.coalesce(type_name(field(v, "option")), F.lit("missing")).alias("shape")]
+    return [F.expr(f"coalesce({sql_type_name(sql_field(ident(v), 'option'))}, 'missing')").alias("shape")]
 
 
 def option_shape_distribution_of(shapes: DataFrame) -> DataFrame:
@@ -111,16 +111,14 @@ def option_shape_distribution(raw: DataFrame) -> DataFrame:
     return option_shape_distribution_of(_project(raw, option_shape))
 
 
-def option_labels(v: Column, doc: Column) -> list[Column]:
+def option_labels(v: str, doc: str) -> list[Column]:
     """Per document: the labels of the items the raw exploration counts (NULL for items
     without a label, with a null label, or that are not objects)."""
-    items = labelled_items(field(v, "option"))
-
-    def label(item: Column) -> Column:
-        lab = field(item, "option_label")
-        return F.when(F.is_variant_null(lab), F.lit(None).cast("string")).otherwise(to_text(lab))
-
-    return [F.transform(items, label).alias("labels")]
+    items = sql_labelled_items(sql_field(ident(v), "option"))
+    it = fresh("it")
+    lab = sql_field(it, "option_label")
+    label = f"CASE WHEN is_variant_null({lab}) THEN CAST(NULL AS string) ELSE {sql_text(lab)} END"
+    return [F.expr(f"transform({items}, {it} -> {label})").alias("labels")]
 
 
 def option_label_distribution_of(labels: DataFrame) -> DataFrame:

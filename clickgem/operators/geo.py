@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickgem.functions.ipv4 import ipv4_number
-from clickgem.functions.values import field, to_text, with_parsed
+from clickgem.functions.values import ident, sql_field, sql_text, with_parsed
 from clickgem.sources.raw_events import RESTORED_EVENTS_SQL
 from clickgem.sources.tables import broadcast_if_small
 
@@ -21,10 +21,10 @@ LOCATION_ATTRS = ("country_code", "country_name", "region", "city")
 BUCKET_BITS = 16
 
 
-def ip_text(v: Column, doc: Column) -> list[Column]:
+def ip_text(v: str, doc: str) -> list[Column]:
     """Per document: its ``ip`` as exact text; NULL when absent or null; other JSON as text."""
-    ip = field(v, "ip")
-    return [F.when(F.is_variant_null(ip), F.lit(None).cast("string")).otherwise(to_text(ip)).alias("ip")]
+    ip = sql_field(ident(v), "ip")
+    return [F.expr(f"CASE WHEN is_variant_null({ip}) THEN CAST(NULL AS string) ELSE {sql_text(ip)} END").alias("ip")]
 
 
 def unique_ips_of(ips: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def unique_ips_of(ips: DataFrame) -> DataFrame:
 def unique_ips(raw: DataFrame) -> DataFrame:
     """Distinct raw ``ip`` values as exact text; documents lacking a non-null ip give one NULL row."""
     parsed = with_parsed(raw.select("doc"))
-    return unique_ips_of(parsed.select(*ip_text(F.col("_v"), F.col("doc"))))
+    return unique_ips_of(parsed.select(*ip_text("_v", "doc")))
 
 
 def valid_ips(ips: DataFrame) -> DataFrame:

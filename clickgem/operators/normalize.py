@@ -1,90 +1,99 @@
 """Normalisation of raw event documents into the fixed 32-field summary record.
 
 Each document is parsed once into a VARIANT; every output column is a JVM
-expression over it, so the job is a single narrow ``select`` with no Python in the
-hot path and no shuffle.
+expression over it (built as SQL text, parsed once), so the job is a single narrow
+``select`` with no Python in the hot path and no shuffle.
+
+Projection builders take the *names* of the variant column and of the JSON text
+column, so they can run over a stored raw table or inside the restore's parse.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgem.functions.options import options
-from clickgem.functions.values import as_array, field, kind, object_id, to_text, with_parsed
-from clickgem.schemas import CART_LINE_FIELDS, CART_TYPE, SUMMARY_TEXT_FIELDS
+from clickgem.functions.options import sql_options
+from clickgem.functions.values import (
+    fresh, ident, sql_field, sql_is_object, sql_kind, sql_object_id, sql_text, with_parsed,
+)
+from clickgem.schemas import CART_LINE_FIELDS, SUMMARY_TEXT_FIELDS
 
 # Keys that are not rendered as plain top-level scalars.
 STRUCTURED_KEYS = ("_id", "option", "cart_products")
+CART_DDL = ("array<struct<product_id:string,amount:string,currency:string,price:string,"
+            "option:array<struct<option_label:string,option_id:string,value_label:string,value_id:string>>>>")
 
 
 def _with_variant(raw: DataFrame) -> DataFrame:
     return with_parsed(raw, "doc", "_v")
 
 
-def option_entries(v: Column, doc: Column) -> Column:
+def sql_option_entries(v: str, doc: str) -> str:
     """Normalised entries of the document's top-level ``option``."""
-    return options(field(v, "option"), lambda: F.get_json_object(doc, "$.option"))
+    return sql_options(sql_field(v, "option"), f"get_json_object({doc}, '$.option')")
 
 
-def _cart_line(line: Column, line_text: Callable[[], Column]) -> Column:
-    return F.struct(
-        *[to_text(field(line, n)).alias(n) for n in CART_LINE_FIELDS],
-        options(field(line, "option"), lambda: F.get_json_object(line_text(), "$.option")).alias("option"),
-    )
+def _sql_cart_line(line: str, line_text: str) -> str:
+    fields = ", ".join(f"'{n}', {sql_text(sql_field(line, n))}" for n in CART_LINE_FIELDS)
+    opt = sql_options(sql_field(line, "option"), f"get_json_object({line_text}, '$.option')")
+    return f"named_struct({fields}, 'option', {opt})"
 
 
-def cart_lines(v: Column, doc: Column) -> Column:
+def sql_cart_lines(v: str, doc: str) -> str:
     """The document's cart as an array of text lines, each with normalised options.
 
     Absent or null -> []; an object -> a one-line cart; an array -> one line per
     object element, in order. Non-object elements carry no line. The cart's JSON
     text is only read for line options whose key order is needed.
     """
-    cart = field(v, "cart_products")
-    k = kind(cart)
-    cart_text = F.get_json_object(doc, "$.cart_products")
-
-    def line_of_array(line: Column, i: Column) -> Column:
-        text = lambda: F.element_at(F.from_json(cart_text, "array<string>"), i + 1)
-        return F.when(kind(line) == "OBJECT", _cart_line(line, text))
-
+    cart = sql_field(v, "cart_products")
+    cart_text = f"get_json_object({doc}, '$.cart_products')"
+    ln, j, x = fresh("ln"), fresh("j"), fresh("x")
+    line_text = f"element_at(from_json({cart_text}, 'array<string>'), {j} + 1)"
+    lines = (f"transform(try_variant_get({cart}, '$', 'array<variant>'), ({ln}, {j}) -> "
+             f"CASE WHEN {sql_is_object(ln)} THEN {_sql_cart_line(ln, line_text)} END)")
+    k = sql_kind(cart)
     return (
-        F.when(k == "OBJECT", F.array(_cart_line(cart, lambda: cart_text)))
-        .when(k == "ARRAY", F.filter(F.transform(as_array(cart), line_of_array), lambda line: line.isNotNull()))
-        .otherwise(F.array().cast(CART_TYPE))
-        .cast(CART_TYPE)
+        f"CAST(CASE WHEN {k} = 'OBJECT' THEN array({_sql_cart_line(cart, cart_text)}) "
+        f"WHEN {k} = 'ARRAY' THEN filter({lines}, {x} -> {x} IS NOT NULL) "
+        f"ELSE CAST(array() AS {CART_DDL}) END AS {CART_DDL})"
     )
 
 
-def summary_columns(v: Column, doc: Column) -> list[Column]:
-    """The 32 summary columns as expressions over a parsed document."""
-    cols = []
-    for name in SUMMARY_TEXT_FIELDS:
-        if name == "_id":
-            cols.append(object_id(field(v, "_id")).alias("_id"))
-        else:
-            cols.append(to_text(field(v, name)).alias(name))
-    cols.append(option_entries(v, doc).alias("option"))
-    cols.append(cart_lines(v, doc).alias("cart_products"))
+def summary_columns(v: str, doc: str) -> list[Column]:
+    """The 32 summary columns over variant column ``v`` and text column ``doc``."""
+    vq, dq = ident(v), ident(doc)
+    cols = [F.expr(sql_object_id(sql_field(vq, "_id"))).alias("_id")]
+    cols += [F.expr(sql_text(sql_field(vq, n))).alias(n) for n in SUMMARY_TEXT_FIELDS[1:]]
+    cols.append(F.expr(sql_option_entries(vq, dq)).alias("option"))
+    cols.append(F.expr(sql_cart_lines(vq, dq)).alias("cart_products"))
     return cols
 
 
-def normalize_events(raw: DataFrame) -> DataFrame:
-    """Raw documents (``doc`` column) to summary records, one row per document."""
-    parsed = _with_variant(raw)
-    return parsed.select(*summary_columns(F.col("_v"), F.col("doc")))
+def option_entries(v: str, doc: str) -> list[Column]:
+    return [F.expr(sql_option_entries(ident(v), ident(doc))).alias("option")]
 
 
-def rendered_values(v: Column, doc: Column) -> list[Column]:
+def cart_lines(v: str, doc: str) -> list[Column]:
+    return [F.expr(sql_cart_lines(ident(v), ident(doc))).alias("cart_products")]
+
+
+def rendered_values(v: str, doc: str) -> list[Column]:
     """Per document: its top-level keys (except _id, option, cart_products) with their
     values rendered as export text."""
-    entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
-    kept = F.filter(entries, lambda e: ~e["key"].isin(*STRUCTURED_KEYS))
-    return [F.transform(kept, lambda e: F.struct(e["key"].alias("field"), to_text(e["value"]).alias("value"))
-                        ).alias("values")]
+    e = fresh("e")
+    skip = ", ".join(f"'{k}'" for k in STRUCTURED_KEYS)
+    entries = f"map_entries(try_variant_get({ident(v)}, '$', 'map<string,variant>'))"
+    kept = f"filter({entries}, {e} -> NOT {e}.key IN ({skip}))"
+    e2 = fresh("e")
+    return [F.expr(f"transform({kept}, {e2} -> named_struct('field', {e2}.key, 'value', "
+                   f"{sql_text(e2 + '.value')}))").alias("values")]
+
+
+def normalize_events(raw: DataFrame) -> DataFrame:
+    """Raw documents (``doc`` column) to summary records, one row per document."""
+    return _with_variant(raw).select(*summary_columns("_v", "doc"))
 
 
 def stringify_values_of(rendered: DataFrame) -> DataFrame:
@@ -94,17 +103,14 @@ def stringify_values_of(rendered: DataFrame) -> DataFrame:
 def stringify_values(raw: DataFrame) -> DataFrame:
     """One row per document and present top-level key (except _id, option, cart_products),
     with the value rendered as export text."""
-    parsed = _with_variant(raw)
-    return stringify_values_of(parsed.select("event_id", *rendered_values(F.col("_v"), F.col("doc"))))
+    return stringify_values_of(_with_variant(raw).select("event_id", *rendered_values("_v", "doc")))
 
 
 def normalize_options(raw: DataFrame) -> DataFrame:
     """``event_id`` and the normalised option entries of every document."""
-    parsed = _with_variant(raw)
-    return parsed.select("event_id", option_entries(F.col("_v"), F.col("doc")).alias("option"))
+    return _with_variant(raw).select("event_id", *option_entries("_v", "doc"))
 
 
 def normalize_cart(raw: DataFrame) -> DataFrame:
     """``event_id`` and the normalised cart lines of every document."""
-    parsed = _with_variant(raw)
-    return parsed.select("event_id", cart_lines(F.col("_v"), F.col("doc")).alias("cart_products"))
+    return _with_variant(raw).select("event_id", *cart_lines("_v", "doc"))

@@ -37,11 +37,11 @@ def stringify_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_options(spark: SparkSession, root: str) -> DataFrame:
-    return _projected(spark, root, lambda v, doc: [normalize.option_entries(v, doc).alias("option")])
+    return _projected(spark, root, normalize.option_entries)
 
 
 def normalize_cart(spark: SparkSession, root: str) -> DataFrame:
-    return _projected(spark, root, lambda v, doc: [normalize.cart_lines(v, doc).alias("cart_products")])
+    return _projected(spark, root, normalize.cart_lines)
 
 
 def sample_document(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgem.functions.values import field, kind, object_id, with_parsed
+from clickgem.functions.values import ident, sql_field, sql_kind, sql_object_id, with_parsed
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -22,28 +22,31 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "doc")
 
 
-def _reject_reason(v: Column, doc: Column) -> Column:
-    return (
-        F.when(F.trim(F.coalesce(doc, F.lit(""))) == "", "empty")
-        .when(v.isNull(), "invalid_json")
-        .when(kind(v) != "OBJECT", "not_an_object")
-        .when(field(v, "_id").isNull(), "missing_id")
-    )
+def _reject_reason(v: str, doc: str) -> Column:
+    return F.expr(
+        f"CASE WHEN trim(coalesce({doc}, '')) = '' THEN 'empty' "
+        f"WHEN {v} IS NULL THEN 'invalid_json' "
+        f"WHEN {sql_kind(v)} <> 'OBJECT' THEN 'not_an_object' "
+        f"WHEN {sql_field(v, '_id')} IS NULL THEN 'missing_id' END")
+
+
+def event_id_column(v: str) -> Column:
+    """Event id of a parsed document: the ``$oid`` of ``_id``, else ``_id`` as text."""
+    return F.expr(sql_object_id(sql_field(ident(v), "_id")))
 
 
 def classify_docs(docs: DataFrame) -> DataFrame:
     """Parse each doc once and add ``v`` (variant) and ``reject_reason`` (NULL when readable)."""
     parsed = with_parsed(docs.select("doc"), "doc", "v")
-    return parsed.withColumn("reject_reason", _reject_reason(F.col("v"), F.col("doc")))
+    return parsed.withColumn("reject_reason", _reject_reason("v", "doc"))
 
 
 def keyed_events(parsed: DataFrame) -> DataFrame:
     """Readable documents with their event id, integer time stamp and string collection."""
-    v = F.col("v")
     return parsed.filter(F.col("reject_reason").isNull()).select(
-        object_id(field(v, "_id")).alias("event_id"),
-        time_stamp_column(v).alias("time_stamp"),
-        collection_column(v).alias("collection"),
+        event_id_column("v").alias("event_id"),
+        time_stamp_column("v").alias("time_stamp"),
+        collection_column("v").alias("collection"),
         F.col("doc"),
     )
 
@@ -76,8 +79,10 @@ def restore_raw_events(docs: DataFrame) -> Restored:
     return Restored(events=events, quarantine=quarantine)
 
 
-def restore_projected(docs: DataFrame, project: Callable[[Column, Column], list[Column]]) -> DataFrame:
-    """Restored events reduced to ``event_id`` and the columns ``project(v, doc)`` returns.
+def restore_projected(docs: DataFrame, project: Callable[[str, str], list[Column]]) -> DataFrame:
+    """Restored events reduced to ``event_id`` and the columns ``project("v", "doc")`` returns.
+
+    ``project`` receives the names of the parsed variant column and of the text column.
 
     The projections are computed from each parsed document before the dedupe
     shuffle, so only the event id, a 16-byte digest and the projected values move
@@ -86,9 +91,8 @@ def restore_projected(docs: DataFrame, project: Callable[[Column, Column], list[
     restored table.
     """
     parsed = classify_docs(docs).filter(F.col("reject_reason").isNull())
-    v, doc = F.col("v"), F.col("doc")
-    rows = parsed.select(object_id(field(v, "_id")).alias("event_id"), kept_rank(doc).alias("_rank"),
-                         *project(v, doc))
+    rows = parsed.select(event_id_column("v").alias("event_id"), kept_rank(F.col("doc")).alias("_rank"),
+                         *project("v", "doc"))
     names = [c for c in rows.columns if c not in ("event_id", "_rank")]
     if not names:
         return rows.select("event_id").distinct()
@@ -96,16 +100,16 @@ def restore_projected(docs: DataFrame, project: Callable[[Column, Column], list[
     return rows.groupBy("event_id").agg(kept).select("event_id", *[F.col(f"_p.{n}").alias(n) for n in names])
 
 
-def time_stamp_column(v: Column) -> Column:
+def time_stamp_column(v: str) -> Column:
     """``time_stamp`` when it is a JSON integer, else NULL."""
-    ts = field(v, "time_stamp")
-    return F.when(kind(ts) == "BIGINT", F.variant_get(ts, "$", "bigint"))
+    ts = sql_field(ident(v), "time_stamp")
+    return F.expr(f"CASE WHEN {sql_kind(ts)} = 'BIGINT' THEN variant_get({ts}, '$', 'bigint') END")
 
 
-def collection_column(v: Column) -> Column:
+def collection_column(v: str) -> Column:
     """``collection`` when it is a JSON string, else NULL."""
-    coll = field(v, "collection")
-    return F.when(kind(coll) == "STRING", F.variant_get(coll, "$", "string"))
+    coll = sql_field(ident(v), "collection")
+    return F.expr(f"CASE WHEN {sql_kind(coll)} = 'STRING' THEN variant_get({coll}, '$', 'string') END")
 
 
 def restore_counts(docs: DataFrame) -> DataFrame:
@@ -115,7 +119,7 @@ def restore_counts(docs: DataFrame) -> DataFrame:
     """
     parsed = classify_docs(docs)
     readable = F.col("reject_reason").isNull()
-    event_id = F.when(readable, object_id(field(F.col("v"), "_id")))
+    event_id = F.when(readable, event_id_column("v"))
     return parsed.select(readable.alias("readable"), event_id.alias("event_id")).agg(
         F.count(F.lit(1)).alias("input_lines"),
         F.count_distinct("event_id").alias("restored"),

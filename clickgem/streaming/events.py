@@ -23,7 +23,7 @@ def start_normalize_stream(docs: DataFrame, root: str, trigger_available_now: bo
     parsed = classify_docs(docs)
     bad = parsed.filter(F.col("reject_reason").isNotNull()).select("doc", "reject_reason")
     good = keyed_events(parsed).dropDuplicates(["event_id"])
-    summary = with_parsed(good, "doc", "_v").select(*summary_columns(F.col("_v"), F.col("doc")))
+    summary = with_parsed(good, "doc", "_v").select(*summary_columns("_v", "doc"))
 
     def start(df: DataFrame, name: str):
         w = (df.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoints/{name}")
