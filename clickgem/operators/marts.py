@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickgem.functions.calendar import date_attributes, epoch_text_date
 from clickgem.functions.keys import surrogate_key
+from clickgem.operators.skew import salted_left_join
 from clickgem.operators.staging import CART_LINES_SQL
 from clickgem.sources.tables import broadcast_if_small
 
@@ -107,7 +108,7 @@ def fact_sales_order(staged: DataFrame, cart_usd: DataFrame, customers: DataFram
 
     Each left join multiplies a row by its matches (a customer with two emails doubles
     their rows); NULLs match nothing; a line whose product id is not an integer keeps
-    a NULL product key.
+    a NULL product key. The customer and location joins salt their hot keys.
     """
     checkouts = staged.filter(F.col("collection") == "checkout_success").select(
         "event_id", "order_id", "store_id", "is_paypal", "customer_id", "ip_address", "time_stamp")
@@ -115,10 +116,12 @@ def fact_sales_order(staged: DataFrame, cart_usd: DataFrame, customers: DataFram
     lines = cart_usd.join(ids, "event_id", "left_semi").select(
         "event_id", F.col("product_id").alias("line_product_id"), "price_usd", "amount")
     f = checkouts.join(lines, "event_id", "left")
-    f = f.join(customers.select("customer_id", "customer_key"), "customer_id", "left")
+    # The guest id carries a large share of checkouts and fans out over its emails.
+    f = salted_left_join(f, customers.select("customer_id", "customer_key"), "customer_id")
     day = broadcast_if_small(dates.select(F.col("full_date").alias("_d"), "date_key"))
     f = f.withColumn("_d", epoch_text_date(F.col("time_stamp"))).join(day, "_d", "left")
-    f = f.join(locations.select("ip_address", "location_key"), "ip_address", "left")
+    # A shared NAT address carries a large share of events.
+    f = salted_left_join(f, locations.select("ip_address", "location_key"), "ip_address")
     prod = broadcast_if_small(products.select(F.col("product_id").alias("_pid"), "product_key"))
     f = f.withColumn("_line_pid", F.when(F.col("line_product_id").rlike(r"^-?[0-9]+\z"),
                                          F.col("line_product_id").try_cast("bigint")))
