@@ -9,6 +9,8 @@ log makes each batch's output appear exactly once, also after a restart.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,32 @@ from clickgem.operators.normalize import summary_columns
 from clickgem.sources.raw_events import classify_docs, keyed_events
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Start queries with the RocksDB state store unless the session already chose one.
+
+    The dedupe state holds one entry per event id; RocksDB keeps it on local disk
+    instead of the executor heap. The provider is recorded in the checkpoint, so a
+    restarted query keeps it; the session's setting is restored after the start.
+    """
+    previous = spark.conf.get(STATE_PROVIDER_CONF, None)
+    default = previous is None or previous.endswith("HDFSBackedStateStoreProvider")
+    if default:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if default:
+            if previous is None:
+                spark.conf.unset(STATE_PROVIDER_CONF)
+            else:
+                spark.conf.set(STATE_PROVIDER_CONF, previous)
+
+
 def start_normalize_stream(docs: DataFrame, root: str, trigger_available_now: bool = True):
     """Start both queries over a streaming DataFrame of ``doc`` lines; returns them."""
     root = root.rstrip("/")
@@ -31,7 +59,8 @@ def start_normalize_stream(docs: DataFrame, root: str, trigger_available_now: bo
         w = w.trigger(availableNow=True) if trigger_available_now else w
         return w.start()
 
-    return start(summary, "summary"), start(bad, "quarantine")
+    with rocksdb_state(docs.sparkSession):
+        return start(summary, "summary"), start(bad, "quarantine")
 
 
 def run_normalize_stream(docs: DataFrame, root: str) -> None:
