@@ -130,3 +130,18 @@ locations AS (SELECT json_extract_string(line, '$.ip') AS ip,
 SELECT count(*) AS total_rows, count(DISTINCT ip) AS distinct_ips, count(DISTINCT country_code) AS distinct_countries,
        count(*) FILTER (WHERE country_code IS NULL) AS null_country
 FROM locations"""
+
+READ_LANDED_LOCATIONS_SQL = f"""WITH {LOADED_LINES_SQL}
+SELECT json_extract_string(line, '$.ip') AS ip, json_extract_string(line, '$.country_code') AS country_code,
+       json_extract_string(line, '$.country_name') AS country_name, json_extract_string(line, '$.region') AS region,
+       json_extract_string(line, '$.city') AS city
+FROM location_lines"""
+
+PRODUCT_PROFILE_SQL = f"""WITH {LOADED_LINES_SQL},
+products AS (SELECT json_extract_string(line, '$.product_id') AS product_id,
+                    json_extract_string(line, '$.product_name') AS product_name,
+                    json_extract_string(line, '$.category_name') AS category_name FROM product_lines)
+SELECT count(*) AS total_rows, count(DISTINCT product_id) AS distinct_products,
+       count(DISTINCT category_name) AS distinct_categories,
+       count(*) FILTER (WHERE product_name IS NULL OR product_name = '') AS missing_name
+FROM products"""

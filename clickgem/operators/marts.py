@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickgem.functions.calendar import date_attributes, epoch_text_date
 from clickgem.functions.keys import surrogate_key
 from clickgem.operators.skew import salted_left_join
-from clickgem.operators.staging import CART_LINES_SQL
+from clickgem.operators.staging import CART_LINES_SQL, STG_OPTIONS_SQL_CTE
 from clickgem.sources.tables import broadcast_if_small
 
 FACT_COLUMNS = ("event_id", "order_id", "product_id", "store_id", "is_paypal", "price_usd",
@@ -226,3 +226,8 @@ SELECT {DATE_ATTRIBUTES_SQL} FROM days"""
 
 FACT_SALES_ORDER_SQL = f"""WITH {STAR_SQL}
 SELECT * FROM fact_sales_order"""
+
+DIM_OPTIONS_SQL = f"""WITH {STG_OPTIONS_SQL_CTE}
+SELECT md5(concat_ws('-', coalesce(option_id, {NULL_KEY_SQL}), coalesce(value_id, {NULL_KEY_SQL}))) AS option_key,
+       option_id, option_label, value_id, value_label
+FROM (SELECT DISTINCT option_id, option_label, value_id, value_label FROM stg_options)"""

@@ -132,3 +132,24 @@ SELECT * FROM parse_prices"""
 
 CART_PRICES_USD_SQL = f"""WITH {CART_LINES_SQL}
 SELECT * FROM cart_prices_usd"""
+
+STG_LOCATIONS_SQL = f"""WITH {LOADED_LINES_SQL}
+SELECT json_extract_string(line, '$.ip') AS ip_address, json_extract_string(line, '$.country_code') AS country_code,
+       json_extract_string(line, '$.country_name') AS country_name, json_extract_string(line, '$.region') AS region_name,
+       json_extract_string(line, '$.city') AS city_name
+FROM location_lines"""
+
+STG_OPTIONS_SQL_CTE = f"""{LOADED_LINES_SQL},
+option_items AS (
+    SELECT json_extract_string(line, '$._id') AS event_id, unnest(json_extract(line, '$.option[*]')) AS o
+    FROM summary_lines
+),
+stg_options AS (
+    SELECT event_id, json_extract_string(o, '$.option_id') AS option_id,
+           json_extract_string(o, '$.option_label') AS option_label,
+           json_extract_string(o, '$.value_id') AS value_id, json_extract_string(o, '$.value_label') AS value_label
+    FROM option_items
+)"""
+
+STG_OPTIONS_SQL = f"""WITH {STG_OPTIONS_SQL_CTE}
+SELECT * FROM stg_options"""

@@ -23,6 +23,12 @@ def oracle_queries() -> dict[str, str]:
         "geolocate_ips": geo.GEOLOCATE_IPS_SQL,
         "geolocate_unique_ips": geo.GEOLOCATE_UNIQUE_IPS_SQL,
         "extract_product_urls": crawl.EXTRACT_PRODUCT_URLS_SQL,
+        "candidate_urls": crawl.CANDIDATE_URLS_SQL,
+        "read_landed_locations": load_profile.READ_LANDED_LOCATIONS_SQL,
+        "product_profile": load_profile.PRODUCT_PROFILE_SQL,
+        "stg_locations": staging.STG_LOCATIONS_SQL,
+        "stg_options": staging.STG_OPTIONS_SQL,
+        "dim_options": marts.DIM_OPTIONS_SQL,
         "route_landing_files": landing.ROUTE_LANDING_FILES_SQL,
         "load_once": landing.LOAD_ONCE_SQL,
         "load_landing_files": landing.LOAD_LANDING_FILES_SQL,
