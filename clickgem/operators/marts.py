@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickgem.functions.calendar import date_attributes, epoch_text_date
 from clickgem.functions.keys import surrogate_key
 from clickgem.operators.skew import salted_left_join
+from clickgem.session import work_root
 from clickgem.operators.staging import CART_LINES_SQL, STG_OPTIONS_SQL_CTE
 from clickgem.sources.tables import broadcast_if_small
 
@@ -115,7 +116,9 @@ def fact_sales_order(staged: DataFrame, cart_usd: DataFrame, customers: DataFram
     ids = checkouts.select("event_id").distinct()
     lines = cart_usd.join(ids, "event_id", "left_semi").select(
         "event_id", F.col("product_id").alias("line_product_id"), "price_usd", "amount")
-    f = checkouts.join(lines, "event_id", "left")
+    # Stored once: the hot-key checks and both salted joins read it.
+    work_root(staged.sparkSession)
+    f = checkouts.join(lines, "event_id", "left").checkpoint()
     # The guest id carries a large share of checkouts and fans out over its emails.
     f = salted_left_join(f, customers.select("customer_id", "customer_key"), "customer_id")
     day = broadcast_if_small(dates.select(F.col("full_date").alias("_d"), "date_key"))
