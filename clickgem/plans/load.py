@@ -50,7 +50,7 @@ def stream_event_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Running event counts per collection over the loader's summary lines, as a stream."""
     out = run_folder(spark, "stream_event_distribution")
     loader = run_loader(spark, root, f"{out}/loader")
-    return landing.running_event_counts(loader.loaded_path, spark, f"{out}/counts")
+    return landing.running_event_counts(loader, spark, f"{out}/counts")
 
 
 def read_landed_events(spark: SparkSession, root: str) -> DataFrame:

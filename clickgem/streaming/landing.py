@@ -183,29 +183,35 @@ def run_landing_stream(notices: DataFrame, contents: DataFrame, root: str) -> La
     return loader
 
 
-def running_event_counts(loaded_root: str, spark: SparkSession, root: str) -> DataFrame:
-    """Running count of loaded events per collection over the loader's summary lines.
-
-    The loaded-lines table is read as a file stream; a stateful aggregation keeps
-    one count per collection, the full table of counts is rewritten each batch, and
-    state and progress survive restarts in the checkpoint.
+def running_event_counts(loader: LandingLoader, spark: SparkSession, root: str) -> DataFrame:
+    """Running count of loaded events per collection, driven by the loader's commits.
+
+    The ledger (one folder per committed loader batch) is read as a file stream, so
+    only committed batches are counted and each exactly once. Each micro-batch counts
+    the summary lines of the batches it names and writes its partial counts into its
+    own ``epoch=`` folder with overwrite, so a replayed micro-batch rewrites the same
+    counts; the running totals are the sum over epochs. Only the committed batch ids
+    of one micro-batch reach the driver.
     """
-    stream = (spark.readStream.schema(LOADED_SCHEMA).option("recursiveFileLookup", "false")
-              .parquet(loaded_root))
-    summary = stream.filter(F.col("table_name") == "summary")
-    coll = F.from_json(F.col("line"), "struct<collection:string>").getField("collection")
-    counts = summary.select(coll.alias("collection")).groupBy("collection").agg(
-        F.count(F.lit(1)).alias("event_count"))
-    out = f"{root.rstrip('/')}/event_counts"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    q = (counts.writeStream.outputMode("complete").foreachBatch(write)
-         .option("checkpointLocation", f"{root.rstrip('/')}/counts_checkpoint")
+    root = root.rstrip("/")
+    ledger = spark.readStream.schema(LEDGER_SCHEMA).parquet(loader.ledger_path)
+    partial_path = f"{root}/partial_counts"
+
+    def count_batches(commits: DataFrame, epoch: int) -> None:
+        ids = [r.batch_id for r in commits.select("batch_id").distinct().collect()]
+        loaded = _read_or_empty(spark, LOADED_SCHEMA, loader.loaded_path)
+        summary = loaded.filter(F.col("batch_id").isin(ids) & (F.col("table_name") == "summary"))
+        coll = F.from_json(F.col("line"), "struct<collection:string>").getField("collection")
+        counts = summary.groupBy(coll.alias("collection")).agg(F.count(F.lit(1)).alias("event_count"))
+        counts.write.mode("overwrite").parquet(f"{partial_path}/epoch={epoch}")
+
+    q = (ledger.writeStream.foreachBatch(count_batches)
+         .option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(out)
+    partial = _read_or_empty(spark, T.StructType([T.StructField("collection", T.StringType()),
+                                                  T.StructField("event_count", T.LongType())]), partial_path)
+    return partial.groupBy("collection").agg(F.sum("event_count").cast("bigint").alias("event_count"))
 
 
 # DuckDB statement of the loaded lines, as reusable CTEs over file_arrivals and landing_lines:

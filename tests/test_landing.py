@@ -108,8 +108,15 @@ def test_running_event_counts(spark, tmp_path):
     notices = str(tmp_path / "notices")
     _write_batches(spark, arrivals, notices, [2, 8])
     loader = landing.run_landing_stream(_stream(spark, notices), lines, str(tmp_path / "out"))
-    counts = landing.running_event_counts(loader.loaded_path, spark, str(tmp_path / "counts"))
+    counts = landing.running_event_counts(loader, spark, str(tmp_path / "counts"))
     assert {r.collection: r.event_count for r in counts.collect()} == {None: 1, "x": 1, "y": 2}
+    # More notices arrive; the loader and the counts pick up only the new commits.
+    arrivals.filter("arrival_id = 2").withColumn("file_name", F.lit(S + "p9.jsonl")).coalesce(1).write.parquet(
+        f"{notices}/batch=500")
+    more = lines.filter(F.col("file_name") == S + "p0.jsonl").withColumn("file_name", F.lit(S + "p9.jsonl"))
+    loader = landing.run_landing_stream(_stream(spark, notices), lines.unionByName(more), str(tmp_path / "out"))
+    counts = landing.running_event_counts(loader, spark, str(tmp_path / "counts"))
+    assert {r.collection: r.event_count for r in counts.collect()} == {None: 1, "x": 2, "y": 3}
 
 
 SUMMARY_LINE = {"_id": "e1", "time_stamp": "1586044800", "collection": "checkout_success", "unknown": "k",
