@@ -34,6 +34,7 @@ def oracle_queries() -> dict[str, str]:
         "load_landing_files": landing.LOAD_LANDING_FILES_SQL,
         "row_counts": load_profile.ROW_COUNTS_SQL,
         "loaded_event_distribution": load_profile.LOADED_EVENT_DISTRIBUTION_SQL,
+        "stream_event_distribution": load_profile.LOADED_EVENT_DISTRIBUTION_SQL,
         "null_profile": load_profile.NULL_PROFILE_SQL,
         "distinct_profile": load_profile.DISTINCT_PROFILE_SQL,
         "location_profile": load_profile.LOCATION_PROFILE_SQL,
