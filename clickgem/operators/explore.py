@@ -175,3 +175,6 @@ SELECT field, list_sort(list_distinct(list(type))) AS types,
        CAST(count(*) FILTER (WHERE type <> 'null') AS BIGINT) AS not_null_count,
        CAST(count(*) FILTER (WHERE type = 'null') AS BIGINT) AS null_count
 FROM typed GROUP BY field ORDER BY field"""
+
+SAMPLE_DOCUMENT_SQL = f"""WITH {RESTORED_EVENTS_SQL}
+SELECT event_id, doc FROM raw_events ORDER BY event_id LIMIT 1"""

@@ -16,6 +16,7 @@ from clickgem.functions.ipv4 import ipv4_number
 from clickgem.functions.values import ident, sql_field, sql_text, with_parsed
 from clickgem.sources.raw_events import RESTORED_EVENTS_SQL
 from clickgem.sources.tables import broadcast_if_small
+from clickgem.streaming.landing import LOADED_LINES_SQL
 
 LOCATION_ATTRS = ("country_code", "country_name", "region", "city")
 BUCKET_BITS = 16
@@ -130,3 +131,21 @@ SELECT q.ip, coalesce(r.country_code, '-') AS country_code, coalesce(r.country_n
        coalesce(r.region, '-') AS region, coalesce(r.city, '-') AS city
 FROM quads q LEFT JOIN ip_ranges r ON q.n BETWEEN r.ip_from AND r.ip_to
 WHERE q.n IS NOT NULL"""
+
+UPSERT_IP_LOCATIONS_SQL = f"""WITH {UNIQUE_IPS_SQL_CTE},
+batch AS (
+    SELECT q.ip, coalesce(r.country_code, '-') AS country_code, coalesce(r.country_name, '-') AS country_name,
+           coalesce(r.region, '-') AS region, coalesce(r.city, '-') AS city
+    FROM quads q LEFT JOIN ip_ranges r ON q.n BETWEEN r.ip_from AND r.ip_to
+    WHERE q.n IS NOT NULL
+),
+{LOADED_LINES_SQL},
+stored AS (
+    SELECT json_extract_string(line, '$.ip') AS ip, json_extract_string(line, '$.country_code') AS country_code,
+           json_extract_string(line, '$.country_name') AS country_name, json_extract_string(line, '$.region') AS region,
+           json_extract_string(line, '$.city') AS city
+    FROM location_lines
+)
+SELECT * FROM batch
+UNION ALL
+SELECT * FROM stored s WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.ip = s.ip)"""

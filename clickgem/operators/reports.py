@@ -90,3 +90,17 @@ per AS (SELECT product_id, coalesce(sum(price_usd), 0.0) AS revenue_usd, count(*
         FROM fact_sales_order WHERE product_id IS NOT NULL GROUP BY product_id)
 SELECT CAST(row_number() OVER (ORDER BY revenue_usd DESC, product_id) AS INTEGER) AS rank, product_id, revenue_usd, fact_lines
 FROM per ORDER BY revenue_usd DESC, product_id LIMIT 10"""
+
+SOURCE_FRESHNESS_SQL = f"""WITH {STAR_SQL},
+latest AS (
+    SELECT CAST(to_timestamp(max(CAST(time_stamp AS BIGINT))) AS TIMESTAMP) AS latest_event_at
+    FROM stg_events WHERE regexp_full_match(time_stamp, '-?[0-9]+')
+),
+as_of AS (SELECT CAST(max(arrived_at) AS TIMESTAMP) AS as_of FROM file_arrivals),
+aged AS (
+    SELECT latest_event_at, (epoch_us(as_of) - epoch_us(latest_event_at)) / 3600000000.0 AS age_hours
+    FROM latest, as_of
+)
+SELECT latest_event_at, age_hours,
+       CASE WHEN age_hours > 72 THEN 'error' WHEN age_hours > 24 THEN 'warn' ELSE 'pass' END AS status
+FROM aged"""

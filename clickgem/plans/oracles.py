@@ -8,11 +8,17 @@ views under their names, and the test suite compares each job with its statement
 from __future__ import annotations
 
 from clickgem.operators import crawl, explore, geo, load_profile, marts, reports, staging
+from clickgem.sources import raw_events
 from clickgem.streaming import landing
 
 
 def oracle_queries() -> dict[str, str]:
     return {
+        "restore_raw_events": raw_events.RESTORE_RAW_EVENTS_SQL,
+        "sample_document": explore.SAMPLE_DOCUMENT_SQL,
+        "product_references": crawl.PRODUCT_REFERENCES_SQL,
+        "upsert_ip_locations": geo.UPSERT_IP_LOCATIONS_SQL,
+        "source_freshness": reports.SOURCE_FRESHNESS_SQL,
         "count_documents": explore.COUNT_DOCUMENTS_SQL,
         "event_distribution": explore.EVENT_DISTRIBUTION_SQL,
         "time_range": explore.TIME_RANGE_SQL,

@@ -146,3 +146,6 @@ raw_events AS (
            doc
     FROM kept
 )"""
+
+RESTORE_RAW_EVENTS_SQL = f"""WITH {RESTORED_EVENTS_SQL}
+SELECT event_id, time_stamp, collection, doc FROM raw_events"""
