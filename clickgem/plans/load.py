@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickgem.operators import load_profile as prof
-from clickgem.plans.inputs import landed_locations, landed_products, landed_summary, loaded, table
+from clickgem.plans.crawl import run_crawl
+from clickgem.plans.ingest import ip_locations
+from clickgem.plans.inputs import landed_locations, landed_products, landed_summary, loaded, raw_events, table
 from clickgem.session import run_folder, use_utc
+from clickgem.sources.tables import materialize
 from clickgem.streaming import landing
 
 
@@ -96,11 +99,6 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     """Source record counts (restored events, geolocated IPs, crawled products) against loaded rows."""
-    from clickgem.plans.crawl import run_crawl
-    from clickgem.plans.inputs import raw_events
-    from clickgem.plans.ingest import ip_locations
-    from clickgem.sources.tables import materialize
-
     out = run_folder(spark, "reconcile_counts")
     events = raw_events(spark, root).agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("summary").alias("table_name"), F.col("n").alias("source_count"))

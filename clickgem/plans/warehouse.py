@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgem.operators import marts, reports, staging
+from clickgem.operators import geo, marts, reports, staging
 from clickgem.plans.ingest import ip_locations
 from clickgem.plans.inputs import Landed, landed_locations, landed_products, landed_summary, table
 from clickgem.session import run_folder
@@ -170,12 +170,10 @@ def upsert_ip_locations(spark: SparkSession, root: str) -> DataFrame:
     The stored table is the landed one; the merged table is written as the next
     version of the table and read back.
     """
-    from clickgem.operators.geo import upsert_ip_locations as merge
-
     out = run_folder(spark, "upsert_ip_locations")
     stored = materialize(landed_locations(spark, root), f"{out}/ip_locations/v1")
     batch = materialize(ip_locations(spark, root), f"{out}/batch")
-    replace_table(merge(stored, batch), f"{out}/ip_locations/v2")
+    replace_table(geo.upsert_ip_locations(stored, batch), f"{out}/ip_locations/v2")
     return spark.read.parquet(f"{out}/ip_locations/v2")
 
 
