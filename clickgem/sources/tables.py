@@ -15,15 +15,25 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the session has cores over all cores.
+# Inputs above this size are never reshuffled to gain parallelism.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def scan_bytes(df: DataFrame) -> int:
+    """Optimizer size estimate of ``df``; for a file scan, the total size of its files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a small input that arrives in fewer splits than the session has cores.
 
     A small file with one row group reads as one task; for CPU-heavy parsing that
-    leaves the other cores idle. Large inputs already have more splits than cores
-    and are returned untouched, so this never adds a shuffle of big data.
+    leaves the other cores idle. Only inputs under ``max_bytes`` are reshuffled;
+    a large input keeps its file splits (on a cluster it has thousands), so this
+    never adds a shuffle of big data.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if scan_bytes(df) < max_bytes and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

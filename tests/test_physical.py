@@ -23,3 +23,13 @@ def test_checkout_filter_prunes_staged_events(spark, sf001, tmp_path):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("PartitionFilters" in s and "checkout_success" in s for s in scans)
     assert all("ReadSchema: struct<event_id:string>" in s for s in scans)
+
+
+def test_spread_only_reshuffles_small_inputs(spark, sf001):
+    from clickgem.sources.tables import scan_bytes, spread
+
+    docs = spark.read.parquet(f"{sf001}/event_docs.parquet")
+    assert 0 < scan_bytes(docs) < 1 << 30
+    assert spread(docs).rdd.getNumPartitions() >= min(docs.rdd.getNumPartitions(),
+                                                       spark.sparkContext.defaultParallelism)
+    assert spread(docs, max_bytes=1) is docs
