@@ -167,14 +167,17 @@ def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
 def upsert_ip_locations(spark: SparkSession, root: str) -> DataFrame:
     """Merge a fresh geolocation batch into the stored ``ip_locations`` table by IP.
 
-    The stored table is the landed one; the merged table is written as the next
-    version of the table and read back.
+    The stored table is the landed one. The merged rows are staged first and the
+    stored table is then rewritten from the staged copy, so the table is updated in
+    place without a job that reads and overwrites the same folder.
     """
     out = run_folder(spark, "upsert_ip_locations")
-    stored = materialize(landed_locations(spark, root), f"{out}/ip_locations/v1")
+    table_path = f"{out}/ip_locations"
+    stored = materialize(landed_locations(spark, root), table_path)
     batch = materialize(ip_locations(spark, root), f"{out}/batch")
-    replace_table(geo.upsert_ip_locations(stored, batch), f"{out}/ip_locations/v2")
-    return spark.read.parquet(f"{out}/ip_locations/v2")
+    merged = materialize(geo.upsert_ip_locations(stored, batch), f"{out}/staged_merge")
+    replace_table(merged, table_path)
+    return spark.read.parquet(table_path)
 
 
 # Models stored as tables; the other staging models are exposed as views over them.
