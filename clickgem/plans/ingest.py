@@ -10,7 +10,7 @@ from clickgem.operators import crawl as crawl_ops
 from clickgem.plans.inputs import table
 from clickgem.schemas import SUMMARY_COLUMNS
 from clickgem.session import run_folder
-from clickgem.sources.raw_events import collection_column, restore_counts, restore_projected
+from clickgem.sources.raw_events import collection_column, restore_projected
 from clickgem.sources.raw_events import restore_raw_events as restore
 from clickgem.sources.tables import replace_table
 
@@ -22,8 +22,14 @@ def restore_raw_events(spark: SparkSession, root: str) -> DataFrame:
     restored = restore(docs)
     replace_table(restored.events, f"{out}/raw_events")
     replace_table(restored.quarantine, f"{out}/quarantine")
-    replace_table(restore_counts(docs), f"{out}/restore_counts")
-    return spark.read.parquet(f"{out}/raw_events")
+    events = spark.read.parquet(f"{out}/raw_events")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    # Counted from the stored tables: no third parse of the dump.
+    lines, kept, bad = docs.count(), events.count(), quarantine.count()
+    counts = spark.createDataFrame([(lines, kept, bad, lines - kept - bad)],
+                                   "input_lines bigint, restored bigint, quarantined bigint, repeats bigint")
+    replace_table(counts, f"{out}/restore_counts")
+    return events
 
 
 def normalize_events(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The end-to-end jobs agree with their operators applied to the stored raw table."""
 
+import glob
+import os
+
 import pytest
 
 from clickgem.operators import explore, geo, normalize
@@ -40,3 +43,16 @@ def test_field_profile_equals_operator(spark, odd, restored):
     a = sorted(tuple(r) for r in ingest.field_profile(spark, odd).collect())
     b = sorted(tuple(r) for r in explore.field_profile(restored).collect())
     assert a == b
+
+
+def test_restore_job_counts_match_the_law(spark, odd):
+    from clickgem.session import local_path, work_root
+    from clickgem.sources.raw_events import restore_counts
+
+    events = ingest.restore_raw_events(spark, odd)
+    runs = glob.glob(local_path(work_root(spark)) + "/restore_raw_events/*/restore_counts")
+    run = max(runs, key=os.path.getmtime)
+    stored = spark.read.parquet(run).first()
+    direct = restore_counts(spark.read.parquet(f"{odd}/event_docs.parquet")).first()
+    assert stored.asDict() == direct.asDict()
+    assert stored.restored == events.count()
