@@ -145,3 +145,25 @@ SELECT count(*) AS total_rows, count(DISTINCT product_id) AS distinct_products,
        count(DISTINCT category_name) AS distinct_categories,
        count(*) FILTER (WHERE product_name IS NULL OR product_name = '') AS missing_name
 FROM products"""
+
+# Landed product lines with the column types inference gives when ids, prices and
+# categories are all numeric text.
+LANDED_PRODUCTS_SQL_CTE = f"""{LOADED_LINES_SQL},
+landed_products AS (
+    SELECT TRY_CAST(json_extract_string(line, '$.product_id') AS BIGINT) AS product_id,
+           json_extract_string(line, '$.product_name') AS product_name, json_extract_string(line, '$.sku') AS sku,
+           json_extract_string(line, '$.attribute_set') AS attribute_set, json_extract_string(line, '$.type_id') AS type_id,
+           TRY_CAST(json_extract_string(line, '$.price') AS DOUBLE) AS price,
+           TRY_CAST(json_extract_string(line, '$.min_price') AS DOUBLE) AS min_price,
+           TRY_CAST(json_extract_string(line, '$.max_price') AS DOUBLE) AS max_price,
+           json_extract_string(line, '$.gold_weight') AS gold_weight,
+           json_extract_string(line, '$.product_type') AS product_type,
+           TRY_CAST(json_extract_string(line, '$.category') AS BIGINT) AS category,
+           json_extract_string(line, '$.category_name') AS category_name,
+           json_extract_string(line, '$.store_code') AS store_code, json_extract_string(line, '$.gender') AS gender,
+           json_extract_string(line, '$.catalog_url') AS catalog_url, json_extract_string(line, '$.source') AS source
+    FROM product_lines
+)"""
+
+READ_LANDED_PRODUCTS_SQL = f"""WITH {LANDED_PRODUCTS_SQL_CTE}
+SELECT * FROM landed_products"""

@@ -16,7 +16,7 @@ from clickgem.functions.calendar import date_attributes, epoch_text_date
 from clickgem.functions.keys import surrogate_key
 from clickgem.operators.skew import salted_left_join
 from clickgem.session import work_root
-from clickgem.operators.staging import CART_LINES_SQL, STG_OPTIONS_SQL_CTE
+from clickgem.operators.staging import CART_LINES_SQL, STG_OPTIONS_SQL_CTE, STG_PRODUCTS_SQL_CTE
 from clickgem.sources.tables import broadcast_if_small
 
 FACT_COLUMNS = ("event_id", "order_id", "product_id", "store_id", "is_paypal", "price_usd",
@@ -234,3 +234,10 @@ DIM_OPTIONS_SQL = f"""WITH {STG_OPTIONS_SQL_CTE}
 SELECT md5(concat_ws('-', coalesce(option_id, {NULL_KEY_SQL}), coalesce(value_id, {NULL_KEY_SQL}))) AS option_key,
        option_id, option_label, value_id, value_label
 FROM (SELECT DISTINCT option_id, option_label, value_id, value_label FROM stg_options)"""
+
+DIM_PRODUCTS_SQL = f"""WITH {STG_PRODUCTS_SQL_CTE}
+SELECT md5(concat_ws('-', coalesce(CAST(product_id AS VARCHAR), {NULL_KEY_SQL}), coalesce(product_name, {NULL_KEY_SQL})))
+           AS product_key,
+       product_id, product_sku, product_name, product_type, attribute_set_name, base_price, min_price, max_price,
+       gold_weight, gender, category_id, category_name, catalog_url
+FROM stg_products"""

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickgem.operators.marts import EVENT_DATE_SQL, STAR_SQL
+from clickgem.operators.marts import EVENT_DATE_SQL, NULL_KEY_SQL, STAR_SQL
+from clickgem.operators.staging import STG_OPTIONS_BODY_SQL
 
 
 def key_checks(df: DataFrame, model: str, column: str) -> DataFrame:
@@ -104,3 +105,24 @@ aged AS (
 SELECT latest_event_at, age_hours,
        CASE WHEN age_hours > 72 THEN 'error' WHEN age_hours > 24 THEN 'warn' ELSE 'pass' END AS status
 FROM aged"""
+
+def _key_check_sql(model: str, column: str) -> str:
+    return (f"SELECT '{model}' AS model, '{column}' AS column_name, 'unique' AS \"check\", "
+            f"CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS failures "
+            f"FROM (SELECT {column}, count(*) AS n FROM {model} WHERE {column} IS NOT NULL GROUP BY {column}) "
+            f"UNION ALL SELECT '{model}', '{column}', 'not_null', "
+            f"CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) FROM {model}")
+
+
+STAR_QUALITY_CHECKS_SQL = f"""WITH {STAR_SQL},
+{STG_OPTIONS_BODY_SQL},
+dim_options AS (
+    SELECT md5(concat_ws('-', coalesce(option_id, {NULL_KEY_SQL}), coalesce(value_id, {NULL_KEY_SQL}))) AS option_key
+    FROM (SELECT DISTINCT option_id, option_label, value_id, value_label FROM stg_options)
+),
+checks AS (
+    {" UNION ALL ".join(_key_check_sql(m, c) for m, c in (
+        ("stg_events", "event_id"), ("dim_customers", "customer_key"), ("dim_devices", "device_key"),
+        ("dim_locations", "location_key"), ("dim_options", "option_key"), ("dim_products", "product_key")))}
+)
+SELECT model, column_name, "check", failures, failures = 0 AS passed FROM checks"""

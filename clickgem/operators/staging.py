@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickgem.functions.prices import parse_price
 from clickgem.sources.tables import broadcast_if_small
+from clickgem.operators.load_profile import LANDED_PRODUCTS_SQL_CTE
 from clickgem.streaming.landing import LOADED_LINES_SQL
 
 STG_EVENT_COLUMNS = (
@@ -139,8 +140,7 @@ SELECT json_extract_string(line, '$.ip') AS ip_address, json_extract_string(line
        json_extract_string(line, '$.city') AS city_name
 FROM location_lines"""
 
-STG_OPTIONS_SQL_CTE = f"""{LOADED_LINES_SQL},
-option_items AS (
+STG_OPTIONS_BODY_SQL = """option_items AS (
     SELECT json_extract_string(line, '$._id') AS event_id, unnest(json_extract(line, '$.option[*]')) AS o
     FROM summary_lines
 ),
@@ -151,5 +151,20 @@ stg_options AS (
     FROM option_items
 )"""
 
+# Staged options over the loaded lines, as CTEs.
+STG_OPTIONS_SQL_CTE = f"""{LOADED_LINES_SQL},
+{STG_OPTIONS_BODY_SQL}"""
+
 STG_OPTIONS_SQL = f"""WITH {STG_OPTIONS_SQL_CTE}
 SELECT * FROM stg_options"""
+
+STG_PRODUCTS_SQL_CTE = f"""{LANDED_PRODUCTS_SQL_CTE},
+stg_products AS (
+    SELECT product_id, product_name, sku AS product_sku, type_id AS product_type_id,
+           attribute_set AS attribute_set_name, price AS base_price, min_price, max_price, gold_weight,
+           product_type, category AS category_id, category_name, store_code, gender, catalog_url
+    FROM landed_products
+)"""
+
+STG_PRODUCTS_SQL = f"""WITH {STG_PRODUCTS_SQL_CTE}
+SELECT * FROM stg_products"""

@@ -34,6 +34,10 @@ def oracle_queries() -> dict[str, str]:
         "product_profile": load_profile.PRODUCT_PROFILE_SQL,
         "stg_locations": staging.STG_LOCATIONS_SQL,
         "stg_options": staging.STG_OPTIONS_SQL,
+        "read_landed_products": load_profile.READ_LANDED_PRODUCTS_SQL,
+        "stg_products": staging.STG_PRODUCTS_SQL,
+        "dim_products": marts.DIM_PRODUCTS_SQL,
+        "star_quality_checks": reports.STAR_QUALITY_CHECKS_SQL,
         "dim_options": marts.DIM_OPTIONS_SQL,
         "route_landing_files": landing.ROUTE_LANDING_FILES_SQL,
         "load_once": landing.LOAD_ONCE_SQL,
