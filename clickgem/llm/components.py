@@ -1,0 +1,41 @@
+"""Connected components of a graph given by its links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickgem.llm.workspace import Workspace
+
+
+def connected_components(links: DataFrame, space: Workspace, name: str) -> DataFrame:
+    """Columns ``node, component`` (the smallest node reachable) for each node of a link.
+
+    ``links`` has two columns of node numbers. Each pass renames every node to its smallest
+    neighbour and drops the links that become loops; the smallest node of a component keeps
+    its name throughout, so it is the one that remains. Passes store their tables, each
+    smaller than the one before, and no node's links are ever gathered in one place.
+    """
+    links = links.toDF("a", "b").where("a <> b")
+    links = space.store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{name}_links_0")
+    renames = []
+    while not links.isEmpty():
+        k = len(renames)
+        both = links.union(links.select("b", "a"))
+        smallest = space.store(
+            both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+            .select("node", F.least("node", "least").alias("name")), f"{name}_names_{k}")
+        renames.append(smallest)
+        links = space.store(
+            links.join(smallest.toDF("a", "a_name"), "a").join(smallest.toDF("b", "b_name"), "b")
+            .where("a_name <> b_name")
+            .select(F.greatest("a_name", "b_name").alias("a"), F.least("a_name", "b_name").alias("b")).distinct(),
+            f"{name}_links_{k + 1}")
+        space.drop(f"{name}_links_{k}")
+    if not renames:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    found = renames[0].select("node", F.col("name").alias("component"))
+    for smallest in renames[1:]:
+        found = found.join(smallest.toDF("component", "next"), "component", "left").select(
+            "node", F.coalesce("next", "component").alias("component"))
+    return found
