@@ -12,8 +12,9 @@ and linked documents form groups.
    their similarity.
 3. Every class proposes the most similar class before it. Proposals are confirmed on the
    sets themselves, and linked classes are joined into components.
-4. All remaining pairs of classes that share a band, lie in different components and may
-   still reach the limit are confirmed in the same way.
+4. Classes of different components that share a band and may still reach the limit meet
+   once more with their texts, and the sets are compared inside the tasks. Only links come
+   out, so a large group of copies makes no more rows than it has members.
 
 A pair right at the limit escapes all bands with probability 5e-6, and falls short of the
 estimate's margin with probability 4e-5. Nothing is capped: a band shared by very many
@@ -106,95 +107,130 @@ def sign(docs: DataFrame) -> DataFrame:
 
 
 def band_members(classes: DataFrame, space: Workspace) -> DataFrame:
-    """Columns ``band, members, id``: the classes in each band value that several share."""
+    """Columns ``band, number, members, id``: the classes in each band value that several share."""
     width = 2 * BAND
-    bands = classes.select("id", F.explode(F.transform(
+    bands = classes.select("id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda i: F.xxhash64(i, F.substring("signature", i * width + 1, F.lit(width))))).alias("band"))
+        lambda i: F.xxhash64(i, F.substring("signature", i * width + 1, F.lit(width))))).alias("number", "band"))
     bands = space.store(bands, "bands")
     shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = space.store(bands.join(shared, "band").select("band", "members", "id"), "members")
+    members = space.store(bands.join(shared, "band").select("band", "number", "members", "id"), "members")
     space.drop("bands")
     return members
 
 
-def _compare(batches: Iterator[pa.RecordBatch], propose: bool) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of classes in each cell, from rows sorted by cell.
-
-    With ``propose`` only the most similar earlier class of each class, else all pairs.
-    """
-
-    def pairs(group: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        cell, ids, sizes, part, side = (group[k] for k in ("cell", "id", "n_shingles", "component", "side"))
-        signatures = group["signature"]
-        best, partner = np.zeros(len(ids)), np.full(len(ids), -1)
-        rows, found = np.arange(len(ids)), []
-        for step in range(1, len(ids)):
-            rows = rows[rows >= step]
-            rows = rows[cell[rows] == cell[rows - step]]
-            if not len(rows):
-                break
-            a, b = rows, rows - step
-            fits = (part[a] != part[b]) & ((side[a] == 0) | (side[a] != side[b]))
-            fits &= np.minimum(sizes[a], sizes[b]) * 100 >= np.maximum(sizes[a], sizes[b]) * SIMILAR_PERCENT
-            a, b = a[fits], b[fits]
-            likely = estimate((signatures[a] == signatures[b]).sum(1) / REGISTERS, sizes[a], sizes[b])
-            close = likely >= SIMILAR_PERCENT / 100 - MARGIN
-            a, b, likely = a[close], b[close], likely[close]
-            if propose:
-                better = likely > best[a]
-                best[a[better]], partner[a[better]] = likely[better], b[better]
-            elif len(a):
-                found.append((ids[a], ids[b], likely))
-                if sum(len(x) for x, _, _ in found) > BLOCK * 10:
-                    yield batch_of(*map(np.concatenate, zip(*found)))
-                    found = []
-        if propose and (partner >= 0).any():
-            a = np.flatnonzero(partner >= 0)
-            found.append((ids[a], ids[partner[a]], best[a]))
-        if found:
-            yield batch_of(*map(np.concatenate, zip(*found)))
-
-    def batch_of(a: np.ndarray, b: np.ndarray, likely: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"a": np.maximum(a, b), "b": np.minimum(a, b), "likely": likely})
-
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of rows sorted by cell, in pieces that end where a cell ends."""
     kept = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        now = {k: batch.column(k).to_numpy() for k in ("cell", "id", "n_shingles", "component", "side")}
-        now["signature"] = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        now = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(batch.schema.names, batch.columns)}
         if kept:
             now = {k: np.concatenate((kept[k], now[k])) for k in now}
-        # The last cell may go on in the next batch.
         done = int(np.searchsorted(now["cell"], now["cell"][-1]))
         if done:
-            yield from pairs({k: v[:done] for k, v in now.items()})
+            yield {k: v[:done] for k, v in now.items()}
         kept = {k: v[done:] for k, v in now.items()}
     if kept:
-        yield from pairs(kept)
+        yield kept
 
 
-def candidate_pairs(members: DataFrame, classes: DataFrame, propose: bool) -> DataFrame:
-    """Pairs ``a, b`` (a > b) of classes in different components worth confirming.
+def likely_pairs(rows: dict[str, np.ndarray], signatures: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row numbers ``a > b`` and estimates of pairs in a cell that may reach the limit.
 
-    ``classes`` has ``id, n_shingles, signature, component``. A band with more than
-    ``BLOCK`` members is cut into blocks, and each pair of blocks is a cell of its own, so
-    no task holds more than two blocks of a band.
+    A pair shows up in the lowest band that it shares, and only if its components differ.
+    """
+    cell, sizes, part, side, number = (rows[k] for k in ("cell", "n_shingles", "component", "side", "number"))
+    bands = signatures.view(np.uint64)
+    a = np.arange(len(cell))
+    for step in range(1, len(cell)):
+        a = a[a >= step]
+        a = a[cell[a] == cell[a - step]]
+        if not len(a):
+            return
+        b = a - step
+        fits = (part[a] != part[b]) & ((side[a] == 0) | (side[a] != side[b]))
+        fits &= np.minimum(sizes[a], sizes[b]) * 100 >= np.maximum(sizes[a], sizes[b]) * SIMILAR_PERCENT
+        x, y = a[fits], b[fits]
+        first = (bands[x] == bands[y]).argmax(1) == number[x]
+        x, y = x[first], y[first]
+        likely = estimate((signatures[x] == signatures[y]).sum(1) / REGISTERS, sizes[x], sizes[y])
+        close = likely >= SIMILAR_PERCENT / 100 - MARGIN
+        if close.any():
+            yield x[close], y[close], likely[close]
+
+
+def _signatures(rows: dict[str, np.ndarray]) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, REGISTERS)
+
+
+def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most similar earlier class of each class in a cell: ``a, b, likely``."""
+    for rows in whole_cells(batches):
+        best, partner = np.zeros(len(rows["id"])), np.full(len(rows["id"]), -1)
+        for a, b, likely in likely_pairs(rows, _signatures(rows)):
+            better = likely > best[a]
+            best[a[better]], partner[a[better]] = likely[better], b[better]
+        a = np.flatnonzero(partner >= 0)
+        yield pa.RecordBatch.from_pydict({"a": rows["id"][a], "b": rows["id"][partner[a]], "likely": best[a]})
+
+
+def still_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of cells that may have a link to another component."""
+    for rows in whole_cells(batches):
+        open_ = np.zeros(len(rows["id"]), bool)
+        for a, b, _ in likely_pairs(rows, _signatures(rows)):
+            open_[a] = open_[b] = True
+        yield pa.RecordBatch.from_pydict({k: rows[k][open_] for k in ("cell", "number", "side", "id", "component")})
+
+
+def link_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between components, found on the full sets; one is enough to join two in a cell."""
+    for rows in whole_cells(batches):
+        sets = [shingles(t.encode()) for t in rows.pop("text")]
+        rows["n_shingles"] = np.array(list(map(len, sets)))
+        joined: dict[tuple[int, int], int] = {}
+        links = []
+
+        def root(x: tuple[int, int]) -> tuple[int, int]:
+            while x in joined:
+                x = joined[x]
+            return x
+
+        for pairs in likely_pairs(rows, np.stack([registers(s) for s in sets])):
+            for a, b in zip(*map(np.ndarray.tolist, pairs[:2])):
+                one, other = (root((int(rows["cell"][i]), int(rows["component"][i]))) for i in (a, b))
+                if one != other and similar(sets[a], sets[b]):
+                    joined[max(one, other)] = min(one, other)
+                    links.append((int(rows["component"][a]), int(rows["component"][b])))
+        yield pa.RecordBatch.from_pydict({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+
+
+def cells(members: DataFrame) -> DataFrame:
+    """Columns ``id, cell, number, side``: where the members of bands are compared.
+
+    A band with more than ``BLOCK`` members is cut into blocks, and each pair of blocks is a
+    cell of its own, so no task holds more than two blocks of a band.
     """
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    cells = (
+    return (
         members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("id", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+        .select("id", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "number",
                 # In a cell of two blocks only pairs across them count.
                 F.signum(F.col("block") - F.col("other")).cast("int").alias("side"))
     )
-    return (
-        cells.join(classes.select("id", "n_shingles", "signature", "component"), "id")
-        .repartition("cell").sortWithinPartitions("cell", "id")
-        .mapInArrow(lambda batches: _compare(batches, propose), "a long, b long, likely double")
-    )
+
+
+def by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("cell").sortWithinPartitions("cell", "id")
+
+
+def similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sets reach the limit."""
+    both = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * both >= SIMILAR_PERCENT * (len(one) + len(other) - both)
 
 
 def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -205,9 +241,7 @@ def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for t, u in zip(texts(batch, "text"), texts(batch, "other")):
             if u != last:
                 last, known = u, shingles(u)
-            own = shingles(t)
-            both = len(np.intersect1d(own, known, assume_unique=True))
-            linked.append(100 * both >= SIMILAR_PERCENT * (len(own) + len(known) - both))
+            linked.append(similar(shingles(t), known))
         return batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return (
@@ -234,18 +268,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     wanted = classes.join(members.select("id").distinct(), "id").select("id", "version")
     sets = space.store(docs.join(wanted, ["id", "version"]).groupBy("id").agg(F.first("text").alias("text")), "sets")
 
-    proposed = candidate_pairs(members, classes, propose=True).groupBy("a").agg(F.max_by("b", F.struct("likely", "b")).alias("b"))
+    compared = cells(members)
+    proposed = (
+        by_cell(compared.join(classes.select("id", "n_shingles", "signature", "component"), "id"))
+        .mapInArrow(propose, "a long, b long, likely double").groupBy("a").agg(F.max_by("b", F.struct("likely", "b")).alias("b"))
+    )
     found = connected_components(confirm(proposed, sets), space, "proposed")
     joined = space.store(
         classes.drop("component").join(found.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id")), "joined")
 
-    parts = joined.select("id", "component")
-    mixed = members.join(parts, "id").groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = candidate_pairs(members.join(mixed, "band", "left_semi"), joined, propose=False).select("a", "b").distinct()
-    bridges = (
-        confirm(rest, sets).join(parts.toDF("a", "a_part"), "a").join(parts.toDF("b", "b_part"), "b").select("a_part", "b_part")
+    mixed = (
+        members.join(joined.select("id", "component"), "id").groupBy("band")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     )
+    rest = cells(members.join(mixed, "band", "left_semi")).join(joined.select("id", "n_shingles", "signature", "component"), "id")
+    rest = by_cell(rest).mapInArrow(still_open, "cell long, number int, side int, id long, component long")
+    bridges = by_cell(rest.join(sets, "id")).mapInArrow(link_in_cells, "a long, b long")
     merged = connected_components(bridges, space, "merged")
     groups = joined.join(merged.toDF("component", "whole"), "component", "left").select(
         "digest", F.coalesce("whole", "component").alias("component_id"))
