@@ -29,7 +29,7 @@ from clickgem.llm.text import CHUNKS, extended, per_batch, slices, texts
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Chunks whose ids a Python worker remembers, and the longest of them in characters.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 LONGEST_REMEMBERED = 40
 
 WIDTH = 256

@@ -98,7 +98,7 @@ def hash_spans(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 CHUNKS = re.compile("(?<=[!-~\u00a1-\u167f])(?= [!-~\u00a1-\u167f])").split
 
 
-def slices(rows: list[bytes], size: int = 4 << 20) -> Iterator[list[bytes]]:
+def slices(rows: list[bytes], size: int = 2 << 20) -> Iterator[list[bytes]]:
     """Consecutive rows in groups of about ``size`` bytes; a longer row is a group of its own."""
     start = held = 0
     for i, row in enumerate(rows):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clickgem.llm.text import CHUNKS, extended, per_batch, slices, texts
 
 # Chunks whose lengths a Python worker remembers, and the longest of them in characters.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 40
 
 
