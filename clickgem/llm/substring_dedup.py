@@ -98,6 +98,8 @@ def repeated_spans(docs: DataFrame, space: Workspace) -> DataFrame:
     """Columns ``key, spans``: the repeated windows of each text as ``first, last`` pairs."""
     found = space.store(find_paths(docs), "paths")
     nodes = found.groupBy("node").agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high")).where("n > 1")
+    # Stored on its own, so that the join below may split a node with very many paths.
+    nodes = space.store(nodes, "nodes")
     shared = space.store(found.join(nodes, "node").select("key", "first", "last", "node", "path", (F.col("low") < F.col("high")).alias("branches")), "shared")
     space.drop("paths")
 
