@@ -77,6 +77,18 @@ def sql_python_float_text(d: str) -> str:
             f"WHEN abs({d}) >= 1e-4 AND abs({d}) < 1e16 THEN {fixed} ELSE {sci} END")
 
 
+def _sql_is_long_integer(x: str) -> str:
+    """Whether ``x`` is an integer beyond 64 bits, which a variant holds as a decimal."""
+    plain = f"variant_get({x}, '$', 'string')"
+    return (f"({sql_kind(x)} = 'DECIMAL' AND NOT contains({plain}, '.') "
+            f"AND try_cast({plain} AS decimal(38, 0)) NOT BETWEEN -9223372036854775808BD AND 9223372036854775807BD)")
+
+
+def sql_json_text(x: str) -> str:
+    """A string's own text; any other value as JSON."""
+    return f"CASE WHEN {sql_kind(x)} = 'STRING' THEN variant_get({x}, '$', 'string') ELSE to_json({x}) END"
+
+
 def sql_text(x: str) -> str:
     """Export text of variant ``x``; SQL NULL only when the value is absent.
 
@@ -93,6 +105,7 @@ def sql_text(x: str) -> str:
         f"WHEN {k} IN ('STRING', 'BIGINT') THEN {plain} "
         f"WHEN {k} = 'VOID' THEN '' "
         f"WHEN {k} = 'BOOLEAN' THEN CASE WHEN variant_get({x}, '$', 'boolean') THEN 'True' ELSE 'False' END "
+        f"WHEN {_sql_is_long_integer(x)} THEN {plain} "
         f"WHEN {k} = 'DECIMAL' AND NOT contains({plain}, '.') THEN concat({plain}, '.0') "
         f"WHEN {k} IN ('DECIMAL', 'DOUBLE', 'FLOAT') THEN {as_float} "
         f"ELSE to_json({x}) END"
@@ -110,7 +123,7 @@ def sql_type_name(x: str) -> str:
     k = sql_kind(x)
     return (
         f"CASE WHEN {x} IS NULL THEN CAST(NULL AS string) WHEN {k} = 'VOID' THEN 'null' "
-        f"WHEN {k} = 'STRING' THEN 'string' WHEN {k} = 'BIGINT' THEN 'int' "
+        f"WHEN {k} = 'STRING' THEN 'string' WHEN {k} = 'BIGINT' OR {_sql_is_long_integer(x)} THEN 'int' "
         f"WHEN {k} IN ('DECIMAL', 'DOUBLE', 'FLOAT') THEN 'double' WHEN {k} = 'BOOLEAN' THEN 'bool' "
         f"WHEN {k} = 'ARRAY' THEN 'array' "
         f"WHEN {k} = 'OBJECT' THEN CASE WHEN try_variant_get({x}, {quote(OID_PATH)}) IS NOT NULL "

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickgem.functions.options import sql_labelled_items
-from clickgem.functions.values import fresh, ident, sql_field, sql_text, sql_type_name, with_parsed
+from clickgem.functions.values import fresh, ident, sql_field, sql_json_text, sql_type_name, with_parsed
 from clickgem.sources.raw_events import RESTORED_EVENTS_SQL, classify_docs, event_id_column, kept_rank
 
 
@@ -117,7 +117,7 @@ def option_labels(v: str, doc: str) -> list[Column]:
     items = sql_labelled_items(sql_field(ident(v), "option"))
     it = fresh("it")
     lab = sql_field(it, "option_label")
-    label = f"CASE WHEN is_variant_null({lab}) THEN CAST(NULL AS string) ELSE {sql_text(lab)} END"
+    label = f"CASE WHEN is_variant_null({lab}) THEN CAST(NULL AS string) ELSE {sql_json_text(lab)} END"
     return [F.expr(f"transform({items}, {it} -> {label})").alias("labels")]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickgem.functions.ipv4 import ipv4_number
-from clickgem.functions.values import ident, sql_field, sql_text, with_parsed
+from clickgem.functions.values import ident, sql_field, sql_json_text, with_parsed
 from clickgem.sources.raw_events import RESTORED_EVENTS_SQL
 from clickgem.sources.tables import broadcast_if_small
 from clickgem.streaming.landing import LOADED_LINES_SQL
@@ -25,7 +25,7 @@ BUCKET_BITS = 16
 def ip_text(v: str, doc: str) -> list[Column]:
     """Per document: its ``ip`` as exact text; NULL when absent or null; other JSON as text."""
     ip = sql_field(ident(v), "ip")
-    return [F.expr(f"CASE WHEN is_variant_null({ip}) THEN CAST(NULL AS string) ELSE {sql_text(ip)} END").alias("ip")]
+    return [F.expr(f"CASE WHEN is_variant_null({ip}) THEN CAST(NULL AS string) ELSE {sql_json_text(ip)} END").alias("ip")]
 
 
 def unique_ips_of(ips: DataFrame) -> DataFrame:

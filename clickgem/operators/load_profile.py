@@ -32,30 +32,20 @@ def distinct_profile(summary: DataFrame) -> DataFrame:
         F.count_distinct("device_id").alias("distinct_devices"))
 
 
-# Relative standard deviation asked of the HyperLogLog++ sketches: a 5% error is
-# four standard deviations.
-APPROX_RSD = 0.0125
-# Estimates below this are recounted exactly; the sketch is approximate even there.
-EXACT_BELOW = 2000
+# Entries of a theta sketch, as a power of two: exact up to that many values, then about 1% off.
+SKETCH_SIZE = 14
 DISTINCT_PROFILE_COLUMNS = (("distinct_stores", "store_id"), ("distinct_collections", "collection"),
                             ("distinct_ips", "ip"), ("distinct_devices", "device_id"))
 
 
-def approx_distinct_profile(summary: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimates of the four distinct counts of :func:`distinct_profile`.
+def approx_distinct_profile(summary: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """Estimates of the four distinct counts of :func:`distinct_profile`, in one pass.
 
-    One pass with fixed-size HyperLogLog++ buffers per task. Columns whose estimate
-    is small are then recounted exactly; they have few values, so their hash
-    aggregation collapses map-side to a few rows per task.
+    Sketches skip empty text, which is a value here, so each value gets a letter before it.
     """
-    spark = summary.sparkSession
-    est = summary.agg(*[F.approx_count_distinct(c, rsd).alias(n) for n, c in DISTINCT_PROFILE_COLUMNS]).first()
-    small = [(n, c) for n, c in DISTINCT_PROFILE_COLUMNS if est[n] < EXACT_BELOW]
-    exact = summary.agg(*[F.count_distinct(c).alias(n) for n, c in small]).first() if small else None
-    values = tuple(float(exact[n]) if exact is not None and n in exact.asDict() else float(est[n])
-                   for n, _ in DISTINCT_PROFILE_COLUMNS)
-    schema = ", ".join(f"{n} double" for n, _ in DISTINCT_PROFILE_COLUMNS)
-    return spark.createDataFrame([values], schema)
+    return summary.agg(*[
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), c), size)).cast("double").alias(n)
+        for n, c in DISTINCT_PROFILE_COLUMNS])
 
 
 def location_profile(locations: DataFrame) -> DataFrame:

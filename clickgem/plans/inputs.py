@@ -9,20 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from clickgem.session import run_folder, use_utc
 from clickgem.sources.landed import read_landed_events, read_landed_inferred
 from clickgem.sources.raw_events import restore_raw_events
-from clickgem.sources.tables import materialize, read_table, spread
+from clickgem.sources.tables import materialize, read_table
 from clickgem.schemas import LOCATION_FIELDS, PRODUCT_FIELDS
 from clickgem.streaming.landing import loaded_lines, table_lines
 
 
-# Inputs whose rows are parsed with heavy per-row work (JSON documents, web pages, JSONL lines).
-PARSED_INPUTS = ("event_docs", "fetch_log", "landing_lines")
-
-
 def table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """A named input table; parsed inputs are spread over all cores when they arrive in fewer splits."""
+    """A named input table."""
     use_utc(spark)
-    df = read_table(spark, root, name, columns)
-    return spread(df) if name in PARSED_INPUTS else df
+    return read_table(spark, root, name, columns)
 
 
 def raw_events(spark: SparkSession, root: str) -> DataFrame:

@@ -21,10 +21,13 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which every
     executor can reach. Only when the session names none (a local run or a test)
-    is a private folder made and registered as the checkpoint folder.
+    is a private folder made and registered as the checkpoint folder; on a cluster every
+    executor would write such a folder to its own disk, so there it is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="clickgem-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest estimated size a side may have to be broadcast to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -15,29 +15,11 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-# Inputs above this size are never reshuffled to gain parallelism.
-SPREAD_MAX_BYTES = 1 << 30
-
-
 def scan_bytes(df: DataFrame) -> int:
     """Optimizer size estimate of ``df``; for a file scan, the total size of its files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spread a small input that arrives in fewer splits than the session has cores.
-
-    A small file with one row group reads as one task; for CPU-heavy parsing that
-    leaves the other cores idle. Only inputs under ``max_bytes`` are reshuffled;
-    a large input keeps its file splits (on a cluster it has thousands), so this
-    never adds a shuffle of big data.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if scan_bytes(df) < max_bytes and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a Parquet table, creating it on first use."""
     w = df.write.mode("append")
@@ -64,12 +46,10 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it below ``max_rows``.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if the optimizer's size estimate is within ``max_bytes``.
 
-    Above the bound the plain DataFrame is returned and the join shuffles (with AQE
-    free to re-plan it); a side that grows with the data is never shipped blindly.
+    No job runs for this. Above the bound the plain DataFrame is returned and the join
+    shuffles, with AQE free to re-plan it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if scan_bytes(df) <= max_bytes else df

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from clickgem.plans.inputs import Landed
-from clickgem.sources.tables import materialize
+from clickgem.sources.tables import broadcast_if_small, materialize
 from clickgem.operators import staging
 
 
@@ -25,11 +25,7 @@ def test_checkout_filter_prunes_staged_events(spark, sf001, tmp_path):
     assert all("ReadSchema: struct<event_id:string>" in s for s in scans)
 
 
-def test_spread_only_reshuffles_small_inputs(spark, sf001):
-    from clickgem.sources.tables import scan_bytes, spread
-
-    docs = spark.read.parquet(f"{sf001}/event_docs.parquet")
-    assert 0 < scan_bytes(docs) < 1 << 30
-    assert spread(docs).rdd.getNumPartitions() >= min(docs.rdd.getNumPartitions(),
-                                                       spark.sparkContext.defaultParallelism)
-    assert spread(docs, max_bytes=1) is docs
+def test_broadcasts_follow_the_estimated_size(spark):
+    rows = spark.range(1000)
+    assert "broadcast" in broadcast_if_small(rows)._jdf.queryExecution().logical().toString()
+    assert broadcast_if_small(rows, max_bytes=10) is rows
