@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgem.llm.text import CHUNKS, extended, per_batch, slices, texts
+from clickgem.llm.text import CHUNKS, extended, per_batch, per_slice, texts
 
 # How a text is cut into pre-tokens: English endings, then words, numbers and symbols with
 # the space before them, then white space.
@@ -176,24 +176,25 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encode(docs: DataFrame, ranks_file: str, text: str = "text", keep: list[str | Column] = ()) -> DataFrame:
+def encode(docs: DataFrame, ranks_file: str, text: str = "text", keep: list[str | Column] = (), decoded: str | None = None) -> DataFrame:
     """Columns ``keep`` of every row, then ``n_tokens`` and ``token_ids``.
 
-    ``token_ids`` holds unsigned 32-bit integers, lowest byte first. The driver reads the
-    rank file and sends the vocabulary to the workers.
+    ``token_ids`` holds unsigned 32-bit integers, lowest byte first. With ``decoded`` a column
+    of that name follows: the bytes that the ids stand for, decoded in the same pass. The
+    driver reads the rank file and sends the vocabulary to the workers.
     """
     model = docs.sparkSession.sparkContext.broadcast(ByteBpe.from_file(ranks_file))
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = []
-        for part in slices(texts(batch, "_text")):
-            ids += model.value.encode([t.decode() for t in part])
-        return pa.RecordBatch.from_arrays(
-            [*batch.columns[:-1], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-            [*batch.schema.names[:-1], "n_tokens", "token_ids"])
-
-    schema = extended(docs.select(*keep).schema, "n_tokens long, token_ids binary")
-    return docs.select(*keep, F.col(text).alias("_text")).mapInArrow(per_batch(convert), schema)
+        ids = model.value.encode([t.decode() for t in texts(batch, "_text")])
+        columns = {"n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "token_ids": pa.array(ids, pa.binary())}
+        if decoded:
+            columns[decoded] = pa.array(map(model.value.decode, ids), pa.binary())
+        return pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns.values()], [*batch.schema.names[:-1], *columns])
+
+    added = "n_tokens long, token_ids binary" + (f", `{decoded}` binary" if decoded else "")
+    schema = extended(docs.select(*keep).schema, added)
+    return docs.select(*keep, F.col(text).alias("_text")).mapInArrow(per_slice(convert, "_text"), schema)
 
 
 def decode(encoded: DataFrame, ranks_file: str, ids: str = "token_ids", output: str = "decoded") -> DataFrame:

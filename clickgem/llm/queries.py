@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickgem.llm.bit_sliced_topk import top_k
-from clickgem.llm.byte_bpe import decode, encode
+from clickgem.llm.byte_bpe import encode
 from clickgem.llm.language_id import identify_language, train_profiles
 from clickgem.llm.lattice_lm import score_documents
 from clickgem.llm.near_dedup import near_duplicates
@@ -65,8 +65,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    coded = decode(encode(read(spark, root, "documents"), ranks, keep=["doc_id"]), ranks)
+    coded = encode(read(spark, root, "documents"), vocabulary("byte_bpe_multi_50k.tiktoken"), keep=["doc_id"], decoded="decoded")
     return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

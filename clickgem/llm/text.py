@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.types import StructType
 
 # Odd 64-bit multipliers (from the golden ratio and the splitmix finaliser).
@@ -98,18 +99,6 @@ def hash_spans(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 CHUNKS = re.compile("(?<=[!-~\u00a1-\u167f])(?= [!-~\u00a1-\u167f])").split
 
 
-def slices(rows: list[bytes], size: int = 2 << 20) -> Iterator[list[bytes]]:
-    """Consecutive rows in groups of about ``size`` bytes; a longer row is a group of its own."""
-    start = held = 0
-    for i, row in enumerate(rows):
-        if i > start and held + len(row) > size:
-            yield rows[start:i]
-            start, held = i, 0
-        held += len(row)
-    if start < len(rows):
-        yield rows[start:]
-
-
 def texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """The UTF-8 bytes of a text column, nulls as empty text."""
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
@@ -129,3 +118,24 @@ def per_batch(convert: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
                 yield convert(batch)
 
     return run
+
+
+def per_slice(convert: Callable[[pa.RecordBatch], pa.RecordBatch], column: str, size: int = 2 << 20) -> Callable:
+    """The same, in consecutive rows whose texts have about ``size`` bytes; a longer text is on its own.
+
+    Tasks then hold the results of one slice at a time, however many rows a batch has.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+            start = held = 0
+            for i, length in enumerate(lengths.tolist()):
+                if i > start and held + length > size:
+                    yield convert(batch.slice(start, i - start))
+                    start, held = i, 0
+                held += length
+            if batch.num_rows:
+                yield convert(batch.slice(start))
+
+    return run

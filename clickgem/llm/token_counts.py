@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgem.llm.text import CHUNKS, extended, per_batch, slices, texts
+from clickgem.llm.text import CHUNKS, extended, per_slice, texts
 
 # Chunks whose lengths a Python worker remembers, and the longest of them in characters.
 REMEMBERED = 400_000
@@ -62,12 +62,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", keep:
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         content = texts(batch, "_text")
-        counts = []
-        for part in slices(content):
-            counts += model.value.count([t.decode() for t in part])
+        counts = model.value.count([t.decode() for t in content])
         return pa.RecordBatch.from_arrays(
             [*batch.columns[:-1], pa.array(list(map(len, content)), pa.int64()), pa.array(counts, pa.int64())],
             [*batch.schema.names[:-1], "n_bytes", "n_tokens"])
 
     schema = extended(docs.select(*keep).schema, "n_bytes long, n_tokens long")
-    return docs.select(*keep, F.col(text).alias("_text")).mapInArrow(per_batch(convert), schema)
+    return docs.select(*keep, F.col(text).alias("_text")).mapInArrow(per_slice(convert, "_text"), schema)

@@ -110,8 +110,9 @@ def test_bpe_matches_the_tokenizer_library_and_decodes(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     model = byte_bpe.ByteBpe.from_file(path)
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PRE_TOKEN, mergeable_ranks=model.ranks, special_tokens={})
-    for r in byte_bpe.decode(byte_bpe.encode(docs, path, keep=["doc_id"]), path).collect():
+    for r in byte_bpe.decode(byte_bpe.encode(docs, path, keep=["doc_id"], decoded="at_once"), path).collect():
         text = texts[r.doc_id] or ""
+        assert r.at_once == r.decoded
         assert np.frombuffer(r.token_ids, "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(r.decoded) == text.encode()
     draw = random.Random(1)
