@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from clickgem.functions.calendar import date_attributes, epoch_text_date
 from clickgem.functions.keys import surrogate_key
-from clickgem.operators.skew import salted_left_join
+from clickgem.functions.prices import parse_price
+from clickgem.operators.skew import hot_keys, salted_left_join
 from clickgem.session import work_root
 from clickgem.operators.staging import CART_LINES_SQL, STG_OPTIONS_SQL_CTE, STG_PRODUCTS_SQL_CTE
 from clickgem.sources.tables import broadcast_if_small
@@ -119,19 +120,46 @@ def fact_sales_order(staged: DataFrame, cart_usd: DataFrame, customers: DataFram
     # Stored once: the hot-key checks and both salted joins read it.
     work_root(staged.sparkSession)
     f = checkouts.join(lines, "event_id", "left").checkpoint()
+    hot_customers, hot_addresses = hot_keys(f, "customer_id"), hot_keys(f, "ip_address")
     # The guest id carries a large share of checkouts and fans out over its emails.
-    f = salted_left_join(f, customers.select("customer_id", "customer_key"), "customer_id")
+    f = salted_left_join(f, customers.select("customer_id", "customer_key"), "customer_id", hot=hot_customers)
     day = broadcast_if_small(dates.select(F.col("full_date").alias("_d"), "date_key"))
     f = f.withColumn("_d", epoch_text_date(F.col("time_stamp"))).join(day, "_d", "left")
     # A shared NAT address carries a large share of events.
-    f = salted_left_join(f, locations.select("ip_address", "location_key"), "ip_address")
-    prod = broadcast_if_small(products.select(F.col("product_id").alias("_pid"), "product_key"))
-    f = f.withColumn("_line_pid", F.when(F.col("line_product_id").rlike(r"^-?[0-9]+\z"),
-                                         F.col("line_product_id").try_cast("bigint")))
-    f = f.join(prod, F.col("_line_pid") == F.col("_pid"), "left")
-    return f.select(
-        "event_id", "order_id", F.col("line_product_id").alias("product_id"), "store_id", "is_paypal",
-        "price_usd", "amount", "date_key", "customer_key", "product_key", "location_key")
+    f = salted_left_join(f, locations.select("ip_address", "location_key"), "ip_address", hot=hot_addresses)
+    return _with_product_key(f, products).withColumnRenamed("line_product_id", "product_id").select(*FACT_COLUMNS)
+
+
+def _with_product_key(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines with the key of the product that ``line_product_id``, read as an integer, names."""
+    keys = broadcast_if_small(products.select(F.col("product_id").try_cast("bigint").alias("_pid"), "product_key"))
+    pid = F.when(F.col("line_product_id").rlike(r"^-?[0-9]+\z"), F.col("line_product_id").try_cast("bigint"))
+    return lines.withColumn("_line_pid", pid).join(keys, F.col("_line_pid") == F.col("_pid"), "left")
+
+
+def fact_sales_unique(staged: DataFrame, rates: DataFrame, customers: DataFrame, locations: DataFrame,
+                      products: DataFrame) -> DataFrame:
+    """The sales fact without fan-out: one row per completed checkout and distinct cart line.
+
+    The dimensions hold one row per customer, address and product, so no join adds rows.
+    Repeated events count once, an empty cart gives one row without a product, and a
+    currency with several rates takes the largest.
+    """
+    line_fields = ("product_id", "amount", "price", "currency")
+    lines = F.transform("cart_products", lambda l: F.struct(*[l.getField(n).alias(n) for n in line_fields]))
+    work_root(staged.sparkSession)
+    f = staged.filter(F.col("collection") == "checkout_success").distinct().select(
+        "event_id", "order_id", "store_id", "is_paypal", "customer_id", "ip_address",
+        F.date_format(epoch_text_date(F.col("time_stamp")), "yyyyMMdd").cast("bigint").alias("date_key"),
+        F.explode_outer(F.array_distinct(lines)).alias("l")).checkpoint()
+    hot_customers, hot_addresses = hot_keys(f, "customer_id"), hot_keys(f, "ip_address")
+    rate = broadcast_if_small(rates.groupBy("currency").agg(F.max("rate_to_usd").alias("rate")))
+    f = f.select("*", "l.currency", F.col("l.product_id").alias("line_product_id"), "l.amount",
+                 parse_price(F.col("l.price")).alias("price_numeric")).join(rate, "currency", "left")
+    f = f.withColumn("price_usd", F.col("price_numeric") * F.coalesce("rate", F.lit(1.0)))
+    f = salted_left_join(f, customers.select("customer_id", "customer_key"), "customer_id", hot=hot_customers)
+    f = salted_left_join(f, locations.select("ip_address", "location_key"), "ip_address", hot=hot_addresses)
+    return _with_product_key(f, products).withColumnRenamed("line_product_id", "product_id").select(*FACT_COLUMNS)
 
 
 def with_event_date(fact: DataFrame) -> DataFrame:

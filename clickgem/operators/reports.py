@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickgem.functions.calendar import epoch_text_date
 from clickgem.operators.marts import EVENT_DATE_SQL, NULL_KEY_SQL, STAR_SQL
+from clickgem.operators.skew import salted_left_join
 from clickgem.operators.staging import STG_OPTIONS_BODY_SQL
 
 
@@ -44,7 +46,8 @@ def source_freshness(summary: DataFrame, as_of: Column, warn_hours: float, error
 
 def daily_sales_by_country(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Orders, fact lines and US-dollar revenue per (date_key, country_code)."""
-    j = fact.join(locations.select("location_key", "country_code"), "location_key", "left")
+    # Unmatched rows and a shared address are hot here.
+    j = salted_left_join(fact, locations.select("location_key", "country_code"), "location_key")
     return j.groupBy("date_key", "country_code").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("fact_lines"),
@@ -68,6 +71,63 @@ def product_sales_ranking(fact: DataFrame, top: int = 10) -> DataFrame:
         "product_id", "revenue_usd", "fact_lines")
 
 
+# Event types of the steps towards a sale.
+FUNNEL_STEPS = {"viewed_devices": "view_product_detail", "carted_devices": "add_to_cart_action",
+                "purchased_devices": "checkout_success"}
+# Pages that show recommendations; their event types end in ``_visible`` and ``_clicked``.
+RECOMMENDING_PAGES = ("product_detail", "listing_page", "landing_page")
+
+
+def product_funnel_by_day(staged: DataFrame) -> DataFrame:
+    """Distinct devices per UTC day and store that viewed a product, filled a cart and bought.
+
+    Empty device ids are not devices. Devices are made distinct first, so a busy store's
+    counts add up from partial ones.
+    """
+    seen = staged.filter(F.col("collection").isin(*FUNNEL_STEPS.values())).select(
+        epoch_text_date(F.col("time_stamp")).alias("event_date"), "store_id", "collection", "device_id").distinct()
+    return seen.groupBy("event_date", "store_id").agg(*[
+        F.count_if((F.col("collection") == step) & (F.col("device_id") != "")).alias(name)
+        for name, step in FUNNEL_STEPS.items()])
+
+
+def top_search_terms(staged: DataFrame) -> DataFrame:
+    """Search terms of each store and week (from Sunday) with their searches and rank.
+
+    Terms are taken as typed. The rank comes from the number of terms at each count of
+    searches, so no task sorts all terms of a busy store.
+    """
+    day = epoch_text_date(F.col("time_stamp"))
+    group = ["store_id", "week_start"]
+    terms = staged.filter(F.col("event_id").isNotNull() & (F.col("key_search") != "")).groupBy(
+        "store_id", F.date_sub(day, F.dayofweek(day) - 1).alias("week_start"), "key_search",
+    ).agg(F.count_distinct("event_id").alias("searches"))
+    before = Window.partitionBy(*group).orderBy(F.desc("searches")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = terms.groupBy(*group, "searches").agg(F.count("*").alias("n")).select(
+        *[F.col(c).alias(f"_{c}") for c in (*group, "searches")],
+        (1 + F.coalesce(F.sum("n").over(before), F.lit(0))).alias("rank"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*group, "searches")])
+    return terms.join(ranks, same).select(*group, "key_search", "searches", "rank")
+
+
+def recommendation_click_through(staged: DataFrame) -> DataFrame:
+    """Clicks on recommendations per position against all events that showed some.
+
+    A showing has no position of its own: it shows every position at once.
+    """
+    kind = F.when(F.col("collection").isin(*[f"{p}_recommendation_clicked" for p in RECOMMENDING_PAGES]), "clicked").when(
+        F.col("collection").isin(*[f"{p}_recommendation_visible" for p in RECOMMENDING_PAGES]), "shown")
+    positions = [F.when(F.col(c).rlike(r"^[0-9]{1,9}\z"), F.col(c).try_cast("int"))
+                 for c in ("recommendation_clicked_position", "recommendation_product_position")]
+    events = staged.filter(F.col("event_id").isNotNull()).select("event_id", kind.alias("kind"), F.coalesce(*positions).alias("p"))
+    counts = events.filter(F.col("kind").isNotNull()).groupBy(
+        "kind", F.when(F.col("kind") == "clicked", F.col("p")).alias("position")).agg(F.count_distinct("event_id").alias("n"))
+    # A handful of rows is left: one per position and one for all showings.
+    shown = F.coalesce(F.sum(F.when(F.col("kind") == "shown", F.col("n"))).over(Window.partitionBy(F.lit(0))), F.lit(0))
+    return counts.withColumn("shown", shown).filter(F.col("kind") == "clicked").select(
+        "position", "shown", F.col("n").alias("clicked"), F.when(F.col("shown") > 0, F.col("n") / F.col("shown")).alias("click_through"))
+
+
 def daily_event_counts(staged: DataFrame) -> DataFrame:
     """Loaded events per UTC day and event type."""
     ts = F.col("time_stamp")

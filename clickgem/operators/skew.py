@@ -21,14 +21,14 @@ SALTS = 32
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """Keys holding more than ``share`` of the rows (at most ``1 / share`` of them).
 
-    One aggregation with map-side partial counts; only the hot keys reach the driver.
+    NULL is among them if it is as frequent. One aggregation with map-side partial counts;
+    only the hot keys reach the driver.
     """
     total = df.count()
     if total == 0:
         return []
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[key] for r in counts.filter(F.col("_n") > share * total).select(key).collect()
-            if r[key] is not None]
+    return [r[key] for r in counts.filter(F.col("_n") > share * total).select(key).collect()]
 
 
 def _row_hash(df: DataFrame) -> Column:
@@ -37,13 +37,18 @@ def _row_hash(df: DataFrame) -> Column:
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, salts: int = SALTS,
-                     share: float = HOT_SHARE) -> DataFrame:
-    """``left.join(right, key, "left")`` with hot keys of ``left`` spread over ``salts`` tasks."""
-    hot = hot_keys(left.select(key), key, share)
+                     share: float = HOT_SHARE, hot: list | None = None) -> DataFrame:
+    """``left.join(right, key, "left")`` with hot keys of ``left`` spread over ``salts`` tasks.
+
+    ``hot`` names them if the caller has found them already.
+    """
+    if hot is None:
+        hot = hot_keys(left.select(key), key, share)
     if not hot:
         return left.join(right, key, "left")
-    is_hot = F.col(key).isin(hot)
-    salted_left = left.withColumn("_salt", F.when(is_hot, F.pmod(_row_hash(left), F.lit(salts))).otherwise(0))
+    is_hot = F.col(key).isin([k for k in hot if k is not None])
+    spread = F.col(key).isNull() | is_hot
+    salted_left = left.withColumn("_salt", F.when(spread, F.pmod(_row_hash(left), F.lit(salts))).otherwise(0))
     salted_right = right.withColumn(
         "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
     return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickgem.session import run_folder, use_utc
+from clickgem.session import use_utc
 from clickgem.sources.landed import read_landed_events, read_landed_inferred
 from clickgem.sources.raw_events import restore_raw_events
-from clickgem.sources.tables import materialize, read_table
+from clickgem.sources.tables import read_table
 from clickgem.schemas import LOCATION_FIELDS, PRODUCT_FIELDS
 from clickgem.streaming.landing import loaded_lines, table_lines
 
@@ -26,36 +27,35 @@ def raw_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loaded(spark: SparkSession, root: str) -> DataFrame:
-    """Every line the landing loader appends, decided from the complete notice log.
-
-    The lines are stored as a table (the raw tables of the warehouse) and read back,
-    so checks on landed lines only ever see lines that were loaded.
-    """
-    lines = loaded_lines(table(spark, root, "file_arrivals"), table(spark, root, "landing_lines"))
-    return materialize(lines, f"{run_folder(spark, 'raw_tables')}/loaded_lines", ["table_name"])
+    """Every line the landing loader appends, decided from the complete notice log."""
+    return loaded_lines(table(spark, root, "file_arrivals"), table(spark, root, "landing_lines"))
 
 
 class Landed:
-    """The three landed raw tables over one stored copy of the loaded lines.
+    """The three landed raw tables, read in place from the landing files.
 
     Each table is parsed on first use; the product and location tables infer
     their column types with one aggregate pass each.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.lines = loaded(spark, root)
+        self.arrivals = table(spark, root, "file_arrivals")
+        self.contents = table(spark, root, "landing_lines")
+
+    def lines(self, name: str) -> DataFrame:
+        return table_lines(self.arrivals, self.contents, name)
 
     @cached_property
     def summary(self) -> DataFrame:
-        return read_landed_events(table_lines(self.lines, "summary"))
+        return read_landed_events(self.lines("summary"), loaded=F.col("notices") > 0)
 
     @cached_property
     def locations(self) -> DataFrame:
-        return read_landed_inferred(table_lines(self.lines, "ip_locations"), LOCATION_FIELDS)
+        return read_landed_inferred(self.lines("ip_locations"), LOCATION_FIELDS)
 
     @cached_property
     def products(self) -> DataFrame:
-        return read_landed_inferred(table_lines(self.lines, "product_details"), PRODUCT_FIELDS)
+        return read_landed_inferred(self.lines("product_details"), PRODUCT_FIELDS)
 
 
 def landed_summary(spark: SparkSession, root: str) -> DataFrame:

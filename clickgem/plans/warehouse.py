@@ -16,10 +16,19 @@ def stg_events(spark: SparkSession, root: str) -> DataFrame:
     return staging.stg_events(landed_summary(spark, root))
 
 
+def store_staged(staged: DataFrame, path: str) -> DataFrame:
+    """Staged events stored in one folder per event type, with the folder as ``event_folder``.
+
+    Folder names cannot tell an empty type from a missing one, so ``collection`` stays a
+    column of its own; filter on ``event_folder`` to read only some folders.
+    """
+    return materialize(staged.withColumn("event_folder", F.col("collection")), path, ["event_folder"])
+
+
 def stored_stg_events(spark: SparkSession, root: str) -> DataFrame:
     """Staged events stored as a table partitioned by event type (the shared scan of the marts)."""
     out = run_folder(spark, "stg_events")
-    return materialize(stg_events(spark, root), f"{out}/stg_events", ["collection"])
+    return store_staged(stg_events(spark, root), f"{out}/stg_events").drop("event_folder")
 
 
 def stg_events_typed(spark: SparkSession, root: str) -> DataFrame:
@@ -90,22 +99,31 @@ def dim_products_unique(spark: SparkSession, root: str) -> DataFrame:
     return marts.dim_products_unique(dim_products(spark, root))
 
 
+def fact_dimensions(staged: DataFrame, landed: Landed) -> dict[str, DataFrame]:
+    """The dimensions that the fact refers to."""
+    return {
+        "dim_customers": marts.dim_customers(staged),
+        "dim_date": marts.dim_date(staged),
+        "dim_locations": marts.dim_locations(staging.stg_locations(landed.locations)),
+        "dim_products": marts.dim_products(staging.stg_products(landed.products)),
+    }
+
+
 def build_fact(spark: SparkSession, root: str, out: str, landed: Landed | None = None,
-               staged: DataFrame | None = None) -> DataFrame:
+               staged: DataFrame | None = None, dims: dict[str, DataFrame] | None = None) -> DataFrame:
     """Stage once, build the dimensions the fact needs, and store the fact under ``out``.
 
-    The staged events are stored partitioned by event type, so the fact's checkout
-    filter reads one folder.
+    The staged events are stored by event type, so the fact reads one folder. ``staged``
+    (from :func:`store_staged`) and ``dims`` are used if they exist already.
     """
     landed = landed or Landed(spark, root)
     if staged is None:
-        staged = materialize(staging.stg_events(landed.summary), f"{out}/stg_events", ["collection"])
-    cart_usd = staging.cart_prices_usd(staging.parse_prices(staging.stg_cart_products(
-        staged.filter(F.col("collection") == "checkout_success"))), table(spark, root, "exchange_rates"))
+        staged = store_staged(staging.stg_events(landed.summary), f"{out}/stg_events")
+    dims = dims or fact_dimensions(staged, landed)
+    checkouts = staged.filter(F.col("event_folder") == "checkout_success")
+    cart_usd = staging.cart_prices_usd(staging.parse_prices(staging.stg_cart_products(checkouts)), table(spark, root, "exchange_rates"))
     fact = marts.fact_sales_order(
-        staged, cart_usd, marts.dim_customers(staged), marts.dim_date(staged),
-        marts.dim_locations(staging.stg_locations(landed.locations)),
-        marts.dim_products(staging.stg_products(landed.products)))
+        checkouts, cart_usd, dims["dim_customers"], dims["dim_date"], dims["dim_locations"], dims["dim_products"])
     replace_table(fact, f"{out}/fact_sales_order")
     return spark.read.parquet(f"{out}/fact_sales_order")
 
@@ -115,6 +133,31 @@ def fact_sales_order(spark: SparkSession, root: str) -> DataFrame:
     return build_fact(spark, root, run_folder(spark, "fact_sales_order"))
 
 
+def fact_sales_unique(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact with exactly one row per checkout line, stored as a table and read back."""
+    out = run_folder(spark, "fact_sales_unique")
+    landed = Landed(spark, root)
+    staged = store_staged(staging.stg_events(landed.summary), f"{out}/stg_events")
+    fact = marts.fact_sales_unique(
+        staged.filter(F.col("event_folder") == "checkout_success"), table(spark, root, "exchange_rates"),
+        marts.dim_customers_unique(staged),
+        marts.dim_locations_unique(staging.stg_locations(landed.locations)),
+        marts.dim_products_unique(marts.dim_products(staging.stg_products(landed.products))))
+    return materialize(fact, f"{out}/fact_sales_unique")
+
+
+def product_funnel_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_funnel_by_day(stg_events(spark, root))
+
+
+def top_search_terms(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_search_terms(stg_events(spark, root))
+
+
+def recommendation_click_through(spark: SparkSession, root: str) -> DataFrame:
+    return reports.recommendation_click_through(stg_events(spark, root))
+
+
 def fact_sales_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """The fact written partitioned by event date and clustered by customer and product keys."""
     out = run_folder(spark, "fact_sales_partitioned")
@@ -190,7 +233,7 @@ def publish_star_to(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Store staged events and the marts as tables under ``out`` and register the other
     staging models as temporary views; returns (model, kind, row_count) per model."""
     landed = Landed(spark, root)
-    staged = materialize(staging.stg_events(landed.summary), f"{out}/stg_events", ["collection"])
+    staged = store_staged(staging.stg_events(landed.summary), f"{out}/stg_events")
     locations = staging.stg_locations(landed.locations)
     products = staging.stg_products(landed.products)
     options = staging.stg_options(staged)
@@ -198,19 +241,10 @@ def publish_star_to(spark: SparkSession, root: str, out: str) -> DataFrame:
              "stg_cart_products": staging.stg_cart_products(staged), "stg_options": options}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    fact = build_fact(spark, root, out, landed, staged)
-    tables = {
-        "stg_events": staged,
-        "dim_customers": marts.dim_customers(staged),
-        "dim_date": marts.dim_date(staged),
-        "dim_devices": marts.dim_devices(staged),
-        "dim_locations": marts.dim_locations(locations),
-        "dim_options": marts.dim_options(options),
-        "dim_products": marts.dim_products(products),
-    }
-    stored = {"fact_sales_order": fact}
-    for name, df in tables.items():
-        stored[name] = df if name == "stg_events" else materialize(df, f"{out}/{name}")
+    dims = fact_dimensions(staged, landed) | {
+        "dim_devices": marts.dim_devices(staged), "dim_options": marts.dim_options(options)}
+    dims = {name: materialize(df, f"{out}/{name}") for name, df in dims.items()}
+    stored = {"stg_events": staged, "fact_sales_order": build_fact(spark, root, out, landed, staged, dims)} | dims
     counts = [stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("model"), F.lit("table").alias("kind"), "row_count") for name in PUBLISHED_TABLES]
     counts += [spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(

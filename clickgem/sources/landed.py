@@ -20,17 +20,17 @@ def _fail_unless_object(line: Column, file_name: Column, line_no: Column) -> Col
         F.lit(" at line "), F.coalesce(line_no.cast("string"), F.lit("?")))))
 
 
-def read_landed_events(lines: DataFrame) -> DataFrame:
+def read_landed_events(lines: DataFrame, loaded: Column | None = None) -> DataFrame:
     """Parse summary lines with the fixed 32-field schema.
 
     Unknown keys are ignored; absent text fields are NULL; absent or null arrays and
     absent cart-line options are ``[]``. A line that is not a JSON object fails the
-    read with an error naming its file.
+    read with an error naming its file. ``loaded`` tells the lines to check; a condition on
+    a column that a join adds keeps the optimizer from checking lines before that join.
     """
     parsed = F.from_json(F.col("line"), SUMMARY_SCHEMA)
-    checked = lines.select(
-        parsed.alias("r"),
-        _fail_unless_object(F.col("line"), F.col("file_name"), F.col("line_no")).alias("_bad"))
+    bad = _fail_unless_object(F.col("line"), F.col("file_name"), F.col("line_no"))
+    checked = lines.select(parsed.alias("r"), (bad if loaded is None else F.when(loaded, bad)).alias("_bad"))
     r = F.col("r")
     empty_opt = F.array().cast(OPTION_TYPE)
     cart = F.transform(
@@ -53,15 +53,14 @@ def infer_types(lines: DataFrame) -> dict[str, str]:
     """
     kv = lines.select(F.explode(F.from_json(F.col("line"), "map<string,string>")).alias("k", "v"))
     v = F.col("v")
-    stats = kv.filter(v.isNotNull()).groupBy("k").agg(
-        F.count(F.lit(1)).alias("n"),
+    stats = kv.groupBy("k").agg(
+        F.count(v).alias("n"),
         F.count_if(v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull()).alias("n_int"),
         F.count_if(v.rlike(DECIMAL_TEXT) & v.try_cast("double").isNotNull()).alias("n_dec"),
     )
-    all_keys = kv.select("k").distinct()
     types = {}
-    for row in all_keys.join(stats, "k", "left").collect():
-        n = row["n"] or 0
+    for row in stats.collect():
+        n = row["n"]
         if n and row["n_int"] == n:
             types[row["k"]] = "bigint"
         elif n and row["n_dec"] == n:

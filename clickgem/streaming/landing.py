@@ -53,12 +53,12 @@ def route_landing_files(arrivals: DataFrame) -> DataFrame:
 
 
 def first_notices(arrivals: DataFrame) -> DataFrame:
-    """Per routed file name: the generation of its earliest notice and the notice count."""
+    """Per routed file name: its earliest notice's generation and time, and the notice count."""
     routed = arrivals.withColumn("table_name", route_table(F.col("file_name"))).filter(
         F.col("table_name").isNotNull())
     return routed.groupBy("file_name", "table_name").agg(
-        F.min(F.struct("arrived_at", "generation")).getField("generation").alias("generation"),
-        F.count(F.lit(1)).alias("notices"))
+        F.min(F.struct("arrived_at", "generation")).alias("first"), F.count(F.lit(1)).alias("notices"),
+    ).select("file_name", "table_name", "first.generation", "first.arrived_at", "notices")
 
 
 def lines_of(loads: DataFrame, contents: DataFrame) -> DataFrame:
@@ -85,18 +85,26 @@ def load_once(arrivals: DataFrame, contents: DataFrame) -> DataFrame:
         F.coalesce(F.col("lines_loaded"), F.lit(0)).cast("bigint").alias("lines_loaded"))
 
 
-def table_lines(loaded: DataFrame, table: str) -> DataFrame:
-    """Loaded lines of one raw table, in file and line order."""
-    return loaded.filter(F.col("table_name") == table).select("file_name", "line_no", "line")
+def table_lines(arrivals: DataFrame, contents: DataFrame, table: str) -> DataFrame:
+    """Loaded lines of one raw table, read in place: file_name, line_no, line, notices.
+
+    The scan is narrowed to the table's folder. ``notices`` comes from the load list, so a
+    check that uses it cannot run on lines that were never loaded.
+    """
+    loads = first_notices(arrivals.filter(F.col("file_name").startswith(f"{LANDING_PREFIX}{table}/")))
+    picks = broadcast_if_small(loads.select("file_name", "generation", "notices"))
+    own = contents.filter(F.col("file_name").startswith(f"{LANDING_PREFIX}{table}/"))
+    return own.join(picks, ["file_name", "generation"]).select("file_name", "line_no", "line", "notices")
 
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("generation", T.LongType()),
+    T.StructField("arrived_at", T.TimestampType()),
     T.StructField("batch_id", T.LongType()),
 ])
-MARKER_SCHEMA = T.StructType(LEDGER_SCHEMA.fields[:3])
+MARKER_SCHEMA = T.StructType(LEDGER_SCHEMA.fields[:-1])
 LOADED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("generation", T.LongType()),
@@ -124,7 +132,10 @@ class LandingLoader:
     commit record of a batch. Batch ``b`` consults only ledger entries of earlier
     batches, skips itself when its ledger entry exists, and writes its lines with
     overwrite into ``batch_id=b``, so a batch replayed after a failure rewrites the
-    same rows instead of adding copies. State grows with the number of files, not lines.
+    same rows instead of adding copies. A notice that turns out to be earlier than the one a
+    file was loaded for loads its generation too, and readers take the earliest entry of each
+    file, so the result does not depend on batching. State grows with the number of files,
+    not lines.
     """
 
     def __init__(self, root: str, contents: DataFrame):
@@ -139,9 +150,15 @@ class LandingLoader:
     def loaded_path(self) -> str:
         return f"{self.root}/loaded"
 
-    def read_ledger(self, spark: SparkSession) -> DataFrame:
-        """Loaded files: file_name, table_name, generation, batch_id."""
-        return _read_or_empty(spark, LEDGER_SCHEMA, self.ledger_path)
+    def read_ledger(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The earliest entry of each file, or that of the batches ``before`` one:
+        file_name, table_name, generation, arrived_at, batch_id."""
+        entries = _read_or_empty(spark, LEDGER_SCHEMA, self.ledger_path)
+        if before is not None:
+            entries = entries.filter(F.col("batch_id") < before)
+        entry = F.struct("arrived_at", "generation", "batch_id", "table_name")
+        return entries.groupBy("file_name").agg(F.min(entry).alias("e")).select(
+            "file_name", "e.table_name", "e.generation", "e.arrived_at", "e.batch_id")
 
     def __call__(self, notices: DataFrame, batch_id: int) -> None:
         spark = notices.sparkSession
@@ -149,24 +166,26 @@ class LandingLoader:
         committed = _read_or_empty(spark, MARKER_SCHEMA, marker)
         if committed.limit(1).count() > 0:
             return
-        done = self.read_ledger(spark).filter(F.col("batch_id") < batch_id).select("file_name")
-        new = first_notices(notices).join(done, "file_name", "left_anti").select(
-            "file_name", "table_name", "generation")
+        notice = F.struct("arrived_at", "generation")
+        done = self.read_ledger(spark, before=batch_id).select("file_name", notice.alias("done"))
+        new = first_notices(notices).withColumn("notice", notice).join(done, "file_name", "left").filter(
+            F.col("done").isNull() | (F.col("notice") < F.col("done"))).select(*MARKER_SCHEMA.names)
         # Cut the lineage at a written table: the load list of this batch.
         staged = f"{self.root}/staged/batch_id={batch_id}"
         new.write.mode("overwrite").parquet(staged)
         new = spark.read.parquet(staged)
-        picks = broadcast_if_small(new)
-        lines = self.contents.join(picks, ["file_name", "generation"])
+        # The range of the batch's file names lets the scan skip the rest of the bucket.
+        low, high = new.agg(F.min("file_name"), F.max("file_name")).first()
+        near = self.contents.filter(F.col("file_name").between(F.lit(low).cast("string"), F.lit(high).cast("string")))
+        lines = near.join(broadcast_if_small(new), ["file_name", "generation"])
         lines.select("file_name", "generation", "line_no", "line", "table_name").write.mode(
             "overwrite").partitionBy("table_name").parquet(f"{self.loaded_path}/batch_id={batch_id}")
-        new.select("file_name", "table_name", "generation").write.mode("overwrite").parquet(marker)
+        new.write.mode("overwrite").parquet(marker)
 
     def read_loaded(self, spark: SparkSession) -> DataFrame:
         """All loaded lines of committed batches: table_name, file_name, line_no, line."""
-        ledger = self.read_ledger(spark).select("batch_id").distinct()
         loaded = _read_or_empty(spark, LOADED_SCHEMA, self.loaded_path)
-        return loaded.join(ledger, "batch_id", "left_semi").select(*LOADED_LINE_COLUMNS)
+        return loaded.join(self.read_ledger(spark), ["batch_id", "file_name"], "left_semi").select(*LOADED_LINE_COLUMNS)
 
 
 def run_landing_stream(notices: DataFrame, contents: DataFrame, root: str) -> LandingLoader:
@@ -187,11 +206,11 @@ def running_event_counts(loader: LandingLoader, spark: SparkSession, root: str)
     """Running count of loaded events per collection, driven by the loader's commits.
 
     The ledger (one folder per committed loader batch) is read as a file stream, so
-    only committed batches are counted and each exactly once. Each micro-batch counts
-    the summary lines of the batches it names and writes its partial counts into its
+    only committed files are counted and each exactly once. Each micro-batch counts
+    the summary lines of the files it names and writes the counts per file into its
     own ``epoch=`` folder with overwrite, so a replayed micro-batch rewrites the same
-    counts; the running totals are the sum over epochs. Only the committed batch ids
-    of one micro-batch reach the driver.
+    counts; the running totals are the sum over the files that still stand in the
+    ledger. Only the committed batch ids of one micro-batch reach the driver.
     """
     root = root.rstrip("/")
     ledger = spark.readStream.schema(LEDGER_SCHEMA).parquet(loader.ledger_path)
@@ -202,16 +221,18 @@ def running_event_counts(loader: LandingLoader, spark: SparkSession, root: str)
         loaded = _read_or_empty(spark, LOADED_SCHEMA, loader.loaded_path)
         summary = loaded.filter(F.col("batch_id").isin(ids) & (F.col("table_name") == "summary"))
         coll = F.from_json(F.col("line"), "struct<collection:string>").getField("collection")
-        counts = summary.groupBy(coll.alias("collection")).agg(F.count(F.lit(1)).alias("event_count"))
+        named = summary.join(commits.select("batch_id", "file_name"), ["batch_id", "file_name"], "left_semi")
+        counts = named.groupBy("batch_id", "file_name", coll.alias("collection")).agg(F.count(F.lit(1)).alias("event_count"))
         counts.write.mode("overwrite").parquet(f"{partial_path}/epoch={epoch}")
 
     q = (ledger.writeStream.foreachBatch(count_batches)
          .option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    partial = _read_or_empty(spark, T.StructType([T.StructField("collection", T.StringType()),
-                                                  T.StructField("event_count", T.LongType())]), partial_path)
-    return partial.groupBy("collection").agg(F.sum("event_count").cast("bigint").alias("event_count"))
+    partial = _read_or_empty(
+        spark, T.StructType.fromDDL("batch_id long, file_name string, collection string, event_count long"), partial_path)
+    standing = partial.join(loader.read_ledger(spark), ["batch_id", "file_name"], "left_semi")
+    return standing.groupBy("collection").agg(F.sum("event_count").cast("bigint").alias("event_count"))
 
 
 # DuckDB statement of the loaded lines, as reusable CTEs over file_arrivals and landing_lines:

@@ -81,8 +81,10 @@ def test_stream_is_exactly_once_for_any_batching(spark, tmp_path, splits):
     arrivals, lines = _fixture(spark)
     _write_batches(spark, arrivals, str(tmp_path / "notices"), splits)
     loader = landing.run_landing_stream(_stream(spark, str(tmp_path / "notices")), lines, str(tmp_path / "out"))
-    got = sorted((r.table_name, r.file_name, r.line_no) for r in loader.read_loaded(spark).collect())
-    assert got == EXPECTED_LINES
+    rows = loader.read_loaded(spark).collect()
+    assert sorted((r.table_name, r.file_name, r.line_no) for r in rows) == EXPECTED_LINES
+    # Two generations were announced at the same time; the lower one counts.
+    assert [r.line for r in rows if r.file_name == S + "p2.jsonl"] == ['{"_id": "g1"}']
 
 
 def test_restart_and_replay_add_nothing(spark, tmp_path):

@@ -10,7 +10,7 @@ def test_salted_join_equals_plain_join(spark):
             F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("key"),
         F.col("id").alias("v"))
     right = spark.createDataFrame([("g", 1), ("g", 2), ("g", 3), ("k1", 4), ("k2", 5), (None, 6)], "key string, r int")
-    assert hot_keys(left, "key") == ["g"]
+    assert set(hot_keys(left, "key")) == {"g", None}
     plain = left.join(right, "key", "left")
     salted = salted_left_join(left, right, "key", salts=8)
     assert salted.columns == plain.columns
