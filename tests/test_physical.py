@@ -14,7 +14,7 @@ def _plan(df):
 def test_landed_summary_prunes_to_its_table_folder(spark, sf001):
     plan = _plan(Landed(spark, sf001).summary)
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert scans and all("PartitionFilters: [isnotnull(table_name" in s and "summary" in s for s in scans)
+    assert scans and all("StringStartsWith(file_name,shopdata/processed/summary/)" in s for s in scans)
 
 
 def test_checkout_filter_prunes_staged_events(spark, sf001, tmp_path):
