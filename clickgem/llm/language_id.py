@@ -101,9 +101,9 @@ def train_profiles(docs: DataFrame, text: str = "text", lang: str = "lang") -> D
     return (
         rows.mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        .withColumn("rank", F.row_number().over(best) - 1)
-        .where(F.col("rank") < PROFILE)
-        .select("lang", "gram", "rank")
+        .withColumn("place", F.row_number().over(best))
+        .where(F.col("place") <= PROFILE)  # a plain limit, which Spark also applies before it shuffles by language
+        .select("lang", "gram", (F.col("place") - 1).alias("rank"))
     )
 
 
