@@ -5,15 +5,18 @@ and roles are one node. A node whose content differs from page to page carries w
 is about; one that repeats a few contents is part of the site's frame. The entropy of its
 contents, as a share of the largest possible, is the node's importance, scaled down for
 elements whose tag or names say that they are menus, adverts, comments and the like.
-Branches of low importance are removed from each page; what remains is its main text.
+A branch of low importance is removed from the pages on which it holds what many others
+hold too; what remains is a page's main text.
 
-Articles are never removed for repeating themselves: pages may be copies of each other.
-A host with few pages gives no evidence, there the names alone decide.
+Pages may be copies of each other, so pages with the same text count once, and text that
+only few different pages have is never taken for the frame. Articles are never removed for
+repeating themselves. A host with few different pages gives no evidence, there the names
+alone decide.
 
 Character references are decoded, white space becomes one space, and blocks are joined by
 one space in page order. A null page has an empty text; unclosed and misnested tags are
-read as browsers do in the common cases. Repeated rows are all kept and count as pages of
-their own. Columns other than those named are never read.
+read as browsers do in the common cases. Repeated rows are all kept. Columns other than
+those named are never read.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from clickgem.llm.workspace import Workspace
 
 # Nodes below this importance are removed.
 LEAST_IMPORTANCE = 0.5
-# Pages of a host that must have a node before its contents are evidence.
+# Different pages of a host that must have a node before its contents are evidence.
 LEAST_PAGES = 8
 # What is left of an element's importance if its names speak against it.
 DOUBTFUL = 0.25
@@ -63,6 +66,10 @@ _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+
+
 class Page:
     """A page's elements as parallel lists, and its pieces of text with the element they stand in."""
 
@@ -120,19 +127,23 @@ class Page:
                 return
 
     def contents(self) -> dict[str, int]:
-        """A hash of everything that each node of the site's tree holds on this page."""
+        """A hash of each node of the site's tree with everything that it holds on this page.
+
+        The node "" is the whole page.
+        """
         held: dict[str, list[str]] = {}
         for element, text in self.blocks:
-            nodes = set()
+            nodes = {""}
             while element:
                 nodes.add(self.labels[element])
                 element = self.parents[element]
             for node in nodes:
                 held.setdefault(node, []).append(text)
-        return {node: xxhash.xxh3_64_intdigest(" ".join(parts)) - (1 << 63) for node, parts in held.items()}
+        return {node: _hash(f"{node}\n{' '.join(parts)}") for node, parts in held.items()}
 
-    def text(self, frame: set[str]) -> str:
-        """The blocks outside the branches of low importance; ``frame`` lists the site's."""
+    def text(self, frame: set[int]) -> str:
+        """The blocks outside the branches of low importance; ``frame`` has the contents of the site's."""
+        contents = self.contents() if frame else {}
         around = {0}  # elements that hold an article are no frame themselves
         for element, tag in enumerate(self.tags):
             while tag in MAIN and element not in around and OTHERS.isdisjoint(self.names[element]):
@@ -145,7 +156,7 @@ class Page:
             names = self.names[element] - {"header", "aside"} if inside else self.names[element]
             named = tag in FRAME_TAGS and not (inside and tag == "header") or not FRAME_NAMES.isdisjoint(names)
             importance = DOUBTFUL if named else 1.0
-            if not inside and self.labels[element] in frame:
+            if not inside and contents.get(self.labels[element]) in frame:
                 importance = 0.0
             if element in around:
                 importance = 1.0
@@ -154,22 +165,31 @@ class Page:
         return " ".join(text for element, text in self.blocks if keeps[element])
 
 
-def node_importance(pages: DataFrame) -> DataFrame:
-    """Columns ``host, node, pages, importance`` of every node of every site's tree.
+def node_contents(pages: DataFrame) -> DataFrame:
+    """Columns ``host, node, content, n``: on how many different pages a node holds a content.
 
-    ``pages`` has ``host, html``. Importance is the entropy of the node's contents over the
-    pages that have it, divided by the entropy if all were different.
+    ``pages`` has ``host, html``. Nodes and contents are hashes.
     """
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [Page(html).contents() for html in batch.column("html").to_pylist()]
-        hosts = np.repeat(np.arange(batch.num_rows), [len(x) for x in found])
+        rows = np.repeat(np.arange(batch.num_rows), [len(x) for x in found])
         return pa.RecordBatch.from_arrays(
-            [batch.column("host").take(pa.array(hosts)), pa.array([n for x in found for n in x], pa.string()), pa.array([c for x in found for c in x.values()], pa.int64())],
-            ["host", "node", "content"])
+            [batch.column("host").take(pa.array(rows)), pa.array([_hash(n) for x in found for n in x], pa.int64()),
+             pa.array([c for x in found for c in x.values()], pa.int64()), pa.array([x[""] for x in found for _ in x], pa.int64())],
+            ["host", "node", "content", "page"])
+
+    found = pages.mapInArrow(per_batch(convert), "host string, node long, content long, page long")
+    return found.distinct().groupBy("host", "node", "content").agg(F.count("*").alias("n"))
 
+
+def node_importance(contents: DataFrame) -> DataFrame:
+    """Columns ``host, node, pages, importance`` of every node of every site's tree.
+
+    Importance is the entropy of the node's contents over the different pages that have it,
+    divided by the entropy if all were different.
+    """
     n = F.col("n")
-    contents = pages.mapInArrow(per_batch(convert), "host string, node string, content long").groupBy("host", "node", "content").agg(F.count("*").alias("n"))
     return contents.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(n * F.log(n)).alias("same")).select(
         "host", "node", "pages", F.when(F.col("pages") > 1, 1 - F.col("same") / (F.col("pages") * F.log("pages"))).otherwise(1.0).alias("importance"))
 
@@ -178,10 +198,11 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", keep: list
     """Columns ``keep`` of every row, then its main ``text``."""
     space = Workspace(pages.sparkSession, "page_text")
     host = F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    sites = node_importance(pages.select(host.alias("host"), F.col(html).alias("html")).where("host <> '' and html is not null"))
-    weak = sites.where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
-    # Node names hold no numbers or texts, so a host has few.
-    frames = space.store(weak.groupBy("host").agg(F.collect_list("node").alias("_frame")), "frames")
+    contents = space.store(node_contents(pages.select(host.alias("host"), F.col(html).alias("html")).where("host <> '' and html is not null")), "contents")
+    weak = node_importance(contents).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+    # A content's own part in the entropy; a node has at most the root of its pages in contents this frequent.
+    repeated = contents.where("n > 1").join(weak, ["host", "node"]).where(1 - F.log("n") / F.log("pages") < LEAST_IMPORTANCE)
+    frames = space.store(repeated.groupBy("host").agg(F.collect_list("content").alias("_frame")), "frames")
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [Page(h or "").text(set(frame or ())) for h, frame in zip(batch.column("_html").to_pylist(), batch.column("_frame").to_pylist())]

@@ -215,6 +215,18 @@ def test_contents_that_a_site_repeats_are_removed(spark):
     assert {r[1] for r in page_text.main_text(pages, keep=["page_id"]).collect()} == {f"story {i} with its own words {i}" for i in range(20)}
 
 
+def test_copied_pages_and_rare_contents_keep_their_text(spark):
+    html = "<div class='top'>Our shop</div><div class='path'>{1}</div><div class='body'>{0}</div>"
+    pages = [("copies", html.format("story", "way"), "Our shop way story")] * 10
+    pages += [("mostly", html.format("copied story", "way"), "way copied story")] * 60
+    pages += [("mostly", html.format(f"story {i}", f"way {i}"), f"way {i} story {i}") for i in range(12)]
+    # Most pages of this site hold the same body, which says nothing of the others.
+    pages += [("gone", html.format("not found", f"way {i}"), f"way {i}") for i in range(40)]
+    pages += [("gone", html.format(f"story {i}", f"way {i}"), f"way {i} story {i}") for i in range(10)]
+    table = spark.createDataFrame([(f"https://{host}.example/", page, text) for host, page, text in pages], "url string, html string, expected string")
+    assert page_text.main_text(table, keep=["expected"]).where("text <> expected").collect() == []
+
+
 def test_mix_meets_targets(spark, texts):
     draw = random.Random(2)
     made = [" ".join(draw.choices(WORDS, k=draw.randint(1, 80))) for _ in range(3000)]
