@@ -9,9 +9,10 @@ A branch of low importance is removed from the pages on which it holds what many
 hold too; what remains is a page's main text.
 
 Pages may be copies of each other, so pages with the same text count once, and text that
-only few different pages have is never taken for the frame. Articles are never removed for
-repeating themselves. A host with few different pages gives no evidence, there the names
-alone decide.
+only few different pages have is never taken for the frame. Notices and adverts inside
+articles are found in the same way, there among different articles; articles themselves are
+never removed for repeating themselves. A host with few different pages gives no evidence,
+there the names alone decide.
 
 Character references are decoded, white space becomes one space, and blocks are joined by
 one space in page order. A null page has an empty text; unclosed and misnested tags are
@@ -75,6 +76,7 @@ class Page:
 
     def __init__(self, html: str):
         self.tags, self.parents, self.labels = [""], [0], [""]
+        self.areas = {"": ""}  # the node of the innermost article around each node, or of the page
         self.names: list[set[str]] = [set()]
         self.blocks: list[tuple[int, str]] = []
         open_, held, at = [0], [], 0
@@ -107,6 +109,8 @@ class Page:
             self.parents.append(open_[-1])
             self.names.append(names)
             self.labels.append(f"{self.labels[open_[-1]]}/{'.'.join([tag, *sorted(names)])}")
+            around = self.labels[open_[-1]]
+            self.areas[self.labels[-1]] = around if self.tags[open_[-1]] in MAIN else self.areas[around]
             open_.append(len(self.tags) - 1)
         held.append(html[at:])
         close_block()
@@ -156,7 +160,7 @@ class Page:
             names = self.names[element] - {"header", "aside"} if inside else self.names[element]
             named = tag in FRAME_TAGS and not (inside and tag == "header") or not FRAME_NAMES.isdisjoint(names)
             importance = DOUBTFUL if named else 1.0
-            if not inside and contents.get(self.labels[element]) in frame:
+            if contents.get(self.labels[element]) in frame:
                 importance = 0.0
             if element in around:
                 importance = 1.0
@@ -168,18 +172,20 @@ class Page:
 def node_contents(pages: DataFrame) -> DataFrame:
     """Columns ``host, node, content, n``: on how many different pages a node holds a content.
 
-    ``pages`` has ``host, html``. Nodes and contents are hashes.
+    Inside articles, different articles count instead. ``pages`` has ``host, html``. Nodes and
+    contents are hashes.
     """
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [Page(html).contents() for html in batch.column("html").to_pylist()]
+        read = [Page(html) for html in batch.column("html").to_pylist()]
+        found = [page.contents() for page in read]
         rows = np.repeat(np.arange(batch.num_rows), [len(x) for x in found])
         return pa.RecordBatch.from_arrays(
             [batch.column("host").take(pa.array(rows)), pa.array([_hash(n) for x in found for n in x], pa.int64()),
-             pa.array([c for x in found for c in x.values()], pa.int64()), pa.array([x[""] for x in found for _ in x], pa.int64())],
-            ["host", "node", "content", "page"])
+             pa.array([c for x in found for c in x.values()], pa.int64()), pa.array([x[page.areas[n]] for page, x in zip(read, found) for n in x], pa.int64())],
+            ["host", "node", "content", "area"])
 
-    found = pages.mapInArrow(per_batch(convert), "host string, node long, content long, page long")
+    found = pages.mapInArrow(per_batch(convert), "host string, node long, content long, area long")
     return found.distinct().groupBy("host", "node", "content").agg(F.count("*").alias("n"))
 
 

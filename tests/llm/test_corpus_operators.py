@@ -227,6 +227,15 @@ def test_copied_pages_and_rare_contents_keep_their_text(spark):
     assert page_text.main_text(table, keep=["expected"]).where("text <> expected").collect() == []
 
 
+def test_notices_inside_articles_are_removed_and_copied_articles_kept(spark):
+    html = "<p>visit {0}</p><main><div class='x7'>Support us</div><article><h2>{1}</h2><div>{2}</div></article></main>"
+    pages = [("news", html.format(i, f"title {i}", f"story {i}"), f"visit {i} title {i} story {i}") for i in range(20)]
+    # The same article under texts that differ from visit to visit.
+    pages += [("copies", html.format(i, "title", "story"), f"visit {i} Support us title story") for i in range(20)]
+    table = spark.createDataFrame([(f"https://{host}.example/", page, text) for host, page, text in pages], "url string, html string, expected string")
+    assert page_text.main_text(table, keep=["expected"]).where("text <> expected").collect() == []
+
+
 def test_mix_meets_targets(spark, texts):
     draw = random.Random(2)
     made = [" ".join(draw.choices(WORDS, k=draw.randint(1, 80))) for _ in range(3000)]
