@@ -1,12 +1,14 @@
 """Quality rules whose cutoffs carry a guarantee on wrongly rejected documents.
 
-Each rule scores a text, higher being worse. Documents labelled good show, for every cutoff
-of a fixed grid, how many of them the rule would reject. A cutoff may be used in a stratum
-only if the exact binomial upper bound on that share is within the risk allowed. The
-confidence is divided by the number of bounds looked at (strata x rules x cutoffs) and the
-risk by the number of rules, so all guarantees hold together. Of the cutoffs that may be
-used, the one that rejects most documents labelled bad is taken, the mildest of equal ones.
-With too few labels no cutoff may be used and the rule rejects nothing.
+Each rule measures a share of a text and divides it by a limit that ordinary text seldom
+exceeds. The worst of these is the document's score. Documents labelled good show, for every
+cutoff of a fixed grid, how many of them it would reject. A cutoff may be used in a stratum
+only if the exact binomial upper bound on that share is within the risk allowed. Cutoffs are
+tested from the mildest on up to the first that fails, so the tests of a stratum need no
+correction among each other; the doubt is divided by the number of strata, and all
+guarantees hold together. Of the cutoffs that may be used, the one that rejects most
+documents labelled bad is taken, the mildest of equal ones. With fewer than 80 good labels
+in a stratum no cutoff may be used and nothing is rejected there.
 
 A null text has no words. Labels that are null are not used; a document labelled both good
 and bad counts as bad. Repeated rows are judged alike. Other columns are never read.
@@ -15,6 +17,7 @@ and bad counts as bad. Repeated rows are judged alike. Other columns are never r
 from __future__ import annotations
 
 import math
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +28,17 @@ from clickgem.llm.text import WORD_GAPS, extended, hash_runs, hash_words, per_ba
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
 
-# What each rule measures, as a share from 0 to 1.
+# What each rule measures, as a share from 0 to 1, and the share that ordinary text seldom exceeds.
 RULES = {
-    "symbols": "n_symbols / word_chars",
-    "repeated_lines": "n_dup_lines / n_lines",
-    "repeated_words": "n_repeat_words / n_words",
-    "capitals": "n_capitals / word_chars",
-    "marks": "n_marks / word_chars",
+    "n_symbols / word_chars": 0.1,
+    "n_dup_lines / n_lines": 0.3,
+    "n_repeat_words / n_words": 0.3,
+    "n_capitals / word_chars": 0.3,
+    "n_marks / word_chars": 0.1,
 }
-CUTOFFS = 25
+# Steps of the score's grid: this many up to the limit, and the highest that a share of 1 can reach.
+STEPS = 20
+CUTOFFS = 200
 # Strata are text lengths in words; each starts here.
 STRATA = (0, 200, 1000)
 
@@ -93,39 +98,38 @@ def _stratum() -> Column:
     return found
 
 
-def _step(rule: str) -> Column:
-    """A rule's score as a step of the grid; a score of 0 is never rejected."""
-    return F.coalesce(F.ceil(F.try_divide(*map(F.col, RULES[rule].split(" / "))) * CUTOFFS), F.lit(0))
+def _step() -> Column:
+    """The score as a step of the grid; a score of 0 is never rejected."""
+    shares = [F.try_divide(*map(F.col, rule.split(" / "))) / limit for rule, limit in RULES.items()]
+    return F.least(F.coalesce(F.ceil(F.greatest(*shares) * STEPS), F.lit(0)), F.lit(CUTOFFS))
 
 
-def choose_cutoffs(labelled: DataFrame, risk: float = RISK, confidence: float = CONFIDENCE) -> dict[tuple[int, str], int]:
-    """For each stratum and rule the lowest grid step that it rejects, if it rejects any.
+def choose_cutoffs(labelled: DataFrame, risk: float = RISK, confidence: float = CONFIDENCE) -> dict[int, int]:
+    """For each stratum the lowest grid step that is rejected, if any is.
 
     ``labelled`` holds the counts of documents with a column ``good`` (1 or 0). Only their
-    histogram, at most 2 x strata x rules x cutoffs rows, comes to the driver.
+    histogram, at most 2 x strata x steps rows, comes to the driver.
     """
-    steps = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), _step(r).alias("step")) for r in RULES]))
-    rows = labelled.select(_stratum().alias("stratum"), "good", steps.alias("x")).groupBy("good", "stratum", "x.rule", "x.step").count().collect()
-    names = list(RULES)
-    histogram = np.zeros((2, len(STRATA), len(names), CUTOFFS + 1), np.int64)
-    for good, stratum, rule, step, n in rows:
-        histogram[int(good), stratum, names.index(rule), min(step, CUTOFFS)] += n
+    histogram = np.zeros((2, len(STRATA), CUTOFFS + 1), np.int64)
+    for good, stratum, step, n in labelled.groupBy("good", _stratum().alias("stratum"), _step().alias("step")).count().collect():
+        histogram[int(good), stratum, step] += n
     rejected = histogram[..., ::-1].cumsum(-1)[..., ::-1]  # by the cutoff at each step
-    doubt = (1 - confidence) / (len(STRATA) * len(names) * CUTOFFS)
+    doubt = (1 - confidence) / len(STRATA)
     chosen = {}
-    for stratum, rule in np.ndindex(len(STRATA), len(names)):
-        bad, good = rejected[:, stratum, rule].tolist()
-        allowed = [c for c in range(1, CUTOFFS + 1) if bad[c] and within_risk(good[c], good[0], risk / len(names), doubt)]
-        if allowed:
-            chosen[stratum, names[rule]] = max(allowed, key=lambda c: (bad[c], c))
+    for stratum in range(len(STRATA)):
+        bad, good = rejected[:, stratum].tolist()
+        allowed = list(takewhile(lambda c: within_risk(good[c], good[0], risk, doubt), range(CUTOFFS, 0, -1)))
+        best = max(allowed, key=lambda c: (bad[c], c), default=None)
+        if best and bad[best]:
+            chosen[stratum] = best
     return chosen
 
 
-def passes(cutoffs: dict[tuple[int, str], int]) -> Column:
-    """Whether no rule rejects a row of counts."""
+def passes(cutoffs: dict[int, int]) -> Column:
+    """Whether a row of counts stays below its stratum's cutoff."""
     rejected = F.lit(False)
-    for (stratum, rule), cutoff in cutoffs.items():
-        rejected |= (_stratum() == stratum) & (_step(rule) >= cutoff)
+    for stratum, cutoff in cutoffs.items():
+        rejected |= (_stratum() == stratum) & (_step() >= cutoff)
     return ~rejected
 
 

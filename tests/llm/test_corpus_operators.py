@@ -163,6 +163,15 @@ def test_cutoffs_reject_bad_documents_and_need_evidence(spark):
     assert quality_rules.judge(counts, labels.limit(50), F.lit(True)).where("not passed").count() == 0
 
 
+def test_eighty_good_labels_are_enough_for_a_cutoff(spark):
+    counts = spark.range(110).selectExpr("id as doc_id", "2000L as n_words", "9000L as word_chars", "if(id < 30, 3000L, 5L) as n_symbols",
+                                         "0L as n_dup_lines", "0L as n_repeat_words", "1L as n_lines", "0L as n_capitals", "0L as n_marks")
+    labels = counts.selectExpr("doc_id", "if(n_symbols > 5, 0, 1) as quality")
+    passed = lambda labels: {r.doc_id for r in quality_rules.judge(counts, labels, F.lit(True)).where("passed").collect()}
+    assert passed(labels) == set(range(30, 110))
+    assert passed(labels.where("doc_id < 109")) == set(range(110))
+
+
 def test_binomial_bound():
     assert quality_rules.within_risk(0, 300, 0.01, 0.05)  # 0.99 ** 300 = 0.049
     assert not quality_rules.within_risk(0, 297, 0.01, 0.05)  # 0.99 ** 297 = 0.0505
