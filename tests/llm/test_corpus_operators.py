@@ -67,6 +67,13 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_short_texts_at_the_limit_are_linked_whatever_their_estimate(spark):
+    # Three of four shingles are shared, but far fewer than three of four registers.
+    texts = [" ".join(f"{i}{c}" for c in letters) for i in (4493, 8769) for letters in ("abcdefgh", "abcdefg")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 def test_rows_without_an_id_are_never_dropped(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (1, "a b c"), (2, "a b c")], "doc_id long, text string")
     assert sorted(str(r.doc_id) for r in near_dedup.drop_near_duplicates(docs).collect()) == ["1", "None", "None"]
