@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickgem.llm.bit_sliced_topk import top_k
 from clickgem.llm.byte_bpe import encode
+from clickgem.llm.compression_quality import score_quality, train
 from clickgem.llm.language_id import identify_language, train_profiles
 from clickgem.llm.lattice_lm import score_documents
 from clickgem.llm.near_dedup import near_duplicates
@@ -100,3 +101,12 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The words that a mix by source weights takes from every document."""
     mixed = mix(read(spark, root, "documents"), keep=["doc_id"])
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is of good quality, learnt from two thirds of the labels."""
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    docs = read(spark, root, "documents")
+    model = train(docs, read(spark, root, "labels").where(~held_out))
+    scores = score_quality(docs, model, keep=["doc_id", held_out.alias("held_out")])
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
