@@ -19,6 +19,7 @@ from clickgem.llm.language_id import identify_language, train_profiles
 from clickgem.llm.lattice_lm import score_documents
 from clickgem.llm.near_dedup import near_duplicates
 from clickgem.llm.page_text import main_text
+from clickgem.llm.phrase_automata import collocations
 from clickgem.llm.quality_rules import judge, text_counts
 from clickgem.llm.source_mixing import mix
 from clickgem.llm.substring_dedup import remove_repeats
@@ -110,3 +111,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = train(docs, read(spark, root, "labels").where(~held_out))
     scores = score_quality(docs, model, keep=["doc_id", held_out.alias("held_out")])
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return collocations(read(spark, root, "documents"))
