@@ -3,12 +3,13 @@
 Texts are lower-cased (A-Z) and cut at punctuation and line ends into pieces, within which
 phrases lie. Everything is counted by language; a null one is ``und``.
 
-1. Word pairs are counted by hash. Those that occur often enough set a bit in a filter of
-   fixed size: a phrase can only be frequent if all its pairs are.
-2. Each task counts the words and the phrases made of such pairs, and cuts its sorted list
+1. Words and pairs of words are counted by hash. Those that occur often enough set a bit in a
+   filter of fixed size: a phrase can only be frequent if all its words and pairs are.
+2. Each task counts such words and the phrases made of such pairs, and cuts its sorted list
    into ranges of prefixes (the first two words, by hash).
-3. The lists of a range become one acyclic automaton: states are prefixes, arcs are words,
-   and the weights of equal paths are summed. It gives the exact count of each phrase.
+3. The lists of a range are merged, a few at a time, into one acyclic automaton: states are
+   prefixes, arcs are words, and the weights of equal paths are summed. It gives the exact
+   count of each phrase.
 4. The automata are composed by joins on the parts that each phrase can be cut into, which
    gives the counts of the parts, and from them the scores.
 
@@ -34,7 +35,11 @@ from clickgem.llm.workspace import Workspace
 
 NO_LANGUAGE = "und"
 # Bytes of text that a task counts at once.
-SLICE = 16 << 20
+SLICE = 4 << 20
+# Rows whose texts are copied out of a batch at once.
+ROWS = 500
+# Rows of lists that are merged at once.
+MERGED = 300_000
 # The filter has two to this power bits.
 FILTER_BITS = 27
 
@@ -66,6 +71,10 @@ class Words:
         self.hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in self.vocabulary.to_pylist()], np.uint64)
         self.salts = np.array([xxhash.xxh3_64_intdigest(x) for x in self.languages], np.uint64)
 
+    def word_hashes(self, at: np.ndarray) -> np.ndarray:
+        """A hash of the language and the word at each place."""
+        return mix(self.hashes[self.ids[at]] + self.salts[self.language[at]])
+
     def pair_hashes(self, at: np.ndarray) -> np.ndarray:
         """A hash of the language and the two words from each place."""
         return mix(self.hashes[self.ids[at]] * GOLDEN + self.hashes[self.ids[at + 1]] + self.salts[self.language[at]])
@@ -74,7 +83,7 @@ class Words:
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     """The words of consecutive texts, about ``SLICE`` bytes at a time; long texts are cut between pieces."""
     held, languages, size = [], [], 0
-    for batch in batches:
+    for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
         for text, language in zip(texts(batch, "text"), batch.column("lang").to_pylist()):
             start = 0
             while start < len(text):
@@ -108,21 +117,22 @@ def as_rows(found: list[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names)
 
 
-def count_pairs(count: int, least: int) -> Callable:
-    """Counts of word pairs as ``part, pairs, counts``: packed hashes and numbers up to ``least``."""
+def count_hashes(count: int, least: int) -> Callable:
+    """Counts of words and pairs as ``part, hashes, counts``: packed hashes and numbers up to ``least``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in slices(batches):
-            pairs, counts = np.unique(words.pair_hashes(np.flatnonzero(words.goes_on)), return_counts=True)
+            found = np.concatenate((words.word_hashes(np.arange(len(words.ids))), words.pair_hashes(np.flatnonzero(words.goes_on))))
+            found, counts = np.unique(found, return_counts=True)
             counts = np.minimum(counts, least).astype(np.uint16)
-            yield from as_rows([(k, pairs[a:b].tobytes(), counts[a:b].tobytes()) for k, a, b in cuts(ranges(pairs, count), count)],
-                               ["part", "pairs", "counts"])
+            yield from as_rows([(k, found[a:b].tobytes(), counts[a:b].tobytes()) for k, a, b in cuts(ranges(found, count), count)],
+                               ["part", "hashes", "counts"])
 
     return run
 
 
 def frequent_bits(least: int) -> Callable:
-    """The filter's bits for the pairs in a partition, as ``first_byte, bits``."""
+    """The filter's bits for the hashes in a partition, as ``first_byte, bits``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, list[tuple[bytes, bytes]]] = {}
@@ -130,10 +140,10 @@ def frequent_bits(least: int) -> Callable:
             for part, *packed in zip(*(c.to_pylist() for c in batch.columns)):
                 parts.setdefault(part, []).append(packed)
         for packed in parts.values():
-            pairs, counts = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*packed), (np.uint64, np.uint16)))
-            order = np.argsort(pairs)
-            starts = np.flatnonzero(np.diff(pairs[order], prepend=pairs[order[0]] ^ np.uint64(1)))
-            frequent = pairs[order[starts]][np.add.reduceat(counts[order].astype(np.int64), starts) >= least]
+            hashes, counts = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*packed), (np.uint64, np.uint16)))
+            order = np.argsort(hashes)
+            starts = np.flatnonzero(np.diff(hashes[order], prepend=hashes[order[0]] ^ np.uint64(1)))
+            frequent = hashes[order[starts]][np.add.reduceat(counts[order].astype(np.int64), starts) >= least]
             if len(frequent):
                 bits = (frequent >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 first = int(bits[0]) // 8
@@ -144,54 +154,66 @@ def frequent_bits(least: int) -> Callable:
     return run
 
 
-def pair_filter(docs: DataFrame, count: int, least: int) -> np.ndarray:
-    """A bit for each pair of words that may occur ``least`` times; its size never changes."""
-    pairs = docs.mapInArrow(count_pairs(count, least), "part long, pairs binary, counts binary")
-    marked = pairs.repartition(count, "part").mapInArrow(frequent_bits(least), "first_byte long, bits binary")
+def frequency_filter(docs: DataFrame, count: int, least: int) -> np.ndarray:
+    """A bit for each word and pair that may occur ``least`` times; its size never changes."""
+    hashes = docs.mapInArrow(count_hashes(count, least), "part long, hashes binary, counts binary")
+    marked = hashes.repartition(count, "part").mapInArrow(frequent_bits(least), "first_byte long, bits binary")
     found = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     for first, bits in marked.toLocalIterator():
         found[first:first + len(bits)] |= np.frombuffer(bits, np.uint8)
     return found
 
 
+def passes(marked: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit in the filter."""
+    bits = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (marked[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def phrase_list(words: Words, marked: np.ndarray, longest: int, count: int) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Ranges and rows of a slice's phrases: language, words (nulls after the last one), count.
+
+    A row without words has the number of all words of a language.
+    """
+    size, pairs = len(words.vocabulary), np.flatnonzero(words.goes_on)
+    goes_on = np.zeros(len(words.ids), bool)
+    goes_on[pairs[passes(marked, words.pair_hashes(pairs))]] = True
+    languages = pa.array(words.languages, pa.string())
+    parts = [ranges(words.salts, count)]
+    columns = [[languages, *[pa.nulls(len(languages), pa.binary())] * longest, pa.array(np.bincount(words.language, minlength=len(languages)), pa.int32())]]
+    # Level by level: ``state`` numbers the prefixes that begin at the places ``at``.
+    at = np.flatnonzero(passes(marked, words.word_hashes(np.arange(len(words.ids)))))
+    state = words.language[at]
+    for length in range(1, longest + 1):
+        if length > 1:
+            kept = goes_on[at + length - 2]
+            at, state = at[kept], state[kept]
+        if not len(at):
+            break
+        _, first, state, counts = np.unique(state * size + words.ids[at + length - 1], return_index=True, return_inverse=True, return_counts=True)
+        first = at[first]
+        parts.append(ranges(words.pair_hashes(first) if length > 1 else words.word_hashes(first), count))
+        own = [words.vocabulary.take(pa.array(words.ids[first + i])) if i < length else pa.nulls(len(first), pa.binary()) for i in range(longest)]
+        columns.append([languages.take(pa.array(words.language[first])), *own, pa.array(counts, pa.int32())])
+    return np.concatenate(parts), pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*columns)], list(map(str, range(longest + 2))))
+
+
 def count_phrases(shared, longest: int, count: int) -> Callable:
     """Sorted phrase counts as ``part, list``: each list is an Arrow table of one prefix range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in slices(batches):
-            size = len(words.vocabulary)
-            # Level by level: prefixes one word shorter are numbered, and so are their first places.
-            state, at = words.language * size + words.ids, np.arange(len(words.ids))
-            pairs = np.flatnonzero(words.goes_on)
-            bits = words.pair_hashes(pairs) >> np.uint64(64 - FILTER_BITS)
-            hit = shared.value[(bits >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - (bits & np.uint64(7))).astype(np.uint8) & 1
-            goes_on = np.zeros(len(words.ids), bool)
-            goes_on[pairs[hit == 1]] = True
-            levels = []
-            for length in range(1, longest + 1):
-                if length > 1:
-                    kept = goes_on[at + length - 2]
-                    at = at[kept]
-                    state = state[kept] * size + words.ids[at + length - 1]
-                if not len(at):
-                    break
-                _, first, state, counts = np.unique(state, return_index=True, return_inverse=True, return_counts=True)
-                first = at[first]
-                own = words.pair_hashes(first) if length > 1 else mix(words.hashes[words.ids[first]] + words.salts[words.language[first]])
-                columns = [words.vocabulary.take(pa.array(words.ids[first + i])) if i < length else pa.nulls(len(first), pa.binary()) for i in range(longest)]
-                levels.append((ranges(own, count), [pa.array(words.languages[words.language[first]], pa.string()), *columns, pa.array(counts)]))
-            if levels:
-                part = np.concatenate([p for p, _ in levels])
-                order = np.argsort(part, kind="stable")
-                table = pa.RecordBatch.from_arrays([pa.concat_arrays(c).take(pa.array(order)) for c in zip(*(c for _, c in levels))], list(map(str, range(longest + 2))))
-                yield from as_rows([(k, packed(table.slice(a, b - a))) for k, a, b in cuts(part[order], count)], ["part", "list"])
+            part, table = phrase_list(words, shared.value, longest, count)
+            order = np.argsort(part, kind="stable")
+            table = table.take(pa.array(order))
+            yield from as_rows([(k, packed(table.slice(a, b - a))) for k, a, b in cuts(part[order], count)], ["part", "list"])
 
     return run
 
 
 def packed(table: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as stream:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write_batch(table)
     return sink.getvalue().to_pybytes()
 
@@ -200,7 +222,8 @@ class Automaton:
     """States are prefixes and arcs are words; the states of one length are a level.
 
     ``levels[i]`` holds, for each arc that leads to a prefix of ``i + 1`` symbols, the state it
-    leaves, its symbol and its weight, sorted by both. The first symbol is the language.
+    leaves, its symbol and its weight, sorted by both. The first symbol is the
+    language, and its weight the number of its words.
     """
 
     def __init__(self, lists: pa.Table):
@@ -218,38 +241,49 @@ class Automaton:
             weight = np.bincount(state[ends], weights[rows[ends]], len(arcs)).astype(np.int64)
             self.levels.append((*np.divmod(arcs, max(len(self.symbols), 1)), weight))
 
-    def paths(self, least: int) -> Iterator[tuple[int, pa.Array, pa.Array, np.ndarray]]:
-        """For each length: languages, phrases and weights of the paths that weigh ``least`` or more."""
-        language = phrase = None
-        for length, (origin, symbol, weight) in enumerate(self.levels):
-            last = self.symbols.take(pa.array(symbol))
-            if length == 0:
-                language = last
-                continue
-            language = language.take(pa.array(origin))
-            phrase = pc.binary_join_element_wise(phrase.take(pa.array(origin)), last, b" ") if length > 1 else last
+    def paths(self, least: int = 1) -> Iterator[tuple[list[pa.Array], pa.Array]]:
+        """For each length the symbols and weights of the paths that weigh ``least`` or more."""
+        path: list[pa.Array] = []
+        for origin, symbol, weight in self.levels:
+            path = [*(c.take(pa.array(origin)) for c in path), self.symbols.take(pa.array(symbol))]
             heavy = pa.array(weight >= least)
-            yield length, language.filter(heavy), phrase.filter(heavy), weight[weight >= least]
-
-    def totals(self) -> Iterator[tuple[bytes, int]]:
-        """The weight of all single words of each language."""
-        origin, _, weight = self.levels[1]
-        for symbol, total in zip(self.levels[0][1].tolist(), np.bincount(origin, weight, len(self.levels[0][1])).tolist()):
-            yield self.symbols[symbol].as_py(), int(total)
+            yield [c.filter(heavy) for c in path], pa.array(weight).filter(heavy)
+
+    def as_list(self) -> pa.Table:
+        """All paths as one sorted list."""
+        found = []
+        for path, weights in self.paths():
+            rest = [pa.nulls(len(weights), pa.binary())] * (len(self.levels) - len(path))
+            found.append([path[0].cast(pa.string()), *path[1:], *rest, weights])
+        return pa.table([pa.chunked_array(c) for c in zip(*found)], list(map(str, range(len(self.levels) + 1))))
+
+
+def merge(lists: Iterator[pa.Table]) -> Automaton | None:
+    """The automaton of all lists. Lists are merged whenever many rows are held."""
+    held, rows, limit = [], 0, MERGED
+    for found in lists:
+        held.append(found.set_column(found.num_columns - 1, str(found.num_columns - 1), found.column(-1).cast(pa.int64())))
+        rows += len(found)
+        if rows > limit:
+            held = [Automaton(pa.concat_tables(held)).as_list()]
+            rows = len(held[0])
+            limit = MERGED + 2 * rows
+    return Automaton(pa.concat_tables(held)) if held else None
 
 
 def unite(least: int) -> Callable:
     """Frequent phrases of a partition's ranges as ``lang, size, phrase, n``; size 0 has the languages' words."""
-    names = ["lang", "size", "phrase", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = [pa.ipc.open_stream(x).read_all() for batch in batches for x in batch.column("list").to_pylist()]
-        if not lists:
+        automaton = merge(pa.ipc.open_stream(x.as_buffer()).read_all() for batch in batches for x in batch.column("list"))
+        if not automaton:
             return
-        automaton = Automaton(pa.concat_tables(lists))
-        yield from as_rows([(lang.decode(), 0, "", n) for lang, n in automaton.totals()], names)
-        for size, language, phrase, n in automaton.paths(least):
-            yield pa.RecordBatch.from_arrays([language.cast(pa.string()), pa.array(np.full(len(n), size)), phrase.cast(pa.string()), pa.array(n)], names)
+        for size, ((language, *words), n) in enumerate(automaton.paths(least)):
+            if size == 0:
+                (language, *_), n = next(automaton.paths())
+            phrase = pc.binary_join_element_wise(*words, b" ") if words else pa.array([b""] * len(n), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [language.cast(pa.string()), pa.array(np.full(len(n), size)), phrase.cast(pa.string()), n], ["lang", "size", "phrase", "n"])
 
     return run
 
@@ -262,7 +296,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", language: str = "lang", l
     spark = docs.sparkSession
     docs = docs.select(F.col(text).alias("text"), F.coalesce(F.col(language), F.lit(NO_LANGUAGE)).alias("lang"))
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = spark.sparkContext.broadcast(pair_filter(docs, count, least))
+    shared = spark.sparkContext.broadcast(frequency_filter(docs, count, least))
     lists = docs.mapInArrow(count_phrases(shared, longest, count), "part long, list binary")
     return lists.repartition(count, "part").select("list").mapInArrow(unite(least), "lang string, size long, phrase string, n long")
 
