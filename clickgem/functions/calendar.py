@@ -9,10 +9,28 @@ DATE_COLUMNS = ("date_key", "full_date", "year", "quarter", "month", "month_name
                 "week_of_year", "day_of_month", "day_of_week", "day_name")
 
 
+# Epoch seconds of the first and the last second that a date can show (years 1 to 9999).
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def epoch_number(ts_text: Column) -> Column:
+    """Integer text as a number; NULL for other text."""
+    return F.when(ts_text.rlike(r"^-?[0-9]+\z"), ts_text.try_cast("bigint"))
+
+
+def datable(seconds: Column) -> Column:
+    """Epoch seconds within the years 1 to 9999; NULL for others, such as stamps in microseconds."""
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
+
+
+def epoch_text_time(ts_text: Column) -> Column:
+    """UTC time of epoch seconds held as integer text; NULL for other text and undatable numbers."""
+    return F.timestamp_seconds(datable(epoch_number(ts_text)))
+
+
 def epoch_text_date(ts_text: Column) -> Column:
-    """UTC date of epoch seconds held as integer text; NULL when not integer text."""
-    secs = F.when(ts_text.rlike(r"^-?[0-9]+\z"), ts_text.try_cast("bigint"))
-    return F.to_date(F.timestamp_seconds(secs))
+    """The UTC date of :func:`epoch_text_time`."""
+    return F.to_date(epoch_text_time(ts_text))
 
 
 def sunday_week(d: Column) -> Column:

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickgem.functions.calendar import datable
 from clickgem.functions.options import sql_labelled_items
 from clickgem.functions.values import fresh, ident, sql_field, sql_json_text, sql_type_name, with_parsed
 from clickgem.sources.raw_events import RESTORED_EVENTS_SQL, classify_docs, event_id_column, kept_rank
@@ -79,8 +80,9 @@ def time_stamp_seconds(v: str, doc: str) -> list[Column]:
 
 
 def time_range_of(stamps: DataFrame) -> DataFrame:
-    return stamps.agg(F.timestamp_seconds(F.min("t")).alias("min_time"),
-                      F.timestamp_seconds(F.max("t")).alias("max_time"))
+    t = datable(F.col("t"))
+    return stamps.agg(F.timestamp_seconds(F.min(t)).alias("min_time"),
+                      F.timestamp_seconds(F.max(t)).alias("max_time"))
 
 
 def time_range(raw: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgem.functions.calendar import date_attributes, epoch_text_date
+from clickgem.functions.calendar import date_attributes, epoch_number, epoch_text_date
 from clickgem.functions.keys import surrogate_key
 from clickgem.functions.prices import parse_price
 from clickgem.operators.skew import hot_keys, salted_left_join
@@ -41,7 +41,7 @@ def dim_customers_unique(staged: DataFrame) -> DataFrame:
     The guest id carries a tenth of all rows; the aggregation is map-side combined,
     so each task sends one partial row per customer.
     """
-    ts = F.when(F.col("time_stamp").rlike(r"^-?[0-9]+\z"), F.col("time_stamp").try_cast("bigint"))
+    ts = epoch_number(F.col("time_stamp"))
     per = staged.select("customer_id", "email_address", "time_stamp", ts.alias("ts")).groupBy("customer_id").agg(
         F.max_by("email_address", F.struct(F.col("ts"), F.col("email_address"))).alias("email_address"),
         F.min("time_stamp").alias("first_seen_at"), F.max("time_stamp").alias("last_seen_at"))
@@ -137,6 +137,23 @@ def _with_product_key(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.withColumn("_line_pid", pid).join(keys, F.col("_line_pid") == F.col("_pid"), "left")
 
 
+def distinct_lines() -> Column:
+    """The different lines of an event's cart, without their options."""
+    fields = ("product_id", "amount", "price", "currency")
+    return F.array_distinct(F.transform("cart_products", lambda l: F.struct(*[l.getField(n).alias(n) for n in fields])))
+
+
+def priced_lines(rows: DataFrame, rates: DataFrame, line: str = "l") -> DataFrame:
+    """All columns and ``price_usd``, the dollar price of the cart line in column ``line``.
+
+    A currency with several rates takes the largest; one without a rate counts as dollars.
+    """
+    rate = broadcast_if_small(rates.groupBy(F.col("currency").alias("_currency")).agg(F.max("rate_to_usd").alias("_rate")))
+    joined = rows.join(rate, F.col(f"{line}.currency") == F.col("_currency"), "left")
+    price = parse_price(F.col(f"{line}.price")) * F.coalesce("_rate", F.lit(1.0))
+    return joined.withColumn("price_usd", price).drop("_currency", "_rate")
+
+
 def fact_sales_unique(staged: DataFrame, rates: DataFrame, customers: DataFrame, locations: DataFrame,
                       products: DataFrame) -> DataFrame:
     """The sales fact without fan-out: one row per completed checkout and distinct cart line.
@@ -145,18 +162,13 @@ def fact_sales_unique(staged: DataFrame, rates: DataFrame, customers: DataFrame,
     Repeated events count once, an empty cart gives one row without a product, and a
     currency with several rates takes the largest.
     """
-    line_fields = ("product_id", "amount", "price", "currency")
-    lines = F.transform("cart_products", lambda l: F.struct(*[l.getField(n).alias(n) for n in line_fields]))
     work_root(staged.sparkSession)
     f = staged.filter(F.col("collection") == "checkout_success").distinct().select(
         "event_id", "order_id", "store_id", "is_paypal", "customer_id", "ip_address",
         F.date_format(epoch_text_date(F.col("time_stamp")), "yyyyMMdd").cast("bigint").alias("date_key"),
-        F.explode_outer(F.array_distinct(lines)).alias("l")).checkpoint()
+        F.explode_outer(distinct_lines()).alias("l")).checkpoint()
     hot_customers, hot_addresses = hot_keys(f, "customer_id"), hot_keys(f, "ip_address")
-    rate = broadcast_if_small(rates.groupBy("currency").agg(F.max("rate_to_usd").alias("rate")))
-    f = f.select("*", "l.currency", F.col("l.product_id").alias("line_product_id"), "l.amount",
-                 parse_price(F.col("l.price")).alias("price_numeric")).join(rate, "currency", "left")
-    f = f.withColumn("price_usd", F.col("price_numeric") * F.coalesce("rate", F.lit(1.0)))
+    f = priced_lines(f, rates).select("*", F.col("l.product_id").alias("line_product_id"), "l.amount")
     f = salted_left_join(f, customers.select("customer_id", "customer_key"), "customer_id", hot=hot_customers)
     f = salted_left_join(f, locations.select("ip_address", "location_key"), "ip_address", hot=hot_addresses)
     return _with_product_key(f, products).withColumnRenamed("line_product_id", "product_id").select(*FACT_COLUMNS)

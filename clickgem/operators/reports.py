@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickgem.functions.calendar import epoch_text_date
+from clickgem.functions.calendar import epoch_text_date, epoch_text_time
 from clickgem.operators.marts import EVENT_DATE_SQL, NULL_KEY_SQL, STAR_SQL
 from clickgem.operators.skew import salted_left_join
 from clickgem.operators.staging import STG_OPTIONS_BODY_SQL
@@ -35,9 +35,7 @@ def star_quality_checks(models: list[tuple[str, str, DataFrame]]) -> DataFrame:
 
 def source_freshness(summary: DataFrame, as_of: Column, warn_hours: float, error_hours: float) -> DataFrame:
     """Age of the latest loaded event against warn and error thresholds."""
-    ts = F.col("time_stamp")
-    secs = F.when(ts.rlike(r"^-?[0-9]+\z"), ts.try_cast("bigint"))
-    latest = summary.agg(F.max(secs).alias("s")).select(F.timestamp_seconds("s").alias("latest_event_at"))
+    latest = summary.agg(F.max(epoch_text_time(F.col("time_stamp"))).alias("latest_event_at"))
     age = (F.unix_micros(as_of) - F.unix_micros(F.col("latest_event_at"))) / F.lit(3_600_000_000.0)
     return latest.select(
         "latest_event_at", age.alias("age_hours"),
@@ -130,9 +128,7 @@ def recommendation_click_through(staged: DataFrame) -> DataFrame:
 
 def daily_event_counts(staged: DataFrame) -> DataFrame:
     """Loaded events per UTC day and event type."""
-    ts = F.col("time_stamp")
-    secs = F.when(ts.rlike(r"^-?[0-9]+\z"), ts.try_cast("bigint"))
-    return staged.select(F.to_date(F.timestamp_seconds(secs)).alias("event_date"), "collection").groupBy(
+    return staged.select(epoch_text_date(F.col("time_stamp")).alias("event_date"), "collection").groupBy(
         "event_date", "collection").agg(F.count(F.lit(1)).alias("event_count"))
 
 

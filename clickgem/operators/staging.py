@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickgem.functions.calendar import epoch_text_time
 from clickgem.functions.prices import parse_price
 from clickgem.sources.tables import broadcast_if_small
 from clickgem.operators.load_profile import LANDED_PRODUCTS_SQL_CTE
@@ -43,9 +44,7 @@ def stg_events(summary: DataFrame) -> DataFrame:
 
 def stg_events_typed(staged: DataFrame) -> DataFrame:
     """Staged events plus ``event_at``: integer-text epoch seconds as a UTC timestamp."""
-    ts = F.col("time_stamp")
-    secs = F.when(ts.rlike(r"^-?[0-9]+\z"), ts.try_cast("bigint"))
-    return staged.withColumn("event_at", F.timestamp_seconds(secs))
+    return staged.withColumn("event_at", epoch_text_time(F.col("time_stamp")))
 
 
 def stg_locations(locations: DataFrame) -> DataFrame:

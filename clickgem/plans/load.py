@@ -10,18 +10,14 @@ from clickgem.plans.crawl import run_crawl
 from clickgem.plans.ingest import ip_locations
 from clickgem.plans.inputs import landed_locations, landed_products, landed_summary, loaded, raw_events, table
 from clickgem.session import run_folder, use_utc
-from clickgem.sources.tables import materialize
+from clickgem.sources.tables import materialize, stream_table
 from clickgem.streaming import landing
 
 
 def notice_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``file_arrivals`` notices read as a stream of Parquet files under ``root``."""
+    """The ``file_arrivals`` notices as a stream."""
     use_utc(spark)
-    schema = table(spark, root, "file_arrivals").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "file_arrivals.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return stream_table(spark, root, "file_arrivals", max_files_per_trigger)
 
 
 def route_landing_files(spark: SparkSession, root: str) -> DataFrame:

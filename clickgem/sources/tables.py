@@ -15,6 +15,21 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A named Parquet table under ``root`` as a stream of its files.
+
+    The table is a folder of files, each read once, also those added later, or a single file.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    reader = spark.readStream.schema(read_table(spark, root, name).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    # A stream reads folders only; the filter leaves this one file.
+    return reader.option("pathGlobFilter", path.getName()).parquet(root)
+
+
 def scan_bytes(df: DataFrame) -> int:
     """Optimizer size estimate of ``df``; for a file scan, the total size of its files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
