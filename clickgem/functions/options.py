@@ -43,6 +43,11 @@ def _has_label(item: str) -> str:
     return f"({sql_field(item, 'option_label')} IS NOT NULL)"
 
 
+def sql_item_texts(needed: str, text: str) -> str:
+    """The JSON texts of the items of an array's ``text``, or none if they are not ``needed``."""
+    return f"CASE WHEN {needed} THEN coalesce(from_json({text}, 'array<string>'), CAST(array() AS array<string>)) ELSE CAST(array() AS array<string>) END"
+
+
 def sql_options(v: str, text: str) -> str:
     """Entries of one option value.
 
@@ -50,17 +55,19 @@ def sql_options(v: str, text: str) -> str:
     value's JSON text; the text is only evaluated for objects and for array items
     that are objects without a label.
     """
-    item, i = fresh("it"), fresh("i")
+    item, item_text, x = fresh("it"), fresh("t"), fresh("x")
     labelled = _entry(*(sql_text0(sql_field(item, n)) for n in OPTION_FIELDS))
-    item_text = f"element_at(from_json({text}, 'array<string>'), {i} + 1)"
     per_item = (
         f"CASE WHEN {sql_is_object(item)} AND {_has_label(item)} THEN array({labelled}) "
         f"WHEN {sql_is_object(item)} THEN {_key_entries(item, item_text)} "
         f"ELSE array({_entry(sql_text0(item), EMPTY, EMPTY, EMPTY)}) END")
     k = sql_kind(v)
+    items = f"try_variant_get({v}, '$', 'array<variant>')"
+    # The array's text is read once, and only if an item's key order is needed.
+    texts = sql_item_texts(f"exists({items}, {x} -> {sql_is_object(x)} AND NOT {_has_label(x)})", text)
     return (
         f"CAST(CASE WHEN {k} = 'OBJECT' THEN {_key_entries(v, text)} "
-        f"WHEN {k} = 'ARRAY' THEN flatten(transform(try_variant_get({v}, '$', 'array<variant>'), ({item}, {i}) -> {per_item})) "
+        f"WHEN {k} = 'ARRAY' THEN flatten(zip_with({items}, {texts}, ({item}, {item_text}) -> {per_item})) "
         f"ELSE CAST(array() AS {OPTION_DDL}) END AS {OPTION_DDL})"
     )
 

@@ -36,9 +36,21 @@ def ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+# Numbers written as floats that a VARIANT would hold as decimals without their sign or point:
+# negative zeros, and those with 19 digits or more. They must lie outside of quoted text, so an
+# even number of quotes follows.
+LOST_FLOATS = r"(-0[.]0+|[0-9]{19,}[.][0-9]+)(?![0-9eE])"
+QUOTED_REST = r'(?=[^"]*+(?:"(?:[^"\\]++|\\.)*+"[^"]*+)*+$)'
+
+
 def parse(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """Parse JSON text into a VARIANT, NULL when it is not valid JSON.
+
+    An exponent is added to the floats that would otherwise be taken for integers.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    floats = F.regexp_replace(text, f"(?s){LOST_FLOATS}{QUOTED_REST}", "$1e0")
+    return F.try_parse_json(F.when(text.rlike(LOST_FLOATS), floats).otherwise(text))
 
 
 def with_parsed(df: DataFrame, text: str = "doc", out: str = "_v") -> DataFrame:
@@ -66,14 +78,16 @@ def sql_is_object(x: str) -> str:
 
 def sql_python_float_text(d: str) -> str:
     """Python's ``repr`` of double ``d``: fixed notation with at least one fractional
-    digit for 1e-4 <= |d| < 1e16, else ``<mantissa>e<sign><two or more digits>``."""
+    digit for 1e-4 <= |d| < 1e16, else ``<mantissa>e<sign><two or more digits>``; numbers
+    too large for a double are ``inf`` and ``-inf``."""
     java = f"cast({d} AS string)"
-    exp = f"cast(regexp_extract({java}, 'E(-?[0-9]+)$', 1) AS int)"
+    exp = f"try_cast(regexp_extract({java}, 'E(-?[0-9]+)$', 1) AS int)"
     fixed = (f"regexp_replace(regexp_replace(cast(cast({d} AS decimal(38,20)) AS string), '0+$', ''), "
              f"'[.]$', '.0')")
     sci = (f"concat(regexp_replace(regexp_extract({java}, '^(-?[0-9.]+)E', 1), '[.]0$', ''), 'e', "
            f"CASE WHEN {exp} < 0 THEN '-' ELSE '+' END, lpad(cast(abs({exp}) AS string), 2, '0'))")
-    return (f"CASE WHEN {d} IS NULL THEN NULL WHEN {d} = 0 THEN '0.0' "
+    return (f"CASE WHEN {d} IS NULL THEN NULL WHEN {d} = 0 THEN {java} "
+            f"WHEN abs({d}) = double('Infinity') THEN if({d} > 0, 'inf', '-inf') "
             f"WHEN abs({d}) >= 1e-4 AND abs({d}) < 1e16 THEN {fixed} ELSE {sci} END")
 
 

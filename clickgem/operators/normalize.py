@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgem.functions.options import sql_options
+from clickgem.functions.options import sql_item_texts, sql_options
 from clickgem.functions.values import (
     fresh, ident, sql_field, sql_is_object, sql_kind, sql_object_id, sql_text, with_parsed,
 )
@@ -49,9 +49,10 @@ def sql_cart_lines(v: str, doc: str) -> str:
     """
     cart = sql_field(v, "cart_products")
     cart_text = f"get_json_object({doc}, '$.cart_products')"
-    ln, j, x = fresh("ln"), fresh("j"), fresh("x")
-    line_text = f"element_at(from_json({cart_text}, 'array<string>'), {j} + 1)"
-    lines = (f"transform(try_variant_get({cart}, '$', 'array<variant>'), ({ln}, {j}) -> "
+    ln, line_text, x, y = fresh("ln"), fresh("t"), fresh("x"), fresh("y")
+    items = f"try_variant_get({cart}, '$', 'array<variant>')"
+    texts = sql_item_texts(f"exists({items}, {y} -> {sql_kind(sql_field(y, 'option'))} IN ('OBJECT', 'ARRAY'))", cart_text)
+    lines = (f"zip_with({items}, {texts}, ({ln}, {line_text}) -> "
              f"CASE WHEN {sql_is_object(ln)} THEN {_sql_cart_line(ln, line_text)} END)")
     k = sql_kind(cart)
     return (
