@@ -28,7 +28,8 @@ from clickgem.llm.text import CHUNKS, extended, per_batch, per_slice, texts
 # the space before them, then white space.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Chunks whose ids a Python worker remembers, and the longest of them in characters.
+# Chunks, and pre-tokens, after which a Python worker forgets those it has not met of late, and
+# the longest that it remembers.
 REMEMBERED = 250_000
 LONGEST_REMEMBERED = 40
 
@@ -68,12 +69,17 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.pre_token = regex.compile(PRE_TOKEN)
+        # Ids by chunk and by pre-token, each in a newer and an older half.
         self.known: dict[str, bytes] = {}
-        self.longest = max(map(len, ranks))
-        self.pairs = np.full(1 << 16, -1, np.int32)
-        for token, rank in ranks.items():
-            if len(token) == 2:
-                self.pairs[token[0] << 8 | token[1]] = rank
+        self.before: dict[str, bytes] = {}
+        self.merged: dict[bytes, bytes] = {}
+        self.merged_before: dict[bytes, bytes] = {}
+        # For each two tokens that make up a third one its rank, which is also its id.
+        self.pairs = {
+            ranks[token[:i]] << 32 | ranks[token[i:]]: rank for token, rank in ranks.items()
+            for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self.byte_pairs = np.array([self.pairs.get(a << 32 | b, -1) for a in self.bytes.tolist() for b in self.bytes.tolist()])
         self.tokens = {rank: token for token, rank in ranks.items()}
 
     @classmethod
@@ -85,86 +91,103 @@ class ByteBpe:
     def __reduce__(self):
         return ByteBpe, (self.ranks,)
 
-    def merge(self, pieces: list[bytes]) -> list[list[int]]:
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each pre-token."""
-        text = b"".join(pieces)
-        size = len(text)
-        wall = bytearray(size + 1)  # pre-tokens begin here
-        at = 0
-        for piece in pieces:
-            wall[at] = 1
-            at += len(piece)
-        wall[size] = 1
-        content = np.frombuffer(text, np.uint8).astype(np.int32)
-        first = np.full(size, -1, np.int32)
-        first[:-1] = np.where(np.frombuffer(wall, np.uint8)[1:size], -1, self.pairs[content[:-1] << 8 | content[1:]])
-        rank_at = array("i", first.tobytes())  # of the pair that begins at a token's first byte
-        end = array("q", range(1, size + 1))
-        before = array("q", range(-1, size))
-        queue, ranks, longest = RankQueue(), self.ranks.get, self.longest
-        bucket_of = queue.buckets.get
+        sizes = list(map(len, pieces))
+        content = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+        owner = np.repeat(np.arange(len(pieces)), sizes)
+        first = np.full(len(content), -1)
+        first[:-1] = np.where(owner[1:] == owner[:-1], self.byte_pairs[content[:-1] << 8 | content[1:]], -1)
+        # Lists by position; a token stands at its first byte. One more entry belongs to no piece.
+        ids, piece, rank_at = self.bytes[content].tolist(), [*owner.tolist(), -1], first.tolist()
+        end, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
+        queue, pairs = RankQueue(), self.pairs.get
+        buckets = queue.buckets
         order = np.argsort(first, kind="stable")
         order = order[np.searchsorted(first[order], 0):]
-        cuts = np.flatnonzero(np.diff(first[order])) + 1
-        for positions in np.split(order, cuts) if len(order) else ():
-            queue.put(int(first[positions[0]]), positions.tolist())
+        for positions in np.split(order, np.flatnonzero(np.diff(first[order])) + 1) if len(order) else ():
+            queue.put(rank_at[positions[0]], positions.tolist())
 
         while queue.top:
             rank, positions = queue.pop()
-            for k, p in enumerate(positions):
+            later, waiting = [], -1
+            for p in positions:
                 if rank_at[p] != rank:
                     continue
+                own = piece[p]
+                if own == waiting:  # a lower rank has come up in this piece
+                    later.append(p)
+                    continue
                 middle = end[p]
-                stop = end[middle]
-                end[p] = stop
-                rank_at[middle] = rank_at[p] = -1
-                lower = False
-                if not wall[stop]:
+                end[p] = stop = end[middle]
+                ids[p] = rank
+                rank_at[p] = rank_at[middle] = -1
+                if piece[stop] == own:
                     before[stop] = p
-                    if end[stop] - p <= longest and (new := ranks(text[p:end[stop]])) is not None:
+                    if (new := pairs(rank << 32 | ids[stop])) is not None:
                         rank_at[p] = new
-                        if (bucket := bucket_of(new)) is None:
-                            queue.put(new, [p])
+                        if new in buckets:
+                            buckets[new].append(p)
                         else:
-                            bucket.append(p)
-                        lower = new < rank
-                if not wall[p]:
-                    q = before[p]
-                    rank_at[q] = -1
-                    if stop - q <= longest and (new := ranks(text[q:stop])) is not None:
+                            queue.put(new, [p])
+                        if new < rank:
+                            waiting = own
+                q = before[p]
+                if piece[q] == own:
+                    if (new := pairs(ids[q] << 32 | rank)) is None:
+                        rank_at[q] = -1
+                    else:
                         rank_at[q] = new
-                        if (bucket := bucket_of(new)) is None:
-                            queue.put(new, [q])
+                        if new in buckets:
+                            buckets[new].append(q)
                         else:
-                            bucket.append(q)
-                        lower |= new < rank
-                if lower and k + 1 < len(positions):
-                    queue.put(rank, positions[k + 1:])
-                    break
+                            queue.put(new, [q])
+                        if new < rank:
+                            waiting = own
+            if later:
+                queue.put(rank, later)
 
         found, at = [], 0
-        while at < size:
-            if wall[at]:
-                found.append(own := [])
-            own.append(self.ranks[text[at:end[at]]])
-            at = end[at]
+        for length in sizes:
+            own, stop = [], at + length
+            while at < stop:
+                own.append(ids[at])
+                at = end[at]
+            found.append(array("I", own).tobytes())
         return found
 
     def learn(self, chunks: list[str]) -> None:
         """Work out the ids of new chunks together and remember them."""
+        if len(self.merged) > REMEMBERED:
+            self.merged_before, self.merged = self.merged, {}
         pieces = [[x.encode() for x in self.pre_token.findall(c)] for c in chunks]
-        new = list({x for own in pieces for x in own if x not in self.ranks})
-        ids = dict(zip(new, self.merge(new))) if new else {}
+        ranks, merged, older = self.ranks, self.merged, self.merged_before
+        new = []
+        for x in {x for own in pieces for x in own}.difference(merged):
+            if x in ranks:
+                merged[x] = array("I", [ranks[x]]).tobytes()
+            elif x in older:
+                merged[x] = older[x]
+            else:
+                new.append(x)
+        if new:
+            merged.update(zip(new, self.merge(new)))
         for chunk, own in zip(chunks, pieces):
-            self.known[chunk] = array("I", [i for x in own for i in ((self.ranks[x],) if x in self.ranks else ids[x])]).tobytes()
+            self.known[chunk] = merged[own[0]] if len(own) == 1 else b"".join(map(merged.__getitem__, own))
+        for x in new:
+            if len(x) > LONGEST_REMEMBERED:
+                del merged[x]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as unsigned 32-bit integers in a row, lowest byte first."""
         chunks = [CHUNKS(t) for t in texts]
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list(set().union(*chunks).difference(known))
+        if len(self.known) > REMEMBERED:
+            self.before, self.known = self.known, {}
+        known, older = self.known, self.before
+        unknown = set().union(*chunks).difference(known)
+        seen = unknown.intersection(older)
+        known.update(zip(seen, map(older.__getitem__, seen)))
+        new = list(unknown.difference(seen))
         self.learn(new)
         ids = [b"".join(map(known.__getitem__, own)) for own in chunks]
         for c in new:
