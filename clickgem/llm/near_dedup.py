@@ -34,9 +34,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgem.llm.components import connected_components
 from clickgem.llm.text import hash_runs, hash_words, mix, per_batch, texts
 from clickgem.llm.workspace import Workspace
+from clickgem.operators.components import connected_components
 
 SHINGLE = 5
 SIMILAR_PERCENT = 75
@@ -275,7 +275,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         by_cell(compared.join(classes.select("id", "n_shingles", "signature", "component"), "id"))
         .mapInArrow(propose, "a long, b long, likely double").groupBy("a").agg(F.max_by("b", F.struct("likely", "b")).alias("b"))
     )
-    found = connected_components(confirm(proposed, sets), space, "proposed")
+    found = connected_components(confirm(proposed, sets), lambda df, name: space.store(df, f"proposed_{name}"))
     joined = space.store(
         classes.drop("component").join(found.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id")), "joined")
@@ -287,7 +287,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rest = cells(members.join(mixed, "band", "left_semi")).join(joined.select("id", "n_shingles", "signature", "component"), "id")
     rest = by_cell(rest).mapInArrow(still_open, "cell long, number int, side int, id long, component long")
     bridges = by_cell(rest.join(sets, "id")).mapInArrow(link_in_cells, "a long, b long")
-    merged = connected_components(bridges, space, "merged")
+    merged = connected_components(bridges, lambda df, name: space.store(df, f"merged_{name}"))
     groups = joined.join(merged.toDF("component", "whole"), "component", "left").select(
         "digest", F.coalesce("whole", "component").alias("component_id"))
     group = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
