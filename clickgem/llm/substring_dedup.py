@@ -3,9 +3,9 @@
 A window is 35 consecutive words of one document. A word is removed if some window that
 covers it also starts anywhere else, in another document or in the same one.
 
-The search walks a sparse de Bruijn graph over runs of eight words. The run with the lowest
-hash in a window is the window's node, and consecutive windows with the same node form a
-path of the text, at most 28 windows long. Equal windows have equal nodes, so:
+Windows are grouped by minimizers: the run of eight words with the lowest hash in a window is
+the window's node, and consecutive windows with the same node form a path of the text, at most
+28 windows long. Equal windows have equal nodes, so:
 
 1. Paths whose node occurs once hold no repeated window.
 2. A node whose occurrences all lie on one and the same path does not branch, and a path
