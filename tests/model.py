@@ -36,20 +36,27 @@ def text0(v):
     return "" if t is None else t
 
 
+ENTRY_KEYS = ("option_label", "option_id", "value_label", "value_id")
+
+
+def entries(item):
+    """The entries that one item of an option array stands for."""
+    match item:
+        case {"option_label": _}:
+            return [tuple(text0(item.get(k, ABSENT)) for k in ENTRY_KEYS)]
+        case dict():
+            return by_key(item)
+        case _:
+            return [(text0(item), "", "", "")]
+
+
+def by_key(obj):
+    """An entry for each key, labelled by the key."""
+    return [(key, "", text0(value), "") for key, value in obj.items()]
+
+
 def options(v):
-    if v is ABSENT or not v or not isinstance(v, (list, dict)):
-        return []
-    if isinstance(v, dict):
-        return [(k, "", text0(x), "") for k, x in v.items()]
-    out = []
-    for item in v:
-        if isinstance(item, dict) and "option_label" in item:
-            out.append(tuple(text0(item.get(n, ABSENT)) for n in ("option_label", "option_id", "value_label", "value_id")))
-        elif isinstance(item, dict):
-            out.extend((k, "", text0(x), "") for k, x in item.items())
-        else:
-            out.append((text0(item), "", "", ""))
-    return out
+    return by_key(v) if isinstance(v, dict) else sum(map(entries, v), []) if isinstance(v, list) else []
 
 
 def cart(v):
