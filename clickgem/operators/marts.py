@@ -120,13 +120,13 @@ def fact_sales_order(staged: DataFrame, cart_usd: DataFrame, customers: DataFram
     # Stored once: the hot-key checks and both salted joins read it.
     work_root(staged.sparkSession)
     f = checkouts.join(lines, "event_id", "left").checkpoint()
-    hot_customers, hot_addresses = hot_keys(f, "customer_id"), hot_keys(f, "ip_address")
+    hot = hot_keys(f, ["customer_id", "ip_address"])
     # The guest id carries a large share of checkouts and fans out over its emails.
-    f = salted_left_join(f, customers.select("customer_id", "customer_key"), "customer_id", hot=hot_customers)
+    f = salted_left_join(f, customers.select("customer_id", "customer_key"), "customer_id", hot["customer_id"])
     day = broadcast_if_small(dates.select(F.col("full_date").alias("_d"), "date_key"))
     f = f.withColumn("_d", epoch_text_date(F.col("time_stamp"))).join(day, "_d", "left")
     # A shared NAT address carries a large share of events.
-    f = salted_left_join(f, locations.select("ip_address", "location_key"), "ip_address", hot=hot_addresses)
+    f = salted_left_join(f, locations.select("ip_address", "location_key"), "ip_address", hot["ip_address"])
     return _with_product_key(f, products).withColumnRenamed("line_product_id", "product_id").select(*FACT_COLUMNS)
 
 
@@ -167,10 +167,10 @@ def fact_sales_unique(staged: DataFrame, rates: DataFrame, customers: DataFrame,
         "event_id", "order_id", "store_id", "is_paypal", "customer_id", "ip_address",
         F.date_format(epoch_text_date(F.col("time_stamp")), "yyyyMMdd").cast("bigint").alias("date_key"),
         F.explode_outer(distinct_lines()).alias("l")).checkpoint()
-    hot_customers, hot_addresses = hot_keys(f, "customer_id"), hot_keys(f, "ip_address")
+    hot = hot_keys(f, ["customer_id", "ip_address"])
     f = priced_lines(f, rates).select("*", F.col("l.product_id").alias("line_product_id"), "l.amount")
-    f = salted_left_join(f, customers.select("customer_id", "customer_key"), "customer_id", hot=hot_customers)
-    f = salted_left_join(f, locations.select("ip_address", "location_key"), "ip_address", hot=hot_addresses)
+    f = salted_left_join(f, customers.select("customer_id", "customer_key"), "customer_id", hot["customer_id"])
+    f = salted_left_join(f, locations.select("ip_address", "location_key"), "ip_address", hot["ip_address"])
     return _with_product_key(f, products).withColumnRenamed("line_product_id", "product_id").select(*FACT_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickgem.functions.calendar import epoch_text_date, epoch_text_time
 from clickgem.operators.marts import EVENT_DATE_SQL, NULL_KEY_SQL, STAR_SQL
-from clickgem.operators.skew import salted_left_join
+from clickgem.operators.skew import hot_keys, salted_left_join
 from clickgem.operators.staging import STG_OPTIONS_BODY_SQL
 
 
@@ -45,7 +45,8 @@ def source_freshness(summary: DataFrame, as_of: Column, warn_hours: float, error
 def daily_sales_by_country(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Orders, fact lines and US-dollar revenue per (date_key, country_code)."""
     # Unmatched rows and a shared address are hot here.
-    j = salted_left_join(fact, locations.select("location_key", "country_code"), "location_key")
+    hot = hot_keys(fact, ["location_key"])["location_key"]
+    j = salted_left_join(fact, locations.select("location_key", "country_code"), "location_key", hot)
     return j.groupBy("date_key", "country_code").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("fact_lines"),

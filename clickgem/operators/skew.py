@@ -2,10 +2,10 @@
 
 A left join on a key where one value (a guest customer id, a shared NAT address)
 carries a big share of the left rows sends all of them to one task. The salted
-join spreads those rows over ``salts`` tasks by a deterministic hash of the row,
-and replicates only the hot keys' right rows once per salt; every other key joins
-as usual. Each left row still meets every matching right row exactly once, so the
-result equals the plain join.
+join spreads those rows over as many salts as the key's row count asks for, by a
+deterministic hash of the row, and replicates only the hot keys' right rows once per
+salt; every other key joins as usual. Each left row still meets every matching right
+row exactly once, so the result equals the plain join.
 """
 
 from __future__ import annotations
@@ -13,22 +13,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds more than this share of the left rows.
-HOT_SHARE = 0.01
-SALTS = 32
+# About how many left rows with one key a task may get.
+ROWS_PER_SALT = 1_000_000
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Keys holding more than ``share`` of the rows (at most ``1 / share`` of them).
+def hot_keys(df: DataFrame, keys: list[str], rows: int = ROWS_PER_SALT) -> dict[str, dict]:
+    """For each column in ``keys``, its values with more than ``rows`` rows and their numbers of salts.
 
-    NULL is among them if it is as frequent. One aggregation with map-side partial counts;
-    only the hot keys reach the driver.
+    NULL is among them if it is as frequent. One aggregation with map-side partial counts
+    serves all columns; only the hot keys reach the driver, at most one for ``rows`` rows.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[key] for r in counts.filter(F.col("_n") > share * total).select(key).collect()]
+    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("name"), F.col(k).cast("string").alias("value")) for k in keys]))
+    counts = df.select(pairs.alias("k")).groupBy("k.name", "k.value").agg(F.count(F.lit(1)).alias("n"))
+    hot: dict[str, dict] = {k: {} for k in keys}
+    for r in counts.filter(F.col("n") > rows).collect():
+        hot[r["name"]][r["value"]] = -(-r["n"] // rows)
+    return hot
 
 
 def _row_hash(df: DataFrame) -> Column:
@@ -36,19 +36,16 @@ def _row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*[F.col(c) for c in df.columns])
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, key: str, salts: int = SALTS,
-                     share: float = HOT_SHARE, hot: list | None = None) -> DataFrame:
-    """``left.join(right, key, "left")`` with hot keys of ``left`` spread over ``salts`` tasks.
-
-    ``hot`` names them if the caller has found them already.
-    """
-    if hot is None:
-        hot = hot_keys(left.select(key), key, share)
+def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: dict) -> DataFrame:
+    """``left.join(right, key, "left")`` with each key in ``hot`` spread over its number of salts."""
     if not hot:
         return left.join(right, key, "left")
-    is_hot = F.col(key).isin([k for k in hot if k is not None])
-    spread = F.col(key).isNull() | is_hot
-    salted_left = left.withColumn("_salt", F.when(spread, F.pmod(_row_hash(left), F.lit(salts))).otherwise(0))
-    salted_right = right.withColumn(
-        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    sizes = F.broadcast(left.sparkSession.createDataFrame(list(hot.items()), "_hot string, _salts long"))
+    same = F.col(key).cast("string").eqNullSafe(F.col("_hot"))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted_left = left.withColumn("_row", _row_hash(left)).join(sizes, same, "left").withColumn(
+        "_salt", F.pmod("_row", salts)).drop("_row", "_hot", "_salts")
+    # A NULL key matches nothing, so its right rows need no copies.
+    salted_right = right.filter(F.col(key).isNotNull()).join(sizes, same, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))).drop("_hot", "_salts")
     return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")

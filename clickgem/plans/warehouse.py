@@ -20,9 +20,11 @@ def store_staged(staged: DataFrame, path: str) -> DataFrame:
     """Staged events stored in one folder per event type, with the folder as ``event_folder``.
 
     Folder names cannot tell an empty type from a missing one, so ``collection`` stays a
-    column of its own; filter on ``event_folder`` to read only some folders.
+    column of its own; filter on ``event_folder`` to read only some folders. Rows are dealt to
+    tasks by event type and size, so a folder's number of files follows its size.
     """
-    return materialize(staged.withColumn("event_folder", F.col("collection")), path, ["event_folder"])
+    foldered = staged.withColumn("event_folder", F.col("collection"))
+    return materialize(foldered.hint("rebalance", F.col("event_folder")), path, ["event_folder"])
 
 
 def stored_stg_events(spark: SparkSession, root: str) -> DataFrame:
