@@ -75,10 +75,12 @@ class Page:
     """A page's elements as parallel lists, and its pieces of text with the element they stand in."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.labels = [""], [0], [""]
-        self.areas = {"": ""}  # the node of the innermost article around each node, or of the page
+        # An element's label is a hash of its chain of tags and names: its node in the site's tree.
+        self.tags, self.parents, self.labels = [""], [0], [0]
+        self.areas = {0: 0}  # the node of the innermost article around each node, or of the page
         self.names: list[set[str]] = [set()]
         self.blocks: list[tuple[int, str]] = []
+        self._places: dict[str, list[int]] = {}  # where elements of each tag stand among the open ones
         open_, held, at = [0], [], 0
 
         def close_block():
@@ -94,11 +96,11 @@ class Page:
             if not tag or tag in INLINE and not found[2] and not self._frames(found[4]):
                 continue
             if found[2]:
-                inner = next((i for i in range(len(open_) - 1, 0, -1) if self.tags[open_[i]] == tag), 0)
+                inner = self._innermost(tag)
                 if inner or tag not in INLINE:
                     close_block()
                 if inner:
-                    del open_[inner:]
+                    self._close(open_, inner)
                 continue
             close_block()
             if tag in VOID:
@@ -108,9 +110,10 @@ class Page:
             self.tags.append(tag)
             self.parents.append(open_[-1])
             self.names.append(names)
-            self.labels.append(f"{self.labels[open_[-1]]}/{'.'.join([tag, *sorted(names)])}")
+            self.labels.append(_hash(f"{self.labels[open_[-1]]}/{'.'.join([tag, *sorted(names)])}"))
             around = self.labels[open_[-1]]
             self.areas[self.labels[-1]] = around if self.tags[open_[-1]] in MAIN else self.areas[around]
+            self._places.setdefault(tag, []).append(len(open_))
             open_.append(len(self.tags) - 1)
         held.append(html[at:])
         close_block()
@@ -120,30 +123,47 @@ class Page:
         """Whether an inline element is named as part of the frame."""
         return "=" in attributes and any(not FRAME_NAMES.isdisjoint(map(str.lower, _NAME.findall(m[2] or m[3] or m[4] or ""))) for m in _NAMED.finditer(attributes))
 
+    def _innermost(self, *tags: str) -> int:
+        """The place of the innermost open element with one of the tags; 0 if there is none."""
+        return max((places[-1] for tag in tags if (places := self._places.get(tag))), default=0)
+
+    def _close(self, open_: list[int], place: int) -> None:
+        """End the open element at ``place`` and all within it."""
+        for element in open_[place:]:
+            self._places[self.tags[element]].pop()
+        del open_[place:]
+
     def _end_repeated(self, tag: str, open_: list[int]) -> None:
-        kind = tag if tag in REPEATED else "p"  # a paragraph ends where any other block begins
-        for i in range(len(open_) - 1, 0, -1):
-            own = self.tags[open_[i]]
-            if own == kind or {own, kind} == {"dt", "dd"} or {own, kind} == {"td", "th"}:
-                del open_[i:]
-                return
-            if own in REPEATED[kind] or kind in ("p", "option"):
-                return
-
-    def contents(self) -> dict[str, int]:
-        """A hash of each node of the site's tree with everything that it holds on this page.
-
-        The node "" is the whole page.
+        if tag not in REPEATED or tag in ("p", "option"):
+            # A paragraph ends where any other block begins.
+            if self.tags[open_[-1]] == (tag if tag in REPEATED else "p"):
+                self._close(open_, len(open_) - 1)
+            return
+        pair = next((kinds for kinds in (("dt", "dd"), ("td", "th")) if tag in kinds), (tag,))
+        last = self._innermost(*pair)
+        if last > self._innermost(*REPEATED[tag]):
+            self._close(open_, last)
+
+    def contents(self) -> dict[int, int]:
+        """A hash of each node of the site's tree with all the blocks that it holds on this page.
+
+        Node 0 is the whole page. Blocks' hashes add up from the innermost elements outwards,
+        so a page takes time in proportion to its length, however deep its elements nest.
         """
-        held: dict[str, list[str]] = {}
+        sums, blocks = [0] * len(self.tags), [0] * len(self.tags)
         for element, text in self.blocks:
-            nodes = {""}
-            while element:
-                nodes.add(self.labels[element])
-                element = self.parents[element]
-            for node in nodes:
-                held.setdefault(node, []).append(text)
-        return {node: _hash(f"{node}\n{' '.join(parts)}") for node, parts in held.items()}
+            sums[element] += xxhash.xxh3_64_intdigest(text)
+            blocks[element] += 1
+        held: dict[int, list[int]] = {}
+        for element in range(len(self.tags) - 1, -1, -1):  # an element comes after the one around it
+            if blocks[element]:
+                node = held.setdefault(self.labels[element], [0, 0])
+                node[0] += sums[element]
+                node[1] += blocks[element]
+                if element:
+                    sums[self.parents[element]] += sums[element]
+                    blocks[self.parents[element]] += blocks[element]
+        return {node: _hash(f"{node} {n} {total}") for node, (total, n) in held.items()}
 
     def text(self, frame: set[int]) -> str:
         """The blocks outside the branches of low importance; ``frame`` has the contents of the site's."""
@@ -181,7 +201,7 @@ def node_contents(pages: DataFrame) -> DataFrame:
         found = [page.contents() for page in read]
         rows = np.repeat(np.arange(batch.num_rows), [len(x) for x in found])
         return pa.RecordBatch.from_arrays(
-            [batch.column("host").take(pa.array(rows)), pa.array([_hash(n) for x in found for n in x], pa.int64()),
+            [batch.column("host").take(pa.array(rows)), pa.array([n for x in found for n in x], pa.int64()),
              pa.array([c for x in found for c in x.values()], pa.int64()), pa.array([x[page.areas[n]] for page, x in zip(read, found) for n in x], pa.int64())],
             ["host", "node", "content", "area"])
 

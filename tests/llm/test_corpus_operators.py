@@ -6,6 +6,7 @@ whose names clash with those the operators use themselves.
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -225,6 +226,19 @@ def test_main_text_of_single_pages(spark):
     assert {r.page_id: r[1] for r in page_text.main_text(pages, keep=["page_id"]).collect()} == {i: text for i, (_, text) in enumerate(PAGES)}
 
 
+def test_deeply_nested_page_takes_linear_time(spark):
+    # Malformed pages, made up for this test: elements that are never closed, ends without a start.
+    seconds = []
+    for depth in (5_000, 50_000):
+        start = time.process_time()
+        page = page_text.Page("<div>" * depth + "<li>deep</section>" * depth)
+        assert len(page.contents()) == depth + 2 and page.text({0}) == " ".join(["deep"] * depth)
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 40 * seconds[0]  # ten times the length; a hundredfold if time grew with the square
+    pages = spark.createDataFrame([("http://deep.example/", "<div>" * 20_000 + "deep")] * 10, "url string, html string")
+    assert [r.text for r in page_text.main_text(pages).collect()] == ["deep"] * 10
+
+
 def test_contents_that_a_site_repeats_are_removed(spark):
     html = "<div class='top'>Our shop</div><div class='body'>story {0} with its own words {0}</div><div class='end'>Call us</div>"
     pages = spark.createDataFrame([(i, "https://shop.example/p", html.format(i)) for i in range(20)], "page_id int, url string, html string")
