@@ -5,9 +5,10 @@ with a mark for the space before it, spans a lattice of all ways to cut it into
 forward recursion adds up their probabilities in log space. Words are independent and a
 text ends with one end symbol, so a document's log probability is a sum over its words.
 
-Learning takes one expectation-maximisation step: the words of all training documents,
-each counted once with its frequency, share out their occurrences over the pieces of their
-segmentations, and these expected counts become the weights.
+Learning repeats expectation-maximisation steps until the training words' likelihood
+settles: the words of all training documents, each counted once with its frequency, share
+out their occurrences over the pieces of their segmentations, and these expected counts
+become the weights. The recursion runs over many words at once.
 
 Every distinct word is scored once in the corpus. The most frequent words, a bounded number,
 are then known to every task; only the rest travel to meet their scores.
@@ -21,6 +22,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -41,6 +43,11 @@ LONGEST_FREQUENT = 64
 HELD_WORDS = 300_000
 # Expected counts that every piece has before learning, in all.
 PRIOR = 1000.0
+# Learning ends when a step adds less to the mean log probability of a training word.
+LEAST_GAIN = 0.05
+# Words whose lattices are weighed together, and the longest of them in bytes.
+TOGETHER = 2000
+LONGEST_TOGETHER = 64
 
 
 class Lattice:
@@ -48,10 +55,13 @@ class Lattice:
 
     def __init__(self, weights: dict[bytes, float]):
         self.weights = weights
+        self.names = list(weights)
+        self.sizes = np.array([len(piece) for piece in weights])
+        self.logs = np.array(list(weights.values()))
         self.pieces = ahocorasick.Automaton()
-        for piece, weight in weights.items():
+        for place, piece in enumerate(weights):
             # One character for each byte.
-            self.pieces.add_word(piece.decode("latin-1"), (len(piece), weight, piece))
+            self.pieces.add_word(piece.decode("latin-1"), place)
         self.pieces.make_automaton()
 
     def __reduce__(self):
@@ -75,7 +85,8 @@ class Lattice:
 
     def arcs(self, word: bytes) -> list[tuple[int, int, float, bytes]]:
         """Start, end, weight and piece of every piece in the word, by end."""
-        return [(end + 1 - size, end + 1, weight, piece) for end, (size, weight, piece) in self.pieces.iter((SPACE + word).decode("latin-1"))]
+        found = ((end + 1, self.names[place]) for end, place in self.pieces.iter((SPACE + word).decode("latin-1")))
+        return [(end - len(piece), end, self.weights[piece], piece) for end, piece in found]
 
     def forward(self, arcs: list, size: int) -> list[float]:
         """The log probability of all ways to reach each byte."""
@@ -101,6 +112,63 @@ class Lattice:
             counts[piece] += times * math.exp(reach[start] + weight + back[size - end] - reach[size])
 
 
+    def weigh(self, words: list[bytes], times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The words' log probabilities and, given how often each occurs, the pieces' expected occurrences."""
+        scores, counts = np.zeros(len(words)), np.zeros(len(self.names))
+        short = [i for i, word in enumerate(words) if len(word) <= LONGEST_TOGETHER]
+        for at in range(0, len(short), TOGETHER):
+            some = short[at:at + TOGETHER]
+            scores[some], found = self._weigh_together([words[i] for i in some], None if times is None else times[some])
+            counts += found
+        for i in set(range(len(words))).difference(short):
+            scores[i] = self.score(words[i])
+            if times is not None:
+                shared = dict.fromkeys(self.names, 0.0)
+                self.share_out(words[i], times[i], shared)
+                counts += np.array(list(shared.values()))
+        return scores, counts
+
+    def _weigh_together(self, words: list[bytes], times: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """``weigh`` for short words, whose lattices lie side by side in the same arrays."""
+        sizes = np.array([len(SPACE) + len(word) for word in words])
+        line = b"".join(SPACE + word for word in words).decode("latin-1")
+        ends, places = np.fromiter(chain.from_iterable(self.pieces.iter(line)), np.int64).reshape(-1, 2).T
+        word = np.repeat(np.arange(len(words)), sizes)[ends]
+        to = ends + 1 - (np.cumsum(sizes) - sizes)[word]
+        since = to - self.sizes[places]
+        inside = since >= 0  # other pieces begin in the word before
+        word, to, since, places = word[inside], to[inside], since[inside], places[inside]
+        # A word of n bytes has n + 1 nodes.
+        last = np.cumsum(sizes + 1) - 1
+        first = last - sizes
+        start, end, weights = first[word] + since, first[word] + to, self.logs[places]
+        reach = sum_paths(start, end, to, weights, first, last[-1] + 1)
+        scores = reach[last]
+        if times is None:
+            return scores, np.zeros(len(self.names))
+        back = sum_paths(end, start, sizes.max() - since, weights, last, last[-1] + 1)
+        share = np.exp(reach[start] + weights + back[end] - scores[word])
+        return scores, np.bincount(places, times[word] * share, len(self.names))
+
+
+def sum_paths(start: np.ndarray, end: np.ndarray, step: np.ndarray, weights: np.ndarray, sources: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node the log probability of all ways to it from the sources.
+
+    Arcs lead from ``start`` to ``end`` and are taken in the order of ``step``. Those with the
+    same step and end stand together.
+    """
+    reach = np.full(nodes, -np.inf)
+    reach[sources] = 0.0
+    order = np.argsort(step.astype(np.int16), kind="stable")
+    start, end, step, weights = start[order], end[order], step[order], weights[order]
+    bounds = [0, *(np.flatnonzero(np.diff(step)) + 1), len(step)]
+    for low, high in zip(bounds, bounds[1:]):
+        ends = end[low:high]
+        groups = np.flatnonzero(np.diff(ends, prepend=-1))
+        reach[ends[groups]] = np.logaddexp.reduceat(reach[start[low:high]] + weights[low:high], groups)
+    return reach
+
+
 def count_words(docs: DataFrame, learn: Column, text: str) -> DataFrame:
     """Columns ``word, n`` for every word of the corpus; ``n`` counts it in documents to learn from."""
 
@@ -125,22 +193,59 @@ def count_words(docs: DataFrame, learn: Column, text: str) -> DataFrame:
     return rows.mapInArrow(convert, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_weights(words: DataFrame, lattice: Lattice) -> Lattice:
-    """The lattice with the weights that the counted words give its pieces."""
+def learn_once(words: DataFrame, lattice: Lattice) -> tuple[Lattice, float]:
+    """The lattice with the weights that the counted words give its pieces, and their mean log probability before."""
     before = words.sparkSession.sparkContext.broadcast(lattice)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = dict.fromkeys(before.value.weights, 0.0)
+        counts, likelihood, seen = np.zeros(len(before.value.names)), 0.0, 0
         for batch in batches:
-            for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()):
-                before.value.share_out(word, n, counts)
-        found = {piece: n for piece, n in counts.items() if n}
-        yield pa.RecordBatch.from_pydict({"piece": pa.array(list(found), pa.binary()), "n": pa.array(list(found.values()), pa.float64())})
+            times = batch.column("n").to_numpy()
+            scores, found = before.value.weigh(batch.column("word").to_pylist(), times)
+            counts += found
+            likelihood += float(scores @ times)
+            seen += int(times.sum())
+        places = np.flatnonzero(counts)
+        # After the pieces' counts, two places for the words' log probability and number.
+        yield pa.RecordBatch.from_pydict({
+            "place": pa.array([*places, len(counts), len(counts) + 1], pa.int64()), "n": pa.array([*counts[places], likelihood, seen], pa.float64())})
 
     # One row for each piece of the vocabulary.
-    expected = {bytes(r.piece): r.n for r in words.where("n > 0").mapInArrow(convert, "piece binary, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()}
-    total = math.fsum(expected.values()) + PRIOR
-    return Lattice({piece: math.log((expected.get(piece, 0.0) + PRIOR * math.exp(weight)) / total) for piece, weight in lattice.weights.items()})
+    sums = words.where("n > 0").mapInArrow(convert, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).collect()
+    expected = np.zeros(len(lattice.names) + 2)
+    for r in sums:
+        expected[r.place] = r.n
+    *expected, likelihood, seen = expected
+    counts = np.array(expected) + PRIOR * np.exp(lattice.logs)
+    before.unpersist()
+    return Lattice(dict(zip(lattice.names, np.log(counts / counts.sum()).tolist()))), likelihood / max(seen, 1.0)
+
+
+def learn_weights(words: DataFrame, lattice: Lattice) -> Lattice:
+    """The lattice with weights learnt from the counted words, in steps until their likelihood settles."""
+    lattice, likelihood = learn_once(words, lattice)
+    gain = math.inf
+    while gain >= LEAST_GAIN:
+        before = likelihood
+        lattice, likelihood = learn_once(words, lattice)
+        gain = likelihood - before
+    return lattice
+
+
+def frequent_words(words: DataFrame) -> DataFrame:
+    """The short words seen most often in training, at most ``FREQUENT``.
+
+    The least count comes from a histogram with eight steps to each doubling, so no task sorts words.
+    """
+    step = F.floor(F.log2("n") * 8)
+    short = words.where((F.octet_length("word") <= LONGEST_FREQUENT) & (F.col("n") > 0))
+    least, held = math.inf, 0
+    for r in sorted(short.groupBy(step.alias("step")).count().collect(), reverse=True):
+        held += r["count"]
+        if held > FREQUENT:
+            break
+        least = r.step
+    return short.where(step >= F.lit(least))
 
 
 def score_documents(docs: DataFrame, vocabulary_file: str, learn: Column, text: str = "text", keep: list[str | Column] = ()) -> DataFrame:
@@ -156,7 +261,7 @@ def score_documents(docs: DataFrame, vocabulary_file: str, learn: Column, text:
     model = spark.sparkContext.broadcast(learn_weights(counted, Lattice.from_file(vocabulary_file)))
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.append_column("score", pa.array([model.value.score(w) for w in batch.column("word").to_pylist()], pa.float64()))
+        return batch.append_column("score", pa.array(model.value.weigh(batch.column("word").to_pylist())[0]))
 
     words = space.store(counted.mapInArrow(per_batch(score), "word binary, n long, score double"), "words")
     space.drop("counted")
@@ -167,8 +272,7 @@ def score_documents(docs: DataFrame, vocabulary_file: str, learn: Column, text:
     end_score = math.log((ends + 1) / (train_tokens + 2))
     stay = math.log1p(-(ends + 1) / (train_tokens + 2))  # another word follows
 
-    frequent = words.where(F.octet_length("word") <= LONGEST_FREQUENT).orderBy(F.desc("n"), "word").limit(FREQUENT)
-    frequent = space.store(frequent, "frequent")
+    frequent = space.store(frequent_words(words), "frequent")
     common = spark.sparkContext.broadcast({bytes(r.word): (math.log10(r.n + 1), r.score, r.n > 0) for r in frequent.toLocalIterator()})
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -195,6 +195,37 @@ def test_lattice_adds_up_all_segmentations():
     assert sum(len(k) * n for k, n in counts.items()) == pytest.approx(2 * len(space + b"ab"))
 
 
+def test_words_weighed_together_match_single_ones(texts):
+    lattice = lattice_lm.Lattice.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    counted = Counter(w for t in texts for w in words(t, lower=True)[:50])
+    own = [*counted, b"x" * 300, "\u65e5\u672c\u8a9e".encode(), bytes(range(128, 160))]
+    times = np.arange(1, len(own) + 1)
+    scores, counts = lattice.weigh(own, times)
+    assert scores == pytest.approx([lattice.score(w) for w in own])
+    expected = dict.fromkeys(lattice.weights, 0.0)
+    for word, n in zip(own, times):
+        lattice.share_out(word, n, expected)
+    assert counts == pytest.approx(np.array(list(expected.values())), abs=1e-9)
+
+
+def test_learning_settles_at_a_better_model(spark):
+    pieces = {lattice_lm.SPACE: 0.3, b"a": 0.3, b"b": 0.3, b"ab": 0.05, lattice_lm.SPACE + b"ab": 0.05}
+    lattice = lattice_lm.Lattice({k: np.log(v) for k, v in pieces.items()})
+    counted = spark.createDataFrame([(bytearray(b"ab"), 90_000), (bytearray(b"b"), 10_000), (bytearray(b"a"), 0)], "word binary, n long")
+    once, before = lattice_lm.learn_once(counted, lattice)
+    settled, means = lattice_lm.learn_weights(counted, lattice), lambda m: 0.9 * m.score(b"ab") + 0.1 * m.score(b"b")
+    assert before == pytest.approx(means(lattice))
+    assert means(lattice) < means(once) < means(settled)
+    assert lattice_lm.learn_once(counted, settled)[0].score(b"ab") - settled.score(b"ab") < 2 * lattice_lm.LEAST_GAIN
+
+
+def test_frequent_words_are_those_with_the_highest_counts(spark, monkeypatch):
+    monkeypatch.setattr(lattice_lm, "FREQUENT", 50)
+    counted = spark.range(400).selectExpr("cast(cast(id as string) as binary) word", "id n")
+    found = sorted(r.n for r in lattice_lm.frequent_words(counted).collect())
+    assert 0 < len(found) <= 50 and found == list(range(found[0], 400))
+
+
 def test_document_scores_match_plain_counts(docs, texts, monkeypatch):
     monkeypatch.setattr(lattice_lm, "FREQUENT", 100)  # so that most words take the join
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
