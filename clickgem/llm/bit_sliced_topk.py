@@ -17,16 +17,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clickgem.llm.text import per_batch
 from clickgem.llm.workspace import Workspace
 
-# Rows of an index block, and queries that travel together.
-BLOCK_ROWS = 1 << 15
-BLOCK_QUERIES = 512
+# Components in a block of vectors: its tables take about 80 MB, whatever the length of a vector.
+BLOCK_VALUES = 1 << 21
+# Most shards of the index, and the tasks to aim for if each has a fair number of queries.
+SHARDS = 32
+TASKS = 192
+LEAST_QUERIES = 512
 # Queries whose bitmaps are added at once.
 TOGETHER = 16
 # Attributes whose partial sums are tabulated together.
@@ -128,67 +131,84 @@ class Block:
         return found
 
 
-def _matrix(packed: bytes, rows: int) -> np.ndarray:
-    return np.frombuffer(packed, np.int64).reshape(rows, -1)
+def _matrix(packed: bytes, kind: str, rows: int) -> np.ndarray:
+    return np.frombuffer(packed, kind).reshape(rows, -1).astype(np.int64)
 
 
 def _pack(rows: DataFrame, block: Column) -> DataFrame:
-    """One row for each block: ``block``, its ids in order and its vectors as one integer matrix."""
+    """One row for each block: ``block``, its ids in order and its vectors as one matrix of small integers."""
 
     def convert(key, table):
         table = table.sort_by("id")
-        vectors = table.column("vector").to_pylist()
-        matrix = np.zeros((len(vectors), max(map(len, vectors))), np.int64)
-        for row, v in zip(matrix, vectors):
-            row[:len(v)] = v
-        return pa.table({"block": [key[0].as_py()], "ids": pa.array([table.column("id").to_pylist()], pa.list_(pa.int64())), "packed": pa.array([matrix.tobytes()], pa.binary())})
+        vectors = table.column("vector").combine_chunks()
+        lengths = pc.list_value_length(vectors).to_numpy()
+        matrix = np.zeros((len(lengths), lengths.max()), np.int64)
+        matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+        kind = next(k for k in ("<i1", "<i2", "<i4", "<i8") if (matrix.astype(k) == matrix).all())
+        ids = pa.array([table.column("id").to_numpy()], pa.list_(pa.int64()))
+        return pa.table({"block": [key[0].as_py()], "ids": ids, "kind": [kind], "packed": pa.array([matrix.astype(kind).tobytes()], pa.binary())})
 
-    return rows.withColumn("block", block).groupBy("block").applyInArrow(convert, "block long, ids array<long>, packed binary")
+    return rows.withColumn("block", block).groupBy("block").applyInArrow(convert, "block long, ids array<long>, kind string, packed binary")
+
+
+def _first(found: list[np.ndarray], k: int) -> list[np.ndarray]:
+    """Of parallel arrays ``query_id, vec_id, score``, the ``k`` best of each query."""
+    query, vec, score = found
+    order = np.lexsort((vec, ~score, query))
+    query = query[order]
+    kept = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+    return [x[kept] for x in found]
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id", vector: str = "embedding", scale: int = 64) -> DataFrame:
     """Columns ``query_id, rank`` (from 1) ``, vec_id, score`` of the ``k`` best vectors for each query.
 
-    ``is_query`` is a condition on the column ``id``. Every block of queries meets every
-    block of the index once; a task holds one pair of blocks and passes on ``k`` rows a query.
+    ``is_query`` is a condition on the column ``id``. The index is dealt into shards of whole
+    blocks, the queries into parts; a task searches one shard for one part and passes on ``k``
+    rows a query. Both sides reach it by a shuffle: copies for each shard or part are never broadcast.
     """
     space = Workspace(vectors.sparkSession, "top_k")
     rows = space.store(quantise(vectors, vec_id, vector, scale), "vectors")
-    total = rows.count()
-    blocks = max(1, -(-total // BLOCK_ROWS))
+    asked = rows.where(is_query)
+    values = F.coalesce(F.sum(F.size("vector")), F.lit(0))
+    blocks = max(1, -(-rows.agg(values).first()[0] // BLOCK_VALUES))
+    shards = min(blocks, SHARDS)
+    n_asked, asked_values = asked.agg(F.count(F.lit(1)), values).first()
+    parts = max(1, -(-asked_values // BLOCK_VALUES), min(-(-n_asked // LEAST_QUERIES), -(-TASKS // shards)))
     index = space.store(_pack(rows, F.pmod(F.xxhash64("id"), F.lit(blocks))), "index")
-    queries = rows.where(is_query)
-    asked = max(1, -(-queries.count() // BLOCK_QUERIES))
-    queries = space.store(_pack(queries, F.pmod(F.xxhash64("id", F.lit(1)), F.lit(asked))), "queries")
-
-    def search(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
-        last = block = None
-        for row in range(batch.num_rows):
-            number, ids, packed, query_ids, query_packed = (c[row].as_py() for c in batch.columns)
-            if number != last:
-                last, ids, matrix = number, np.array(ids), _matrix(packed, len(ids))
-                block, block_ids = Block(matrix), ids
-            asked = _matrix(query_packed, len(query_ids))
-            size = min(asked.shape[1], matrix.shape[1])
-            asked = asked[:, :size]
-            for start in range(0, len(asked), TOGETHER):
-                part = asked[start:start + TOGETHER]
-                # One more than asked for, as the query itself may be in the block.
-                for query, own, best in zip(query_ids[start:], part, block.best(block.scores(part), k + 1)):
-                    best = best[block_ids[best] != query]
-                    found["query_id"].append(np.full(len(best), query))
-                    found["vec_id"].append(block_ids[best])
-                    found["score"].append(matrix[best, :size] @ own)
-        return pa.RecordBatch.from_pydict({name: np.concatenate(parts) for name, parts in found.items()})
-
-    pairs = (
-        queries.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), F.col("ids").alias("query_ids"), F.col("packed").alias("query_packed"))
-        .join(index, "block").select("block", "ids", "packed", "query_ids", "query_packed")
-    )
+    queries = space.store(_pack(asked, F.pmod(F.xxhash64("id", F.lit(1)), F.lit(parts))), "queries")
+
+    def search(queries: pa.Table, index: pa.Table) -> pa.Table:
+        best = [np.zeros(0, np.int64)] * 3
+        for part in queries.to_pylist():  # at most one row
+            query_ids = part["ids"]
+            asked = _matrix(part["packed"], part["kind"], len(query_ids))
+            for row in range(index.num_rows):
+                ids, kind, packed = (index.column(name)[row] for name in ("ids", "kind", "packed"))
+                ids = ids.values.to_numpy()
+                matrix = _matrix(packed.as_py(), kind.as_py(), len(ids))
+                block, size = Block(matrix), min(asked.shape[1], matrix.shape[1])
+                found = [best]
+                for start in range(0, len(asked), TOGETHER):
+                    together = asked[start:start + TOGETHER, :size]
+                    # One more than asked for, as the query itself may be in the block.
+                    for query, own, near in zip(query_ids[start:], together, block.best(block.scores(together), k + 1)):
+                        near = near[ids[near] != query]
+                        found.append([np.full(len(near), query), ids[near], matrix[near, :size] @ own])
+                best = _first([np.concatenate(x) for x in zip(*found)], k)
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), best)))
+
+    def cells(packed: DataFrame, first: Column, n: int, step: int) -> GroupedData:
+        """``packed`` once for each of ``n`` cells, by cell."""
+        numbers = F.sequence(first, first + (n - 1) * step, F.lit(step).cast("long"))
+        # More partitions than cells, so that few cells share one.
+        return packed.withColumn("cell", F.explode(numbers)).repartition(4 * shards * parts, "cell").groupBy("cell")
+
+    # The cell of a shard and a part is numbered shard * parts + part.
+    found = cells(queries, F.col("block"), shards, parts).cogroup(
+        cells(index, F.col("block") % shards * parts, parts, 1)).applyInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        pairs.repartition(blocks * asked, "block", F.xxhash64("query_ids")).mapInArrow(per_batch(search), "query_id long, vec_id long, score long")
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )

@@ -112,6 +112,22 @@ def test_top_k_matches_sorting(spark, size, most):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_top_k_deals_out_queries_and_index_without_broadcasts(spark, monkeypatch):
+    # Blocks of about 20 vectors, several in each shard, and parts of about 20 queries.
+    for name, value in {"BLOCK_VALUES": 100, "SHARDS": 3, "LEAST_QUERIES": 20}.items():
+        monkeypatch.setattr(bit_sliced_topk, name, value)
+    vectors = np.random.default_rng(1).integers(-9, 10, (200, 5))
+    rows = [(i, (v / 64).tolist()) for i, v in enumerate(vectors)]
+    found = bit_sliced_topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") % 4 == 0, 7)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    want = set()
+    for q in range(0, 200, 4):
+        score = vectors @ vectors[q]
+        best = [i for i in np.lexsort((np.arange(200), -score)) if i != q][:7]
+        want |= {(q, rank + 1, int(i), int(score[i])) for rank, i in enumerate(best)}
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_bpe_matches_the_tokenizer_library_and_decodes(docs, texts):
     import tiktoken
 
