@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickgem.functions.options import sql_item_texts, sql_options
 from clickgem.functions.values import (
-    fresh, ident, sql_field, sql_is_object, sql_kind, sql_object_id, sql_text, with_parsed,
+    fresh, ident, sql_field, sql_fields, sql_is_object, sql_kind, sql_object_id, sql_text, with_parsed,
 )
 from clickgem.schemas import CART_LINE_FIELDS, SUMMARY_TEXT_FIELDS
 
@@ -65,8 +65,9 @@ def sql_cart_lines(v: str, doc: str) -> str:
 def summary_columns(v: str, doc: str) -> list[Column]:
     """The 32 summary columns over variant column ``v`` and text column ``doc``."""
     vq, dq = ident(v), ident(doc)
+    fields = sql_fields(vq, SUMMARY_TEXT_FIELDS[1:])
     cols = [F.expr(sql_object_id(sql_field(vq, "_id"))).alias("_id")]
-    cols += [F.expr(sql_text(sql_field(vq, n))).alias(n) for n in SUMMARY_TEXT_FIELDS[1:]]
+    cols += [F.expr(sql_text(x)).alias(n) for n, x in fields.items()]
     cols.append(F.expr(sql_option_entries(vq, dq)).alias("option"))
     cols.append(F.expr(sql_cart_lines(vq, dq)).alias("cart_products"))
     return cols

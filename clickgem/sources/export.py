@@ -48,9 +48,9 @@ def export_collection(records: DataFrame, path: str, key: str, batch_size: int =
     """Export (or finish exporting) one collection; returns the records written by this call.
 
     The keys already written are read first, so a stopped export restarted on the
-    same folder appends only the missing records.
+    same folder appends only the missing records. A new folder holds none, so nothing is compared.
     """
-    spark = records.sparkSession
-    todo = resume_export(records, read_export_lines(spark, path), key)
+    written = read_export_lines(records.sparkSession, path)
+    todo = records if written.isEmpty() else resume_export(records, written, key)
     export_jsonl(todo, path, batch_size)
     return todo

@@ -1,6 +1,10 @@
+import json
+
 from pyspark.sql import functions as F
 
+from clickgem.operators.crawl import references_of_summary
 from clickgem.operators.normalize import normalize_events
+from clickgem.plans import export, ingest
 from clickgem.sources.export import export_collection, export_jsonl, read_export_lines, resume_export
 from clickgem.sources.raw_events import restore_raw_events
 from clickgem.streaming import events
@@ -26,6 +30,27 @@ def test_export_resume_writes_each_record_once(spark, odd, tmp_path):
     assert '":null' not in one and '"option":' in one and '"cart_products":' in one
 
 
+def test_collections_parse_the_documents_once(spark, tmp_path, monkeypatch):
+    # Events made up for the test: addresses and product ids of every JSON type.
+    values = ["10.0.0.7", "10.0.0.9", "", "-", "no address", None, 5, 1.5, True, ["10.0.0.1"], {"a": "10.0.0.2"}]
+    types = ["view_product_detail", "product_view_all_recommend_clicked", "checkout", 7, None]
+    docs = [json.dumps({"_id": f"{i}-{j}", "ip": v, "collection": t, "product_id": v, "viewing_product_id": i, "current_url": f"u{i}", "referrer_url": v})
+            for i, v in enumerate(values) for j, t in enumerate(types)] + ['{"_id": "bare"}']
+    root = str(tmp_path / "tables")
+    spark.createDataFrame([(d,) for d in docs], "doc string").write.parquet(f"{root}/event_docs.parquet")
+    spark.createDataFrame([(1, 167772160, 167772167, "XX", "Land", "Region", "City")], "range_id long, ip_from long, ip_to long, country_code string, country_name string, region string, city string").write.parquet(f"{root}/ip_ranges.parquet")
+    spark.createDataFrame([(1, "5", 1, 1, "u", 200, "<h1>Ring</h1>", None)], "fetch_id long, product_id string, round int, attempt int, url string, status int, html string, error string").write.parquet(f"{root}/fetch_log.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    want = rows(ingest.ip_locations(spark, root)), rows(ingest.product_references(spark, root)), rows(ingest.normalize_events(spark, root))
+    parses = []
+    restore = ingest.restore_projected
+    monkeypatch.setattr(ingest, "restore_projected", lambda *args: parses.append(args) or restore(*args))
+    found = export.collections(spark, root, str(tmp_path / "out"))
+    assert len(parses) == 1
+    assert (rows(found["ip_locations"]), rows(references_of_summary(found["summary"])), rows(found["summary"])) == want
+    assert len(want[0]) == 2 and [r.product_name for r in found["product_details"].collect()] == ["Ring"]
+
+
 def test_stream_normalize_across_batches(spark, odd, tmp_path):
     docs = spark.read.parquet(f"{odd}/event_docs.parquet").withColumn("i", F.monotonically_increasing_id())
     middle = docs.approxQuantile("i", [0.5], 0.0)[0]
